@@ -16,6 +16,7 @@ from goldleaf.functions.columns import email_issue, month_start, normalized_doma
 from goldleaf.functions.sql_functions import register_upper
 from goldleaf.operators.dedupe import asc_last, keep_first
 from goldleaf.operators.keys import assign_new_keys, number_rows
+from goldleaf.operators.ranking import rank_in_groups
 from goldleaf.operators.scd import CURRENT, latest_per_key
 from goldleaf.plans import gold, silver
 from goldleaf.sources.landing import read_raw
@@ -231,40 +232,39 @@ def category_price_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-# Ranking windows -------------------------------------------------------------------
+# Ranking within years ----------------------------------------------------------------
 
 def _year_window():
+    """Orders by amount, descending with NULL amounts last, within their year."""
     return Window.partitionBy("year").orderBy(F.col("total_amount").desc_nulls_last())
 
 
+def _ranked(spark: SparkSession, source_dir: str, **names) -> DataFrame:
+    return rank_in_groups(orders(spark, source_dir), "year", "total_amount", "order_id", **names)
+
+
 def orders_year_ranks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Dense rank, rank and position of each order by amount within its year."""
-    w = _year_window()
-    w_pos = Window.partitionBy("year").orderBy(F.col("total_amount").desc_nulls_last(), F.col("order_id").asc())
-    return orders(spark, source_dir).select(
-        "order_id",
-        "year",
-        "total_amount",
-        F.dense_rank().over(w).alias("flag"),
-        F.rank().over(w).alias("rank_flag"),
-        F.row_number().over(w_pos).alias("row_flag"),
-    )
+    ranked = _ranked(spark, source_dir, dense="flag", rank="rank_flag", position="row_flag")
+    return ranked.select("order_id", "year", "total_amount", "flag", "rank_flag", "row_flag")
 
 
 def orders_dense_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver orders with ``flag`` = dense rank by amount within the year."""
-    return orders(spark, source_dir).withColumn("flag", F.dense_rank().over(_year_window()))
+    ranked = _ranked(spark, source_dir, dense="flag", rank="__rank", position="__position")
+    return ranked.select(*silver.ORDERS_COLUMNS, "flag")
 
 
 def orders_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver orders with ``flag`` = rank (with gaps) by amount within the year."""
-    return orders(spark, source_dir).withColumn("flag", F.rank().over(_year_window()))
+    ranked = _ranked(spark, source_dir, dense="__dense", rank="flag", position="__position")
+    return ranked.select(*silver.ORDERS_COLUMNS, "flag")
 
 
 def orders_row_number(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver orders with ``flag`` = position by amount within the year, ties by order id."""
-    w = Window.partitionBy("year").orderBy(F.col("total_amount").desc_nulls_last(), F.col("order_id").asc())
-    return orders(spark, source_dir).withColumn("flag", F.row_number().over(w))
+    ranked = _ranked(spark, source_dir, dense="__dense", rank="__rank", position="flag")
+    return ranked.select(*silver.ORDERS_COLUMNS, "flag")
 
 
 # Customers --------------------------------------------------------------------------

@@ -169,3 +169,27 @@ def test_heavy_hitters_find_every_key_over_the_share(spark):
     got = {r.key: r.approx_count for r in heavy_hitters(df, "key", 0.02, error=0.001).collect()}
     assert set(got) == {"hot", "warm"}
     assert abs(got["hot"] - 300) <= 1 and abs(got["warm"] - 30) <= 1
+
+
+def test_rank_in_groups_equals_window_ranks(spark):
+    from pyspark.sql import Window
+
+    from goldleaf.operators.ranking import rank_in_groups
+
+    rows = []
+    for i in range(300):
+        year = None if i % 29 == 0 else 2019 + i % 4
+        amount = None if i % 13 == 0 else float((i * 7) % 23 // 2)
+        rows.append((f"O{i:04d}", year, amount))
+    df = spark.createDataFrame(rows, "order_id string, year int, total_amount double").repartition(5)
+    w = Window.partitionBy("year").orderBy(F.col("total_amount").desc_nulls_last())
+    wp = Window.partitionBy("year").orderBy(F.col("total_amount").desc_nulls_last(), F.col("order_id"))
+    expected = {
+        r.order_id: (r.d, r.r, r.p)
+        for r in df.select(
+            "order_id", F.dense_rank().over(w).alias("d"), F.rank().over(w).alias("r"), F.row_number().over(wp).alias("p")
+        ).collect()
+    }
+    ranked = rank_in_groups(df, "year", "total_amount", "order_id")
+    got = {r.order_id: (r.dense_rank, r.rank, r.row_number) for r in ranked.collect()}
+    assert got == expected
