@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import json
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -97,3 +99,91 @@ def load_bronze(
         spark, landing_dir, bronze_dir, warehouse.checkpoint(f"bronze_{dataset}"), landed, expected
     )
     return spark.read.parquet(bronze_dir)
+
+
+# Fixed schema of Spark's binaryFile source.
+BINARY_FILE_SCHEMA = T.StructType(
+    [
+        T.StructField("path", T.StringType(), False),
+        T.StructField("modificationTime", T.TimestampType(), False),
+        T.StructField("length", T.LongType(), False),
+        T.StructField("content", T.BinaryType(), True),
+    ]
+)
+
+
+def files_by_schema(paths: DataFrame) -> dict[str, list[str]]:
+    """Group new files by their own schema; footers are read by the executors.
+
+    Only (schema text, path) pairs come back, one per new file of the
+    micro-batch, and the number of distinct schemas is small.
+    """
+    out = T.StructType([T.StructField("path", T.StringType()), T.StructField("schema", T.StringType())])
+
+    def footers(batches):
+        import pandas as pd
+        import pyarrow.fs as pafs
+        import pyarrow.parquet as pq
+
+        def footer_schema(path: str) -> str:
+            if path.startswith("file:") and not path.startswith("file://"):
+                path = "file://" + path[len("file:"):]
+            fs, inner = pafs.FileSystem.from_uri(path)
+            with fs.open_input_file(inner) as f:
+                return pq.read_schema(f).remove_metadata().to_string()
+
+        for pdf in batches:
+            yield pd.DataFrame({"path": pdf["path"], "schema": [footer_schema(p) for p in pdf["path"]]})
+
+    groups: dict[str, list[str]] = {}
+    for row in paths.select("path").mapInPandas(footers, out).collect():
+        groups.setdefault(row["schema"], []).append(row["path"])
+    return groups
+
+
+def ingest_drifting(
+    spark: SparkSession,
+    landing_dir: str,
+    bronze_dir: str,
+    checkpoint_dir: str,
+    expected: T.StructType,
+    max_files_per_batch: int | None = None,
+) -> DataFrame:
+    """Ingest a landing folder whose files change column types or add columns.
+
+    A file stream can only read files of one schema, so the stream carries
+    just the paths of new files (``binaryFile`` source, content never read).
+    Each micro-batch groups its new files by their own schema (footers read
+    on the executors), reads each group with that schema in one scan,
+    conforms it to the expected schema (misfits and new columns go to
+    ``_rescued_data``) and writes the batch to a folder named by batch id, so
+    a replayed batch replaces its own output.  Only the micro-batch's file
+    list reaches the driver; ``max_files_per_batch`` bounds it.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        groups = files_by_schema(batch)
+        if not groups:
+            return
+        parts = [conform(spark.read.parquet(*sorted(files)), expected) for files in groups.values()]
+        reduce(DataFrame.unionByName, parts).write.mode("overwrite").parquet(f"{bronze_dir}/batch-{batch_id:09d}")
+
+    listing = (
+        spark.readStream.format("binaryFile")
+        .schema(BINARY_FILE_SCHEMA)
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.parquet")
+    )
+    if max_files_per_batch:
+        listing = listing.option("maxFilesPerTrigger", str(max_files_per_batch))
+    query = (
+        listing.load(landing_dir)
+        .select("path")
+        .writeStream.foreachBatch(write)
+        .option("checkpointLocation", checkpoint_dir)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    with_rescue = T.StructType([*expected.fields, T.StructField("_rescued_data", T.StringType())])
+    return spark.read.schema(with_rescue).option("recursiveFileLookup", "true").parquet(bronze_dir)

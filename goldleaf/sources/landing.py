@@ -50,11 +50,19 @@ def declared_schema(landed: T.StructType, overrides: dict[str, T.DataType]) -> T
     )
 
 
+_INTEGRAL = (T.IntegerType, T.LongType, T.ShortType, T.ByteType)
+_FRACTIONAL = (T.DoubleType, T.FloatType, T.DecimalType)
+
+
 def _typed(value: Column, source: T.DataType, target: T.DataType) -> Column:
+    """The value in the target type, or NULL when it does not fit."""
     if source == target:
         return value
-    if isinstance(source, T.StringType) and isinstance(target, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
-        return strict_int(value).cast(target) if isinstance(target, T.IntegerType) else value.try_cast(target)
+    if isinstance(source, T.StringType) and isinstance(target, _INTEGRAL):
+        return strict_int(value).try_cast(target)
+    if isinstance(source, _FRACTIONAL) and isinstance(target, _INTEGRAL):
+        whole = value == F.floor(value)
+        return F.when(whole, value.try_cast(target)).otherwise(F.lit(None).cast(target))
     return value.try_cast(target)
 
 

@@ -132,3 +132,26 @@ def test_daily_totals_update_past_days_when_late_rows_land(spark, scratch):
     totals = run_daily_totals(spark, bronze, f"{scratch}/cp/totals", wh)
     assert {r.order_day: (r.rows, r.amount) for r in totals.collect()} == {dt.date(2024, 1, 5): (5, 50.0)}
     assert totals.where(F.col("rows") > 0).count() == 1
+
+
+def test_drifting_folder_is_typed_and_rescued(spark, scratch):
+    from pyspark.sql import types as T
+
+    from goldleaf.sources.ingest import ingest_drifting
+
+    landing = f"{scratch}/landing"
+    spark.createDataFrame([("a", "3"), ("b", "x")], "id string, qty string").write.parquet(f"{landing}/m1")
+    spark.createDataFrame([("c", 4.0), ("d", 2.5)], "id string, qty double").write.parquet(f"{landing}/m2")
+    spark.createDataFrame([("e", 5, "web")], "id string, qty int, channel string").write.parquet(f"{landing}/m3")
+    expected = T.StructType([T.StructField("id", T.StringType()), T.StructField("qty", T.IntegerType())])
+    out = ingest_drifting(spark, landing, f"{scratch}/bronze", f"{scratch}/cp", expected)
+    got = {r.id: (r.qty, r._rescued_data) for r in out.collect()}
+    assert got == {
+        "a": (3, None),
+        "b": (None, '{"qty":"x"}'),
+        "c": (4, None),
+        "d": (None, '{"qty":2.5}'),
+        "e": (5, '{"channel":"web"}'),
+    }
+    again = ingest_drifting(spark, landing, f"{scratch}/bronze", f"{scratch}/cp", expected)
+    assert again.count() == 5
