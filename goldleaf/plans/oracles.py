@@ -18,14 +18,19 @@ def _read(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text()
 
 
-def oracle_sql(name: str) -> str:
-    """Full SQL text of one query: shared CTEs, then the query."""
+def with_curated_tables(body: str) -> str:
+    """Prefix a query over the curated CTEs (silver_orders, dim_customers, ...) with their definitions."""
     prelude = "\n".join(line for line in _read(PRELUDE).splitlines() if not line.startswith("--"))
-    body = _read(name).strip()
+    body = body.strip()
     if body.upper().startswith("WITH "):
         return f"WITH {prelude},\n{body[5:]}"
     return f"WITH {prelude}\n{body}"
 
 
+def oracle_sql(name: str) -> str:
+    """Full SQL text of one query: shared CTEs, then the query."""
+    return with_curated_tables(_read(name))
+
+
 def oracle_queries() -> dict[str, str]:
     return {p.stem: oracle_sql(p.stem) for p in sorted(SQL_DIR.glob("*.sql")) if p.stem != PRELUDE}

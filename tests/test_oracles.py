@@ -4,7 +4,8 @@ import pytest
 
 from goldleaf.plans import checks, corrections, estimates, history, pipeline, reports, silver, star
 from goldleaf.plans import gold
-from goldleaf.plans.oracles import oracle_queries, oracle_sql
+from goldleaf.functions.sql_functions import register_upper
+from goldleaf.plans.oracles import oracle_queries, oracle_sql, with_curated_tables
 from support import assert_same_rows, duck_frame
 
 LIBRARY_QUERIES = {
@@ -21,6 +22,8 @@ LIBRARY_QUERIES = {
     "dim_customers": gold.dim_customers,
     "register_layer_tables": pipeline.register_layer_tables,
     "product_rule_failures": star.product_rule_failures,
+    "products_stage_stream": star.products_stage_stream,
+    "gold_key_checks": checks.gold_key_checks,
     "gold_row_counts": star.gold_row_counts,
     "fact_null_key_counts": star.fact_null_key_counts,
     **{n: getattr(history, n) for n in [
@@ -63,12 +66,72 @@ def test_upsert_order_corrections_equals_silver(spark, data_dir):
 def test_approximate_queries_within_bounds(spark, data_dir):
     tables = str(data_dir / "sf0.01")
     exact = duck_frame(
-        "WITH " + oracle_sql("silver_orders")[5:].rsplit("SELECT * FROM silver_orders", 1)[0]
-        + " SELECT year, count(DISTINCT customer_id) AS buyers FROM silver_orders"
-        " WHERE year IS NOT NULL AND customer_id IS NOT NULL GROUP BY year",
+        with_curated_tables(
+            "SELECT year, count(DISTINCT customer_id) AS buyers FROM silver_orders"
+            " WHERE year IS NOT NULL AND customer_id IS NOT NULL GROUP BY year"
+        ),
         tables,
     )
     approx = estimates.approx_distinct_customers_per_year(spark, tables).toPandas()
     merged = exact.merge(approx, on="year")
     assert len(merged) == len(exact) == len(approx)
     assert ((merged.approx_buyers - merged.buyers).abs() <= 0.05 * merged.buyers).all()
+
+
+def test_brand_upper_uses_full_unicode_case_mapping(spark, data_dir):
+    out = reports.brand_upper(spark, str(data_dir / "odd")).toPandas()
+    expected = out.brand.map(lambda b: b.upper() if isinstance(b, str) else None)
+    assert (out.brand_upper.fillna("\0") == expected.fillna("\0")).all()
+    sample = spark.createDataFrame([("Straße Werk",), (None,)], "brand string")
+    fn = register_upper(spark)
+    assert [r[0] for r in sample.selectExpr(f"{fn}(brand)").collect()] == ["STRASSE WERK", None]
+
+
+def test_customers_per_normalized_domain_by_brute_force(spark, data_dir):
+    tables = data_dir / "odd"
+    dim = duck_frame(oracle_sql("dim_customers"), tables)
+
+    def domain(email):
+        if not isinstance(email, str):
+            return None
+        parts = email.strip(" \t\n\r\f\v").lower().split("@")
+        return parts[1] if len(parts) > 1 and parts[1] != "" else None
+
+    expected = dim.email.map(domain).value_counts(dropna=False)
+    got = reports.customers_per_normalized_domain(spark, str(tables)).toPandas()
+    got_counts = {d if isinstance(d, str) else None: n for d, n in zip(got.domain, got.customers)}
+    want = {d if isinstance(d, str) else None: int(n) for d, n in expected.items()}
+    assert got_counts == want
+    assert sum(got_counts.values()) == len(dim)
+
+
+def _without(frame, cols):
+    return frame.drop(columns=[c for c in cols if c in frame.columns])
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_dimensions_and_fact_match_reference_apart_from_open_key_values(spark, data_dir, folder):
+    tables = data_dir / folder
+    star_tables = star.build_star(spark, str(tables), streaming=True)
+    versions = duck_frame(with_curated_tables("SELECT * FROM product_versions"), tables)
+    dim_p = star_tables.dim_products.toPandas()
+    assert dim_p.DimProductKey.is_unique and dim_p.DimProductKey.notna().all()
+    assert_same_rows(
+        _without(dim_p, ["DimProductKey", "RecordStatus"])[list(versions.columns)], versions, label="dim_products"
+    )
+    assert ((dim_p.RecordStatus == "current") == dim_p.EndDate.isna()).all()
+    fact = star_tables.fact.toPandas()
+    key_of = {(r.DimProductKey): r.product_id for r in dim_p.itertuples()}
+    fact["product_id"] = fact.DimProductKey.map(lambda k: key_of.get(k) if k == k and k is not None else None)
+    expected = duck_frame(
+        with_curated_tables(
+            """SELECT o.order_id, o.order_date, o.year, o.quantity, o.total_amount, c.DimCustomerKey,
+                    CAST(round(p.price, 2) AS DECIMAL(18,2)) AS UnitPrice,
+                    CAST(CAST(round(p.price, 2) AS DECIMAL(18,2)) * o.quantity AS DECIMAL(18,2)) AS ExtendedAmount,
+                    p.product_id
+             FROM silver_orders o LEFT JOIN dim_customers c ON o.customer_id = c.customer_id
+             LEFT JOIN current_products p ON o.product_id = p.product_id"""
+        ),
+        tables,
+    )
+    assert_same_rows(fact[list(expected.columns)], expected, label="fact_orders")
