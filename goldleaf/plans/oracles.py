@@ -1,4 +1,4 @@
-"""Reference SQL for the queries whose result is fixed, for DuckDB over the raw tables.
+"""Expected-result SQL for the queries whose result is fixed, for DuckDB over the raw tables.
 
 Each query's SQL lives in ``sql/<query>.sql`` and reads the raw tables by
 name; ``sql/curated_tables.sql`` holds the shared CTEs (bronze typing,

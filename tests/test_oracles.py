@@ -1,4 +1,4 @@
-"""Each library query against its reference SQL, on the smallest scale and on the odd tables."""
+"""Each library query against its expected-result SQL, on the smallest scale and on the odd tables."""
 
 import pytest
 
@@ -49,7 +49,7 @@ def test_every_library_query_with_sql_is_covered():
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(LIBRARY_QUERIES))
-def test_query_matches_reference_sql(spark, data_dir, folder, name):
+def test_query_matches_expected_sql(spark, data_dir, folder, name):
     tables = data_dir / folder
     expected = duck_frame(oracle_sql(name), tables)
     actual = LIBRARY_QUERIES[name](spark, str(tables)).toPandas()
@@ -110,7 +110,7 @@ def _without(frame, cols):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_dimensions_and_fact_match_reference_apart_from_open_key_values(spark, data_dir, folder):
+def test_dimensions_and_fact_match_expected_sql_apart_from_open_key_values(spark, data_dir, folder):
     tables = data_dir / folder
     star_tables = star.build_star(spark, str(tables), streaming=True)
     versions = duck_frame(with_curated_tables("SELECT * FROM product_versions"), tables)
