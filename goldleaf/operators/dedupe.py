@@ -17,9 +17,11 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> D
     """One row per key: the first under ``order``.
 
     The order should be total on the rows of a key, so the survivor does not
-    depend on partitioning.  Spark plans ``row_number() = 1`` with a partial
-    per-partition limit before the shuffle, so repeated keys are thinned out
-    map-side, and each key is hashed to one task only once.
+    depend on partitioning.  One shuffle on the key, one sort per task.
+    Spark can also thin out repeated keys before the shuffle (a partial
+    per-split limit, ``spark.sql.optimizer.windowGroupLimitThreshold``);
+    that pays off only when most keys repeat, so the jobs' sessions turn it
+    off.
     """
     w = Window.partitionBy(*keys).orderBy(*order)
     rn = "__keep_rank"
