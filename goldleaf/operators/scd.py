@@ -117,6 +117,9 @@ def scd2_versions(
     the open version and ``expired`` otherwise.  The result depends only on
     the set of changes, not on the order they arrived in.
     """
+    # One shuffle on the natural key serves both the per-(key, sequence)
+    # survivor and the per-key version windows.
+    rows = rows.repartition(*keys)
     survivors = keep_first(rows, [*keys, seq], asc_last(*tracked, *[k for k in keep if k not in tracked]))
     w = Window.partitionBy(*keys).orderBy(F.col(seq).asc())
     prev = [F.lag(F.col(c)).over(w) for c in tracked]
