@@ -15,7 +15,9 @@ broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from goldleaf.operators.keys import number_rows
@@ -61,3 +63,20 @@ def rank_in_groups(
     ties = ties.select("__tg", "__tv", F.col(rank).cast("int").alias(rank), dense)
     out = rows.join(ties, rows[group].eqNullSafe(ties["__tg"]) & rows[value].eqNullSafe(ties["__tv"]), "left")
     return out.drop("__tg", "__tv")
+
+
+RANK_METHODS = {"dense_rank": F.dense_rank, "rank": F.rank, "row_number": F.row_number}
+
+
+def ranked(
+    method: str, partition: Sequence[str], order: Sequence[Column], name: str = "flag"
+) -> Callable[[DataFrame], DataFrame]:
+    """A reusable ranking step for ``df.transform``: adds ``name`` by method within partition.
+
+    Use it for partitions with many keys; for a few large groups use
+    :func:`rank_in_groups`, which does not put a group in one task.
+    """
+    if method not in RANK_METHODS:
+        raise ValueError(f"unknown ranking method {method!r}")
+    w = Window.partitionBy(*partition).orderBy(*order)
+    return lambda df: df.withColumn(name, RANK_METHODS[method]().over(w))

@@ -332,8 +332,8 @@ def customer_email_issues(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Products ---------------------------------------------------------------------------
 
-def brand_upper(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each silver product's brand upper-cased through a named SQL function."""
+def brand_upper(spark: SparkSession, source_dir: str, view: str = "products") -> DataFrame:
+    """Each silver product's brand upper-cased through a named SQL function, queried in SQL."""
     fn = register_upper(spark)
-    p = silver.curated_products(spark, source_dir)
-    return p.select("product_id", "brand", F.expr(f"{fn}(brand)").alias("brand_upper"))
+    silver.curated_products(spark, source_dir).createOrReplaceTempView(view)
+    return spark.sql(f"SELECT product_id, brand, {fn}(brand) AS brand_upper FROM {view}")

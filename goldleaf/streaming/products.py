@@ -97,13 +97,22 @@ def history_batch_writer(spark: SparkSession, stage_dir: str, warehouse: Warehou
 
 
 def run_history(
-    spark: SparkSession, stage_dir: str, checkpoint_dir: str, warehouse: Warehouse, target: str = DIM_PRODUCTS
+    spark: SparkSession,
+    stage_dir: str,
+    checkpoint_dir: str,
+    warehouse: Warehouse,
+    target: str = DIM_PRODUCTS,
+    view: str = "dimproducts_view",
 ) -> DataFrame:
-    """Stream the stage table into the type 2 dimension; return its current state."""
+    """Stream the stage table into the type 2 dimension; return its current state.
+
+    The stage stream is named as a streaming temporary view, the input of
+    the history writer.
+    """
     schema = spark.read.parquet(stage_dir).schema
+    spark.readStream.schema(schema).parquet(stage_dir).createOrReplaceTempView(view)
     query = (
-        spark.readStream.schema(schema)
-        .parquet(stage_dir)
+        spark.table(view)
         .writeStream.foreachBatch(history_batch_writer(spark, stage_dir, warehouse, target))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)

@@ -193,3 +193,27 @@ def test_rank_in_groups_equals_window_ranks(spark):
     ranked = rank_in_groups(df, "year", "total_amount", "order_id")
     got = {r.order_id: (r.dense_rank, r.rank, r.row_number) for r in ranked.collect()}
     assert got == expected
+
+
+def test_ranking_step_for_transform(spark):
+    from goldleaf.operators.ranking import ranked
+
+    df = spark.createDataFrame([("a", 1, 5.0), ("b", 1, 5.0), ("c", 1, 3.0), ("d", 2, 1.0)], "id string, g int, v double")
+    order = [F.col("v").desc_nulls_last()]
+    got = {
+        m: {r.id: r.flag for r in df.transform(ranked(m, ["g"], order + [F.col("id")] if m == "row_number" else order)).collect()}
+        for m in ("dense_rank", "rank", "row_number")
+    }
+    assert got["dense_rank"] == {"a": 1, "b": 1, "c": 2, "d": 1}
+    assert got["rank"] == {"a": 1, "b": 1, "c": 3, "d": 1}
+    assert got["row_number"] == {"a": 1, "b": 2, "c": 3, "d": 1}
+
+
+def test_python_upper_function_matches_sql_function(spark):
+    from goldleaf.functions.sql_functions import register_python_upper, register_upper
+
+    sql_fn, py_fn = register_upper(spark), register_python_upper(spark)
+    df = spark.createDataFrame([("Straße Werk",), ("ǆ x",), (None,), ("acme",)], "brand string")
+    rows = df.selectExpr(f"{sql_fn}(brand) AS a", f"{py_fn}(brand) AS b").collect()
+    assert all(r.a == r.b for r in rows)
+    assert rows[0].a == "STRASSE WERK" and rows[2].a is None
