@@ -135,3 +135,48 @@ def test_dimensions_and_fact_match_expected_sql_apart_from_open_key_values(spark
         tables,
     )
     assert_same_rows(fact[list(expected.columns)], expected, label="fact_orders")
+
+
+def test_column_null_profile_by_brute_force(spark, data_dir):
+    import pandas as pd
+
+    tables = data_dir / "odd"
+    got = checks.column_null_profile(spark, str(tables)).toPandas()
+    got = {(r.table_name, r.column_name): (r.total_rows, r.null_rows, r.blank_rows, r.distinct_values) for r in got.itertuples()}
+    want = {}
+    for table in checks.PROFILED_TABLES:
+        frame = pd.read_parquet(tables / f"{table}.parquet")
+        for col in frame.columns:
+            s = frame[col]
+            text = s.dtype == object and s.map(lambda v: v is None or isinstance(v, str)).all()
+            blanks = int(s.map(lambda v: isinstance(v, str) and v.strip(" \t\n\r") == "").sum()) if text else 0
+            want[(table, col)] = (len(s), int(s.isna().sum()), blanks, int(s.dropna().nunique()))
+    assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_customer_history_matches_expected_sql_apart_from_keys(spark, data_dir, folder):
+    tables = data_dir / folder
+    expected = duck_frame(
+        with_curated_tables(
+            """SELECT customer_id, email, city, state, domains, full_name, EffectiveDate,
+                      lead(EffectiveDate) OVER (PARTITION BY customer_id ORDER BY EffectiveDate) AS EndDate
+               FROM (SELECT *, CAST(load_day AS TIMESTAMP) AS EffectiveDate,
+                            (lag(load_day) OVER w IS NULL OR lag(email) OVER w IS DISTINCT FROM email
+                             OR lag(city) OVER w IS DISTINCT FROM city OR lag(state) OVER w IS DISTINCT FROM state
+                             OR lag(domains) OVER w IS DISTINCT FROM domains
+                             OR lag(full_name) OVER w IS DISTINCT FROM full_name) AS is_version
+                     FROM (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY customer_id, load_day
+                             ORDER BY email ASC NULLS LAST, city ASC NULLS LAST, state ASC NULLS LAST,
+                                      domains ASC NULLS LAST, full_name ASC NULLS LAST) AS rn
+                           FROM customer_loads) x WHERE rn = 1) s
+                     WINDOW w AS (PARTITION BY customer_id ORDER BY load_day)) v
+               WHERE is_version"""
+        ),
+        tables,
+    )
+    got = history.dim_customers_history(spark, str(tables)).toPandas()
+    assert got.DimCustomerKey.is_unique
+    assert ((got.RecordStatus == "current") == got.EndDate.isna()).all()
+    assert (got.groupby("customer_id").RecordStatus.apply(lambda s: (s == "current").sum()) == 1).all()
+    assert_same_rows(got[list(expected.columns)], expected, label="customer history")
