@@ -26,6 +26,22 @@ def rescue_order_values(spark: SparkSession, source_dir: str) -> DataFrame:
     return b.where(F.col(RESCUED).isNotNull()).select("order_id", "source_file", "quantity", RESCUED)
 
 
+def rescued_columns_per_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ingest monitoring: per dataset, landing day and column, rows whose value was rescued."""
+    parts = []
+    for name in RAW_TABLES:
+        b = silver.bronze_rows(spark, source_dir, name).where(F.col(RESCUED).isNotNull())
+        parts.append(
+            b.select(
+                F.lit(name).alias("dataset"),
+                utc_day(F.col("landed_at")).alias("landing_day"),
+                F.explode(F.json_object_keys(F.col(RESCUED))).alias("column_name"),
+            )
+        )
+    rescued = reduce(DataFrame.unionByName, parts)
+    return rescued.groupBy("dataset", "landing_day", "column_name").agg(F.count(F.lit(1)).alias("rows"))
+
+
 def unparseable_order_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw rows per distinct order date text that does not name a day."""
     raw = read_raw(spark, source_dir, "raw_orders")

@@ -156,3 +156,25 @@ def late_product_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     late = marked.where(F.col("__newest_before") > F.col("updated_at"))
     return late.select("product_id", "updated_at", "landed_at", F.col("__newest_before").alias("overtaken_by"))
 
+
+
+def fact_orders_as_ordered(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders fact keyed to the dimension versions valid when each order was placed.
+
+    DimCustomerKey is the key of the customer history version valid at the
+    order date, DimProductKey and UnitPrice those of the product version
+    valid then (the earliest version for an order placed before it).  An
+    order without a date takes the current versions.
+    """
+    o = reports.orders(spark, source_dir)
+    customers = dim_customers_history(spark, source_dir)
+    products = gold.dim_products_frame(silver.curated_products(spark, source_dir))
+    at = F.coalesce(F.col("order_date"), F.lit("9999-12-31 00:00:00").cast("timestamp")).alias("__at")
+    dated = o.select("*", at)
+    dated = valid_at(dated, customers, "customer_id", "__at", ["DimCustomerKey"])
+    dated = valid_at(dated, products.withColumnRenamed("price", "__price"), "product_id", "__at", ["DimProductKey", "__price"])
+    unit = F.col("__price").try_cast(gold.MONEY)
+    return dated.select(
+        "order_id", "order_date", "year", "quantity", "total_amount", "DimCustomerKey", "DimProductKey",
+        unit.alias("UnitPrice"), (unit * F.col("quantity")).try_cast(gold.MONEY).alias("ExtendedAmount"),
+    )

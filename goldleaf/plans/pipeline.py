@@ -1,9 +1,10 @@
 """The whole flow, raw files to a validated star schema, and layer registration.
 
 Jobs run as plain calls in order, each after the previous one finished:
-bronze ingest of every dataset, the four silver jobs, the customer
-dimension, the streaming product dimension and the orders fact.  Sanity
-checks over the gold tables close the run.
+bronze ingest of every dataset (the four ingest streams run side by side),
+the four silver jobs, the customer dimension, the streaming product
+dimension and the orders fact.  Sanity checks over the gold tables close
+the run.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from goldleaf.plans import gold, silver
 from goldleaf.plans.star import Star, build_products_streaming, null_key_counts
-from goldleaf.sources.ingest import load_bronze
+from goldleaf.sources.ingest import load_bronze_all
 from goldleaf.sources.landing import RAW_TABLES
 from goldleaf.sources.tables import Warehouse, create_namespaces, register_external
 from goldleaf.session import use_utc
@@ -52,7 +53,7 @@ def run_medallion(spark: SparkSession, landing_root: str, warehouse: Warehouse)
     """
     use_utc(spark)
     warehouse.create_namespaces()
-    bronze = {name: load_bronze(spark, name, landing_root, warehouse) for name in DATASETS}
+    bronze = load_bronze_all(spark, DATASETS, landing_root, warehouse)
     for name, frame in bronze.items():
         register_external(spark, f"bronze.{name}", warehouse.path("bronze", name))
     silver_tables = {name: silver.build_silver(spark, warehouse, name, frame) for name, frame in bronze.items()}

@@ -19,6 +19,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from goldleaf.sources.landing import DECLARED_TYPES, conform, declared_schema
 from goldleaf.sources.tables import Warehouse
@@ -61,13 +62,13 @@ def stream_to_bronze(
     landed: T.StructType,
     expected: T.StructType,
     max_files_per_batch: int | None = None,
-) -> None:
-    """Append every not-yet-landed file of a folder to bronze, then stop."""
+) -> StreamingQuery:
+    """Start appending every not-yet-landed file of a folder to bronze; it stops when drained."""
     reader = spark.readStream.schema(landed).option("recursiveFileLookup", "true")
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_batch))
     stream = conform(reader.parquet(landing_dir), expected)
-    query = (
+    return (
         stream.writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", checkpoint_dir)
@@ -75,7 +76,22 @@ def stream_to_bronze(
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination()
+
+
+def _check_name(dataset: str) -> None:
+    if not dataset or not dataset.strip():
+        raise ValueError("a dataset name is required")
+    if dataset not in DECLARED_TYPES:
+        raise ValueError(f"unknown dataset {dataset!r}")
+
+
+def _start(spark: SparkSession, dataset: str, landing_root: str, warehouse: Warehouse) -> StreamingQuery:
+    landing_dir = f"{landing_root.rstrip('/')}/{dataset}"
+    landed = landing_schema(spark, landing_dir, warehouse.schema_location(dataset))
+    expected = declared_schema(landed, DECLARED_TYPES[dataset])
+    return stream_to_bronze(
+        spark, landing_dir, warehouse.path("bronze", dataset), warehouse.checkpoint(f"bronze_{dataset}"), landed, expected
+    )
 
 
 def load_bronze(
@@ -86,19 +102,23 @@ def load_bronze(
     ``landing_root/<dataset>`` is the landing folder; bronze goes to the
     warehouse's ``bronze/<dataset>`` folder with its own checkpoint and
     stored schema.  An empty name is rejected before anything is read.
+    The bronze folder is read back only after the stream has finished.
     """
-    if not dataset or not dataset.strip():
-        raise ValueError("a dataset name is required")
-    if dataset not in DECLARED_TYPES:
-        raise ValueError(f"unknown dataset {dataset!r}")
-    landing_dir = f"{landing_root.rstrip('/')}/{dataset}"
-    landed = landing_schema(spark, landing_dir, warehouse.schema_location(dataset))
-    expected = declared_schema(landed, DECLARED_TYPES[dataset])
-    bronze_dir = warehouse.path("bronze", dataset)
-    stream_to_bronze(
-        spark, landing_dir, bronze_dir, warehouse.checkpoint(f"bronze_{dataset}"), landed, expected
-    )
-    return spark.read.parquet(bronze_dir)
+    _check_name(dataset)
+    _start(spark, dataset, landing_root, warehouse).awaitTermination()
+    return spark.read.parquet(warehouse.path("bronze", dataset))
+
+
+def load_bronze_all(
+    spark: SparkSession, datasets: list[str], landing_root: str, warehouse: Warehouse
+) -> dict[str, DataFrame]:
+    """Land several datasets at once: their streams run side by side, each with its own checkpoint."""
+    for dataset in datasets:
+        _check_name(dataset)
+    queries = [_start(spark, d, landing_root, warehouse) for d in datasets]
+    for query in queries:
+        query.awaitTermination()
+    return {d: spark.read.parquet(warehouse.path("bronze", d)) for d in datasets}
 
 
 # Fixed schema of Spark's binaryFile source.

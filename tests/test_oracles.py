@@ -31,7 +31,7 @@ LIBRARY_QUERIES = {
         "product_price_changes", "customer_load_changes", "late_product_changes",
     ]},
     **{n: getattr(checks, n) for n in [
-        "rescue_order_values", "unparseable_order_dates", "orders_per_landing_file", "duplicate_landed_orders",
+        "rescue_order_values", "rescued_columns_per_day", "unparseable_order_dates", "orders_per_landing_file", "duplicate_landed_orders",
         "late_arriving_orders", "order_quarantine", "landing_volume_per_day", "orphan_orders",
         "customers_without_orders", "products_never_ordered", "fact_reconciliation",
     ]},
@@ -180,3 +180,28 @@ def test_customer_history_matches_expected_sql_apart_from_keys(spark, data_dir,
     assert ((got.RecordStatus == "current") == got.EndDate.isna()).all()
     assert (got.groupby("customer_id").RecordStatus.apply(lambda s: (s == "current").sum()) == 1).all()
     assert_same_rows(got[list(expected.columns)], expected, label="customer history")
+
+
+def test_fact_as_ordered_uses_versions_valid_at_order_time(spark, data_dir):
+    tables = str(data_dir / "odd")
+    fact = history.fact_orders_as_ordered(spark, tables).toPandas()
+    orders = duck_frame(oracle_sql("silver_orders"), tables)
+    assert len(fact) == len(orders) and fact.order_id.is_unique
+    customers = history.dim_customers_history(spark, tables).toPandas()
+    products = gold.dim_products_frame(silver.curated_products(spark, tables)).toPandas()
+    j = fact.merge(orders[["order_id", "customer_id", "product_id"]], on="order_id")
+
+    def check(dim, key, natural):
+        m = j.merge(dim[[key, natural, "EffectiveDate", "EndDate"]], on=key, how="left", suffixes=("", "_v"))
+        has = m[key].notna()
+        assert (m.loc[has, natural] == m.loc[has, f"{natural}_v"]).all()
+        at = m.order_date
+        first = dim.groupby(natural).EffectiveDate.min()
+        starts_ok = at.isna() | (m.EffectiveDate <= at) | (m.EffectiveDate == m[natural].map(first))
+        ends_ok = m.EndDate.isna() | (at.notna() & (at < m.EndDate))
+        assert (starts_ok & ends_ok)[has].all()
+        known = set(dim[natural])
+        assert (has == j[natural].isin(known)).all()
+
+    check(customers, "DimCustomerKey", "customer_id")
+    check(products, "DimProductKey", "product_id")
