@@ -11,10 +11,8 @@ from pyspark.sql import functions as F
 
 # Text that names a day: four-digit year, two-digit month, two-digit day.
 DAY_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-# Integer text after trimming: an optional minus sign and ASCII digits.
-INTEGER_TEXT_PATTERN = r"^-?[0-9]+$"
-# White space removed around landed text values.
-SPACE_CHARS = " \t\n\r\f\u000b"
+# Integer text: white space, an optional minus sign and ASCII digits, white space.
+INTEGER_TEXT_PATTERN = r"^\s*(-?[0-9]+)\s*$"
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -58,8 +56,8 @@ def trim_space(text: str | Column) -> Column:
 
 def strict_int(text: str | Column) -> Column:
     """INT for text that is, after trimming, an optional minus and digits in INT range."""
-    t = trim_space(text)
-    return F.when(t.rlike(INTEGER_TEXT_PATTERN), t.try_cast("int")).otherwise(F.lit(None).cast("int"))
+    digits = F.regexp_extract(col_(text), INTEGER_TEXT_PATTERN, 1)
+    return F.when(digits != "", digits.try_cast("int")).otherwise(F.lit(None).cast("int"))
 
 
 def email_domain(email: str | Column) -> Column:

@@ -167,7 +167,7 @@ def ingest_drifting(
     bronze_dir: str,
     checkpoint_dir: str,
     expected: T.StructType,
-    max_files_per_batch: int | None = None,
+    max_files_per_batch: int | None = 10_000,
 ) -> DataFrame:
     """Ingest a landing folder whose files change column types or add columns.
 
