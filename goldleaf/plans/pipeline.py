@@ -79,16 +79,7 @@ def register_layer_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the four silver jobs, then register the layers twice; counts read through the names."""
     wh = Warehouse.fresh(spark, "layers")
     for name in DATASETS:
-        frame = silver.bronze_rows(spark, source_dir, name)
-        if name == "orders":
-            out = silver.silver_orders_frame(frame)
-        elif name == "customers":
-            out = silver.silver_customers_frame(frame)
-        elif name == "products":
-            out = silver.silver_products_frame(spark, frame)
-        else:
-            out = silver.silver_regions_frame(frame)
-        wh.overwrite(out, "silver", name)
+        wh.overwrite(silver.silver_frame(spark, name, silver.bronze_rows(spark, source_dir, name)), "silver", name)
     register_layers(spark, wh)
     result = register_layers(spark, wh)
     return spark.createDataFrame(result.collect(), "table_name string, row_count bigint")

@@ -124,18 +124,22 @@ def publish_silver(warehouse: Warehouse, dataset: str, frame: DataFrame) -> Data
     return warehouse.overwrite(frame, "silver", dataset, register_as=SILVER_TABLES[dataset])
 
 
-def build_silver(spark: SparkSession, warehouse: Warehouse, dataset: str, bronze: DataFrame) -> DataFrame:
+def silver_frame(spark: SparkSession, dataset: str, bronze: DataFrame) -> DataFrame:
+    """The cleansing transform of a dataset, as a lazy plan over its bronze rows."""
     if dataset == "orders":
-        frame = silver_orders_frame(bronze)
-    elif dataset == "customers":
-        frame = silver_customers_frame(bronze)
-    elif dataset == "products":
-        frame = silver_products_frame(spark, bronze)
-    elif dataset == "regions":
-        frame = silver_regions_frame(bronze)
-    else:
-        raise ValueError(f"unknown dataset {dataset!r}")
-    return publish_silver(warehouse, dataset, frame)
+        return silver_orders_frame(bronze)
+    if dataset == "customers":
+        return silver_customers_frame(bronze)
+    if dataset == "products":
+        return silver_products_frame(spark, bronze)
+    if dataset == "regions":
+        return silver_regions_frame(bronze)
+    raise ValueError(f"unknown dataset {dataset!r}")
+
+
+def build_silver(spark: SparkSession, warehouse: Warehouse, dataset: str, bronze: DataFrame) -> DataFrame:
+    """Overwrite a dataset's silver folder from bronze and register it."""
+    return publish_silver(warehouse, dataset, silver_frame(spark, dataset, bronze))
 
 
 def _silver_job(spark: SparkSession, source_dir: str, dataset: str) -> DataFrame:
