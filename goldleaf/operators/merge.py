@@ -33,3 +33,28 @@ def upsert(target: DataFrame | None, source: DataFrame, keys: Sequence[str]) ->
     src_keys = source.select(*[F.col(k).alias(r) for k, r in zip(keys, renamed)])
     kept = target.join(src_keys, null_safe_match(target, src_keys, keys, renamed), "left_anti")
     return kept.unionByName(source.select(*[F.col(f"`{c}`") for c in target.columns]))
+
+
+def touched_partitions(current: DataFrame, batch: DataFrame, keys: Sequence[str], column: str) -> list:
+    """Partition values an upsert of ``batch`` changes: where its rows go and where their keys live now.
+
+    Reads only the key and partition columns of the current table.  The
+    result has one value per partition (for a calendar year, at most a few
+    thousand) and is collected as a list.
+    """
+    renamed = [f"__src_{i}" for i in range(len(keys))]
+    src_keys = batch.select(*[F.col(k).alias(r) for k, r in zip(keys, renamed)])
+    moved_from = current.select(*keys, column).join(
+        src_keys, null_safe_match(current, src_keys, keys, renamed), "left_semi"
+    ).select(column)
+    values = batch.select(column).union(moved_from).distinct().collect()
+    return [r[0] for r in values]
+
+
+def in_partitions(column: str, values: list):
+    """Predicate selecting rows of the given partition values (NULL included), prunable by Spark."""
+    non_null = [v for v in values if v is not None]
+    cond = F.col(column).isin(non_null) if non_null else F.lit(False)
+    if any(v is None for v in values):
+        cond = cond | F.col(column).isNull()
+    return cond

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goldleaf.functions.columns import midnight_utc, utc_day
-from goldleaf.operators.merge import upsert
+from goldleaf.operators.merge import in_partitions, touched_partitions, upsert
 from goldleaf.operators.quality import expect_all_or_drop
 from goldleaf.operators.scd import CURRENT, scd1_apply, scd2_keyed, scd2_versions
 from goldleaf.plans import silver
@@ -135,8 +135,32 @@ def fact_orders_frame(orders: DataFrame, dim_customers: DataFrame, dim_products:
     )
 
 
+FACT_PARTITION = "year"
+
+
 def build_fact_orders(warehouse: Warehouse, fact_batch: DataFrame, keys=("order_id",)) -> DataFrame:
-    """Create the fact on the first run; upsert on ``keys`` afterwards."""
+    """Create the fact on the first run; upsert on ``keys`` afterwards.
+
+    The fact is partitioned by order year.  An upsert rewrites only the
+    years the batch writes to or moves rows out of; other years keep their
+    files.
+    """
     warehouse.create_namespaces()
-    current = warehouse.current(FACT_ORDERS)
-    return warehouse.publish(FACT_ORDERS, upsert(current, fact_batch.select(*FACT_COLUMNS), list(keys)))
+    batch = fact_batch.select(*FACT_COLUMNS)
+    return upsert_partitioned(warehouse, FACT_ORDERS, batch, list(keys), FACT_PARTITION).select(*FACT_COLUMNS)
+
+
+def upsert_partitioned(warehouse: Warehouse, name: str, batch: DataFrame, keys: list[str], column: str) -> DataFrame:
+    """Upsert ``batch`` into a table partitioned by ``column``, rewriting only touched partitions.
+
+    Touched partitions are those the batch writes to and those its keys
+    currently live in (a row can move to another partition).  Creates the
+    table on the first run.
+    """
+    current = warehouse.current(name)
+    if current is None:
+        touched = [r[0] for r in batch.select(column).distinct().collect()]
+        return warehouse.publish_partitions(name, batch, column, touched)
+    touched = touched_partitions(current, batch, keys, column)
+    before = current.where(in_partitions(column, touched)).select(*batch.columns)
+    return warehouse.publish_partitions(name, upsert(before, batch, keys), column, touched)

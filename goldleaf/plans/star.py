@@ -12,7 +12,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from goldleaf.operators.merge import upsert
 from goldleaf.operators.quality import rule_failure_counts
 from goldleaf.plans import gold, silver
 from goldleaf.sources.tables import Warehouse
@@ -123,10 +122,9 @@ def fact_upsert_composite(spark: SparkSession, source_dir: str, cutoff: str = "2
     dim_p = wh.publish(gold.DIM_PRODUCTS, gold.dim_products_frame(silver.curated_products(spark, source_dir)))
     bronze = silver.bronze_rows(spark, source_dir, "orders")
     early = bronze.where(F.col("landed_at") < F.to_timestamp(F.lit(cutoff)))
-    keys = ["order_id", "DimCustomerKey", "DimProductKey"]
+    keys = ("order_id", "DimCustomerKey", "DimProductKey")
     for batch in (early, bronze, bronze):
         facts = gold.fact_orders_frame(silver.silver_orders_frame(batch), dim_c, dim_p)
-        current = wh.current(gold.FACT_ORDERS)
-        wh.publish(gold.FACT_ORDERS, upsert(current, facts.select(*gold.FACT_COLUMNS), keys))
-    return wh.current(gold.FACT_ORDERS)
+        fact = gold.build_fact_orders(wh, facts, keys)
+    return fact
 

@@ -51,6 +51,22 @@ def _under(path: str, folder: str) -> bool:
     return _same_path(path, folder) or _same_path(path.rsplit("/", 1)[0], folder)
 
 
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _partition_spec(column: str, value) -> str:
+    if value is None:
+        return f"`{column}`=null"
+    if isinstance(value, str):
+        escaped = value.replace("\\", "\\\\").replace("'", "\\'")
+        return f"`{column}`='{escaped}'"
+    return f"`{column}`={value}"
+
+
+def _partition_path(column: str, value) -> str:
+    return f"{column}={NULL_PARTITION if value is None else value}"
+
+
 def create_namespaces(spark: SparkSession, root: str, layers=LAYERS) -> None:
     """CREATE SCHEMA IF NOT EXISTS for each layer, located under the root."""
     for layer in layers:
@@ -121,9 +137,53 @@ class Warehouse:
     def exists(self, name: str) -> bool:
         return self.current(name) is not None
 
+    def _new_version_folder(self, name: str) -> str:
+        return f"{self.table_folder(name)}/v{int(time.time() * 1000):014d}-{uuid.uuid4().hex[:8]}"
+
     def publish(self, name: str, df: DataFrame) -> DataFrame:
         """Write a new state of a table and point its name at it."""
-        folder = f"{self.table_folder(name)}/v{int(time.time() * 1000):014d}-{uuid.uuid4().hex[:8]}"
+        folder = self._new_version_folder(name)
         df.write.mode("errorifexists").parquet(folder)
         register_external(self.spark, name, folder)
         return self.spark.table(name)
+
+    def publish_partitions(self, name: str, rows: DataFrame, column: str, touched: list) -> DataFrame:
+        """Replace some partitions of a table partitioned by ``column``.
+
+        ``rows`` holds the complete new contents of the ``touched``
+        partitions and nothing else.  They are written to a fresh folder and
+        each touched partition is pointed at its new sub-folder (or dropped
+        from the table when it has no rows left); other partitions keep their
+        folders, so the cost follows the touched partitions, not the table.
+        Creates the table on its first publish.
+        """
+        spark = self.spark
+        folder = self._new_version_folder(name)
+        rows.write.mode("errorifexists").partitionBy(column).parquet(folder)
+        if self.current(name) is None:
+            table_cols = [c for c in rows.columns if c != column] + [column]
+            ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.select(*table_cols).schema.fields)
+            namespace = name.split(".")[0]
+            spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{namespace}`")
+            spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
+            spark.sql(
+                f"CREATE TABLE {_quote(name)} ({ddl}) USING parquet PARTITIONED BY (`{column}`) LOCATION '{folder}'"
+            )
+            spark.sql(f"MSCK REPAIR TABLE {_quote(name)}")
+            spark.catalog.refreshTable(name)
+            return spark.table(name)
+        present = {r[0] for r in spark.sql(f"SHOW PARTITIONS {_quote(name)}").collect()}
+        written = {r[0] for r in rows.select(column).distinct().collect()}
+        for value in touched:
+            spec = _partition_spec(column, value)
+            path_part = _partition_path(column, value)
+            if value in written:
+                verb = "SET LOCATION" if path_part in present else None
+                if verb:
+                    spark.sql(f"ALTER TABLE {_quote(name)} PARTITION ({spec}) SET LOCATION '{folder}/{path_part}'")
+                else:
+                    spark.sql(f"ALTER TABLE {_quote(name)} ADD PARTITION ({spec}) LOCATION '{folder}/{path_part}'")
+            elif path_part in present:
+                spark.sql(f"ALTER TABLE {_quote(name)} DROP IF EXISTS PARTITION ({spec})")
+        spark.catalog.refreshTable(name)
+        return spark.table(name)

@@ -155,3 +155,40 @@ def test_drifting_folder_is_typed_and_rescued(spark, scratch):
     }
     again = ingest_drifting(spark, landing, f"{scratch}/bronze", f"{scratch}/cp", expected)
     assert again.count() == 5
+
+
+def test_partitioned_upsert_rewrites_only_touched_partitions(spark, scratch):
+    from goldleaf.plans.gold import upsert_partitioned
+    from goldleaf.sources.tables import table_location
+
+    wh = Warehouse(spark, scratch)
+    wh.create_namespaces()
+    schema = "order_id string, amount double, year int"
+    first = spark.createDataFrame([("a", 1.0, 2020), ("b", 2.0, 2021), ("c", 3.0, None), ("d", 4.0, 2022)], schema)
+    upsert_partitioned(wh, "gold.t_parts", first, ["order_id"], "year")
+
+    def locations():
+        rows = spark.sql("SHOW PARTITIONS gold.t_parts").collect()
+        out = {}
+        for r in rows:
+            spec = r[0]
+            value = spec.split("=", 1)[1]
+            where = "year IS NULL" if value == "__HIVE_DEFAULT_PARTITION__" else f"year = {value}"
+            files = spark.table("gold.t_parts").where(where).inputFiles()
+            out[spec] = sorted({f.rsplit("/", 2)[0] for f in files})
+        return out
+
+    before = locations()
+    # b moves from 2021 to 2023 (2021 becomes empty), c is corrected, e is new.
+    batch = spark.createDataFrame([("b", 20.0, 2023), ("c", 30.0, None), ("e", 5.0, 2020)], schema)
+    upsert_partitioned(wh, "gold.t_parts", batch, ["order_id"], "year")
+    got = sorted((r.order_id, r.amount, r.year) for r in spark.table("gold.t_parts").collect())
+    assert got == [("a", 1.0, 2020), ("b", 20.0, 2023), ("c", 30.0, None), ("d", 4.0, 2022), ("e", 5.0, 2020)]
+    after = locations()
+    assert "year=2021" not in after
+    assert after["year=2022"] == before["year=2022"]
+    assert after["year=2020"] != before["year=2020"]
+    assert table_location(spark, "gold.t_parts") is not None
+    upsert_partitioned(wh, "gold.t_parts", batch, ["order_id"], "year")
+    again = sorted((r.order_id, r.amount, r.year) for r in spark.table("gold.t_parts").collect())
+    assert again == got
