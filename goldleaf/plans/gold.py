@@ -159,8 +159,12 @@ def upsert_partitioned(warehouse: Warehouse, name: str, batch: DataFrame, keys:
     """
     current = warehouse.current(name)
     if current is None:
-        touched = [r[0] for r in batch.select(column).distinct().collect()]
-        return warehouse.publish_partitions(name, batch, column, touched)
-    touched = touched_partitions(current, batch, keys, column)
-    before = current.where(in_partitions(column, touched)).select(*batch.columns)
-    return warehouse.publish_partitions(name, upsert(before, batch, keys), column, touched)
+        return warehouse.publish_partitions(name, batch, column)
+    # The batch feeds both the partition lookup and the merge; keep it once.
+    batch = batch.persist()
+    try:
+        touched = touched_partitions(current, batch, keys, column)
+        before = current.where(in_partitions(column, touched)).select(*batch.columns)
+        return warehouse.publish_partitions(name, upsert(before, batch, keys), column, touched)
+    finally:
+        batch.unpersist()

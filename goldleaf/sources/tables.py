@@ -147,7 +147,7 @@ class Warehouse:
         register_external(self.spark, name, folder)
         return self.spark.table(name)
 
-    def publish_partitions(self, name: str, rows: DataFrame, column: str, touched: list) -> DataFrame:
+    def publish_partitions(self, name: str, rows: DataFrame, column: str, touched: list | None = None) -> DataFrame:
         """Replace some partitions of a table partitioned by ``column``.
 
         ``rows`` holds the complete new contents of the ``touched``
@@ -155,7 +155,8 @@ class Warehouse:
         each touched partition is pointed at its new sub-folder (or dropped
         from the table when it has no rows left); other partitions keep their
         folders, so the cost follows the touched partitions, not the table.
-        Creates the table on its first publish.
+        Creates the table on its first publish (``touched`` is not needed
+        then: the partitions are discovered from the written folder).
         """
         spark = self.spark
         folder = self._new_version_folder(name)
@@ -173,11 +174,12 @@ class Warehouse:
             spark.catalog.refreshTable(name)
             return spark.table(name)
         present = {r[0] for r in spark.sql(f"SHOW PARTITIONS {_quote(name)}").collect()}
-        written = {r[0] for r in rows.select(column).distinct().collect()}
+        # Partitions written, from the new folder's file listing (no data is read).
+        written = {f.rsplit("/", 2)[-2] for f in spark.read.parquet(folder).inputFiles()}
         for value in touched:
             spec = _partition_spec(column, value)
             path_part = _partition_path(column, value)
-            if value in written:
+            if path_part in written:
                 verb = "SET LOCATION" if path_part in present else None
                 if verb:
                     spark.sql(f"ALTER TABLE {_quote(name)} PARTITION ({spec}) SET LOCATION '{folder}/{path_part}'")
