@@ -1,4 +1,11 @@
-"""Keep one row per key, with a fixed choice of survivor."""
+"""Keep one row per key, with a fixed choice of survivor.
+
+``row_number() = 1`` over the key, under an order made total by the
+remaining columns.  Spark plans this with a partial per-split limit before
+the shuffle (the survivor of each task's own rows), so a key with very many
+copies -- one re-delivered file, one hot key -- reaches the shuffle as one
+row per task.
+"""
 
 from __future__ import annotations
 
@@ -7,29 +14,33 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Sort order: (column name, descending?).  NULLs sort last either way.
+Order = Sequence[tuple[str, bool]]
+
 
-def asc_last(*names: str) -> list[Column]:
+def asc_last(*names: str) -> list[tuple[str, bool]]:
     """Ascending sort keys with NULLs after all values."""
-    return [F.col(n).asc_nulls_last() for n in names]
+    return [(n, False) for n in names]
+
+
+def desc_last(*names: str) -> list[tuple[str, bool]]:
+    """Descending sort keys with NULLs after all values."""
+    return [(n, True) for n in names]
 
 
-def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """One row per key: the first under ``order``.
+def sort_columns(order: Order) -> list[Column]:
+    """The same order as window or sort expressions."""
+    return [F.col(f"`{n}`").desc_nulls_last() if d else F.col(f"`{n}`").asc_nulls_last() for n, d in order]
 
-    The order should be total on the rows of a key, so the survivor does not
-    depend on partitioning.  One shuffle on the key, one sort per task.
-    Spark can also thin out repeated keys before the shuffle (a partial
-    per-split limit, ``spark.sql.optimizer.windowGroupLimitThreshold``);
-    that pays off only when most keys repeat, so the jobs' sessions turn it
-    off.
+
+def keep_first(df: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """One row per key: the first under ``order``, then every other column ascending.
+
+    Completing the order with the remaining columns makes it total, so the
+    survivor never depends on partitioning or arrival order.
     """
-    w = Window.partitionBy(*keys).orderBy(*order)
+    named = set(keys) | {n for n, _ in order}
+    full = list(order) + [(c, False) for c in df.columns if c not in named]
+    w = Window.partitionBy(*[F.col(f"`{k}`") for k in keys]).orderBy(*sort_columns(full))
     rn = "__keep_rank"
     return df.withColumn(rn, F.row_number().over(w)).where(F.col(rn) == 1).drop(rn)
-
-
-def keep_first_all_columns(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Like :func:`keep_first`, then every other column ascending (NULLs last) as a tie-breaker."""
-    named = set(keys)
-    rest = [F.col(f"`{c}`").asc_nulls_last() for c in df.columns if c not in named]
-    return keep_first(df, keys, list(order) + rest)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from goldleaf.functions.columns import null_safe_differs
-from goldleaf.operators.dedupe import asc_last, keep_first
+from goldleaf.operators.dedupe import asc_last, keep_first, sort_columns
 from goldleaf.operators.keys import assign_new_keys, max_key, number_rows
 from goldleaf.operators.merge import null_safe_match
 
@@ -31,7 +31,7 @@ def latest_per_key(
     """Per key: the row of the latest sequence value (first by attributes on ties),
     plus the key's first sequence value.  Both windows share one shuffle."""
     w = Window.partitionBy(key)
-    ordered = w.orderBy(F.col(seq).desc(), *asc_last(*attrs))
+    ordered = w.orderBy(F.col(seq).desc(), *sort_columns(asc_last(*attrs)))
     return (
         changes.withColumn(first_seq, F.min(seq).over(w))
         .withColumn("__rn", F.row_number().over(ordered))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from goldleaf.functions.columns import email_issue, month_start, normalized_domain, utc_day
 from goldleaf.functions.sql_functions import register_upper
-from goldleaf.operators.dedupe import asc_last, keep_first
+from goldleaf.operators.dedupe import asc_last, desc_last, keep_first
 from goldleaf.operators.keys import assign_new_keys, number_rows
 from goldleaf.operators.ranking import rank_in_groups
 from goldleaf.operators.scd import CURRENT, latest_per_key
@@ -306,7 +306,7 @@ def customer_global_numbering(spark: SparkSession, source_dir: str) -> DataFrame
 def dedupe_customers_by_id(spark: SparkSession, source_dir: str) -> DataFrame:
     """One raw customer row per id: latest delivery first, then a fixed tie-break."""
     raw = read_raw(spark, source_dir, "raw_customers")
-    order = [F.col("landed_at").desc_nulls_last(), *asc_last("first_name", "last_name", "email", "city", "state", "source_file")]
+    order = [*desc_last("landed_at"), *asc_last("first_name", "last_name", "email", "city", "state", "source_file")]
     return keep_first(raw, ["customer_id"], order)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from goldleaf.functions.columns import email_domain, full_name, parse_day, parse_day_timestamp
 from goldleaf.functions.sql_functions import register_discount
-from goldleaf.operators.dedupe import asc_last, keep_first
+from goldleaf.operators.dedupe import asc_last, desc_last, keep_first
 from goldleaf.session import use_utc
 from goldleaf.sources.landing import RESCUED, bronze_frame, read_dataset
 from goldleaf.sources.tables import Warehouse
@@ -45,8 +45,7 @@ def bronze_rows(spark: SparkSession, source_dir: str, dataset: str) -> DataFrame
 def latest_order_rows(bronze: DataFrame) -> DataFrame:
     """One bronze row per order_id: the latest landing, then a fixed tie-break."""
     order = [
-        F.col("landed_at").desc_nulls_last(),
-        F.col("source_file").desc_nulls_last(),
+        *desc_last("landed_at", "source_file"),
         *asc_last("total_amount", "quantity", "customer_id", "product_id", "order_date"),
     ]
     return keep_first(bronze, ["order_id"], order)
@@ -54,7 +53,7 @@ def latest_order_rows(bronze: DataFrame) -> DataFrame:
 
 def silver_orders_frame(bronze: DataFrame) -> DataFrame:
     """One row per order with a parsed date (midnight UTC) and its year."""
-    latest = latest_order_rows(bronze)
+    latest = latest_order_rows(bronze.drop(RESCUED))
     day = parse_day(F.col("order_date"))
     return latest.select(
         "order_id",

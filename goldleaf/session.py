@@ -33,10 +33,6 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "goldl
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
         .config("spark.sql.caseSensitive", "false")
-        # Dedupe keeps one row per key with row_number() = 1.  Spark would
-        # add a sort per input split to pre-filter before the shuffle; with
-        # few repeated keys that sort costs more than the rows it saves.
-        .config("spark.sql.optimizer.windowGroupLimitThreshold", "-1")
         .getOrCreate()
     )
 
