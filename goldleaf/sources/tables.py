@@ -159,9 +159,12 @@ class Warehouse:
         then: the partitions are discovered from the written folder).
         """
         spark = self.spark
+        exists = self.current(name) is not None
+        if exists and touched is not None and not touched:
+            return spark.table(name)
         folder = self._new_version_folder(name)
         rows.write.mode("errorifexists").partitionBy(column).parquet(folder)
-        if self.current(name) is None:
+        if not exists:
             table_cols = [c for c in rows.columns if c != column] + [column]
             ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.select(*table_cols).schema.fields)
             namespace = name.split(".")[0]
@@ -175,7 +178,7 @@ class Warehouse:
             return spark.table(name)
         present = {r[0] for r in spark.sql(f"SHOW PARTITIONS {_quote(name)}").collect()}
         # Partitions written, from the new folder's file listing (no data is read).
-        written = {f.rsplit("/", 2)[-2] for f in spark.read.parquet(folder).inputFiles()}
+        written = {f.rsplit("/", 2)[-2] for f in spark.read.schema(rows.schema).parquet(folder).inputFiles()}
         for value in touched:
             spec = _partition_spec(column, value)
             path_part = _partition_path(column, value)

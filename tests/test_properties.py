@@ -46,3 +46,42 @@ def test_numbering_is_gap_free_and_follows_binary_order(spark, ids, parts):
     df = spark.createDataFrame([(i,) for i in ids], "id string").repartition(parts)
     got = {r.id: r.position for r in number_rows(df, [F.col("id")], partitions=parts).collect()}
     assert got == {v: i + 1 for i, v in enumerate(sorted(ids, key=lambda s: s.encode()))}
+
+
+upsert_rows = st.lists(
+    st.tuples(st.sampled_from(["a", "b", "c", "d", None]), st.sampled_from([2020, 2021, None]), st.integers(0, 9)),
+    max_size=12,
+)
+
+
+def _unique_keys(rows):
+    seen, out = set(), []
+    for key, year, amount in rows:
+        if key not in seen:
+            seen.add(key)
+            out.append((key, year, float(amount)))
+    return out
+
+
+@settings(max_examples=6, deadline=None)
+@given(first=upsert_rows, second=upsert_rows)
+def test_partitioned_upsert_equals_plain_upsert_and_is_idempotent(spark, tmp_path_factory, first, second):
+    from goldleaf.operators.merge import upsert
+    from goldleaf.plans.gold import upsert_partitioned
+    from goldleaf.sources.tables import Warehouse
+
+    schema = "order_id string, year int, amount double"
+    a = spark.createDataFrame(_unique_keys(first), schema)
+    b = spark.createDataFrame(_unique_keys(second), schema)
+    expected = sorted(map(tuple, upsert(a, b, ["order_id"]).collect()), key=repr)
+    wh = Warehouse(spark, str(tmp_path_factory.mktemp("upsert")))
+    wh.create_namespaces()
+    name = "gold.prop_upsert"
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    upsert_partitioned(wh, name, a, ["order_id"], "year")
+    upsert_partitioned(wh, name, b, ["order_id"], "year")
+    got = sorted(map(tuple, spark.table(name).select("order_id", "year", "amount").collect()), key=repr)
+    assert got == expected
+    upsert_partitioned(wh, name, b, ["order_id"], "year")
+    again = sorted(map(tuple, spark.table(name).select("order_id", "year", "amount").collect()), key=repr)
+    assert again == expected
