@@ -1,10 +1,9 @@
 """History queries: customer versions, point-in-time lookups and change audits.
 
 Point-in-time lookups join a fact row to the version of its key that was
-valid at the row's time: an equi-join on the natural key plus the interval
-test ``EffectiveDate <= t < EndDate``.  A key's versions number at most its
-loads or changes, so each row meets only that many candidates; the hot
-customer's rows are split across tasks by adaptive skew-join handling.
+valid at the row's time (``EffectiveDate <= t < EndDate``), bucketed by
+month so that no key's rows are paired with all of its versions (see
+:func:`valid_at`).
 """
 
 from __future__ import annotations
@@ -42,16 +41,40 @@ def valid_at(rows: DataFrame, versions: DataFrame, key: str, at: str, cols: list
 
     Rows without a matching key get NULLs.  ``rows`` keeps its row count:
     the versions of a key tile time without gaps, so exactly one matches.
+
+    The lookup is bucketed by calendar month so that no key's rows are paired
+    with all of that key's versions.  First the distinct (key, month) pairs
+    of ``rows`` are matched with the versions overlapping that month (a small
+    join: one row per key and month), then each row is joined on (key, month)
+    and meets only the few versions of its month.  A key with very many rows
+    is spread over its months (and split further by adaptive skew handling).
     """
+    month = F.date_trunc("month", F.col(at))
     first = F.min("EffectiveDate").over(Window.partitionBy(key))
     v = versions.withColumn("__first", first).select(
-        F.col(key).alias("__vkey"), "EffectiveDate", "EndDate", "__first", *[F.col(c).alias(f"__v_{c}") for c in cols]
+        F.col(key).alias("__vkey"),
+        # The first version also covers everything before it.
+        F.when(F.col("EffectiveDate") != F.col("__first"), F.col("EffectiveDate")).alias("__start"),
+        F.col("EndDate").alias("__end"),
+        *[F.col(c).alias(f"__v_{c}") for c in cols],
+    )
+    r = rows.withColumn("__month", month)
+    months = r.where(F.col(key).isNotNull() & F.col("__month").isNotNull()).select(
+        F.col(key).alias("__mkey"), F.col("__month").alias("__mmonth")
+    ).distinct()
+    month_end = F.add_months(F.to_date(F.col("__mmonth")), 1).cast("timestamp")
+    overlaps = (F.col("__start").isNull() | (F.col("__start") < month_end)) & (
+        F.col("__end").isNull() | (F.col("__end") > F.col("__mmonth"))
     )
+    per_month = months.join(v, (months["__mkey"] == v["__vkey"]) & overlaps).drop("__vkey")
     t = F.col(at)
-    starts = (F.col("EffectiveDate") <= t) | (F.col("EffectiveDate") == F.col("__first"))
-    ends = F.col("EndDate").isNull() | (t < F.col("EndDate"))
-    cond = (rows[key] == v["__vkey"]) & starts & ends
-    joined = rows.join(v, cond, "left")
+    cond = (
+        (r[key] == per_month["__mkey"])
+        & (r["__month"] == per_month["__mmonth"])
+        & (F.col("__start").isNull() | (F.col("__start") <= t))
+        & (F.col("__end").isNull() | (t < F.col("__end")))
+    )
+    joined = r.join(per_month, cond, "left")
     return joined.select(*rows.columns, *[F.col(f"__v_{c}").alias(c) for c in cols])
 
 
@@ -169,7 +192,7 @@ def fact_orders_as_ordered(spark: SparkSession, source_dir: str) -> DataFrame:
     o = reports.orders(spark, source_dir)
     customers = dim_customers_history(spark, source_dir)
     products = gold.dim_products_frame(silver.curated_products(spark, source_dir))
-    at = F.coalesce(F.col("order_date"), F.lit("9999-12-31 00:00:00").cast("timestamp")).alias("__at")
+    at = F.coalesce(F.col("order_date"), F.lit("9000-01-01 00:00:00").cast("timestamp")).alias("__at")
     dated = o.select("*", at)
     dated = valid_at(dated, customers, "customer_id", "__at", ["DimCustomerKey"])
     dated = valid_at(dated, products.withColumnRenamed("price", "__price"), "product_id", "__at", ["DimProductKey", "__price"])

@@ -217,3 +217,21 @@ def test_python_upper_function_matches_sql_function(spark):
     rows = df.selectExpr(f"{sql_fn}(brand) AS a", f"{py_fn}(brand) AS b").collect()
     assert all(r.a == r.b for r in rows)
     assert rows[0].a == "STRASSE WERK" and rows[2].a is None
+
+
+def test_valid_at_picks_the_version_of_the_moment(spark):
+    from goldleaf.plans.history import valid_at
+
+    ts = dt.datetime
+    versions = spark.createDataFrame(
+        [("C1", "a", ts(2024, 1, 10), ts(2024, 3, 5)), ("C1", "b", ts(2024, 3, 5), None), ("C2", "x", ts(2024, 2, 1), None)],
+        "customer_id string, state string, EffectiveDate timestamp, EndDate timestamp",
+    )
+    orders = spark.createDataFrame(
+        [("o1", "C1", ts(2023, 12, 1)), ("o2", "C1", ts(2024, 3, 4)), ("o3", "C1", ts(2024, 3, 5)),
+         ("o4", "C1", ts(2025, 1, 1)), ("o5", "C2", ts(2024, 1, 1)), ("o6", "C9", ts(2024, 1, 1)), ("o7", None, ts(2024, 1, 1)),
+         ("o8", "C1", None)],
+        "order_id string, customer_id string, order_date timestamp",
+    )
+    got = {r.order_id: r.state for r in valid_at(orders, versions, "customer_id", "order_date", ["state"]).collect()}
+    assert got == {"o1": "a", "o2": "a", "o3": "b", "o4": "b", "o5": "x", "o6": None, "o7": None, "o8": None}
