@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from goldleaf.functions.columns import strict_int
+from goldleaf.session import use_utc
 
 RESCUED = "_rescued_data"
 
@@ -35,7 +36,11 @@ DECLARED_TYPES = {
 
 
 def read_raw(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    """Batch scan of one raw table stored as ``<source_dir>/<table>.parquet``."""
+    """Batch scan of one raw table stored as ``<source_dir>/<table>.parquet``.
+
+    Landed times are UTC, so the session computes days and months in UTC.
+    """
+    use_utc(spark)
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{table}.parquet")
 
 

@@ -22,6 +22,7 @@ def test_email_domain(spark):
 
 
 def test_full_name_is_null_when_a_part_is(spark):
+    # Made-up names for the test.
     df = spark.createDataFrame([("Ada", "Byron"), ("Ada", None)], "f string, l string")
     assert [r[0] for r in df.select(full_name("f", "l")).collect()] == ["Ada Byron", None]
 
