@@ -212,6 +212,33 @@ def new_customers_per_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return monthly.withColumn("cumulative_customers", F.sum("new_customers").over(w))
 
 
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each first-order-month cohort that orders again N months later.
+
+    Per customer, the cohort is the month of the first order.  One row per
+    (cohort month, months since): active customers that month, cohort size
+    and their ratio.  Distinct (customer, month) pairs are formed before the
+    cohort join, so a customer with very many orders adds one row per month.
+    """
+    o = orders(spark, source_dir).where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+    active = o.select("customer_id", month_start(F.to_date("order_date")).alias("month")).distinct()
+    cohorts = active.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    since = F.months_between(F.col("month"), F.col("cohort_month")).cast("int")
+    counts = (
+        active.join(cohorts, "customer_id")
+        .groupBy("cohort_month", since.alias("months_since"))
+        .agg(F.count(F.lit(1)).alias("active_customers"))
+    )
+    return counts.join(sizes, "cohort_month").select(
+        "cohort_month",
+        "months_since",
+        "active_customers",
+        "cohort_size",
+        (F.col("active_customers") / F.col("cohort_size")).alias("retention"),
+    )
+
+
 def customer_order_history(spark: SparkSession, source_dir: str, customer_id: str = "C000000000042") -> DataFrame:
     """Every curated order of one customer with its current product's details."""
     o = orders(spark, source_dir).where(F.col("customer_id") == F.lit(customer_id))

@@ -13,7 +13,7 @@ LIBRARY_QUERIES = {
         "revenue_by_year", "revenue_by_category_year", "top_products_per_year", "top_customers_per_year",
         "revenue_by_customer_domain", "orders_by_customer_state", "customer_lifetime_summary",
         "monthly_order_trend", "brand_revenue_share", "repeat_customer_rate", "category_revenue_yoy",
-        "new_customers_per_month", "customer_order_history", "category_price_summary", "orders_year_ranks",
+        "new_customers_per_month", "customer_cohort_retention", "customer_order_history", "category_price_summary", "orders_year_ranks",
         "orders_dense_rank", "orders_rank", "orders_row_number", "customers_per_domain", "customers_of_domain",
         "first_ten_customers", "customer_global_numbering", "dedupe_customers_by_id",
         "assign_surrogate_keys", "customer_email_issues",
