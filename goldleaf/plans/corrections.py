@@ -15,18 +15,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goldleaf.functions.columns import utc_day
-from goldleaf.operators.merge import upsert
 from goldleaf.plans import silver
+from goldleaf.plans.gold import upsert_partitioned
 from goldleaf.sources.tables import Warehouse
 
 CURATED_ORDERS = "silver.orders_current"
 
 
 def apply_order_batch(warehouse: Warehouse, batch: DataFrame, target: str = CURATED_ORDERS) -> DataFrame:
-    """Upsert one batch of bronze order rows on order_id and publish the next state."""
+    """Upsert one batch of bronze order rows on order_id and publish the next state.
+
+    The table is partitioned by order year; a batch rewrites only the years
+    it writes to or moves orders out of.
+    """
     warehouse.create_namespaces()
     rows = silver.silver_orders_frame(batch).select(*silver.ORDERS_COLUMNS)
-    return warehouse.publish(target, upsert(warehouse.current(target), rows, ["order_id"]))
+    return upsert_partitioned(warehouse, target, rows, ["order_id"], "year").select(*silver.ORDERS_COLUMNS)
 
 
 def landing_runs(bronze: DataFrame) -> list[int]:
@@ -45,4 +49,4 @@ def upsert_order_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
     last_day = bronze.agg(F.max(utc_day(F.col("landed_at")))).first()[0]
     if last_day is not None:
         apply_order_batch(wh, bronze.where(utc_day(F.col("landed_at")) == F.lit(last_day)))
-    return wh.current(CURATED_ORDERS)
+    return wh.current(CURATED_ORDERS).select(*silver.ORDERS_COLUMNS)
