@@ -73,16 +73,26 @@ def create_namespaces(spark: SparkSession, root: str, layers=LAYERS) -> None:
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{layer}` LOCATION '{root}/{layer}'")
 
 
+def _require_external(spark: SparkSession, name: str) -> None:
+    """Refuse to re-point or drop a managed table: its files belong to the catalog, not to us."""
+    kind = spark.catalog.getTable(name).tableType
+    if kind != "EXTERNAL":
+        raise ValueError(f"{name} is a {kind.lower()} table; goldleaf only re-points external tables")
+
+
 def register_external(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> None:
     """Name a folder as an external table, idempotently.
 
     Creates the table if the name is free; if the name already points at
     another folder it is pointed at this one; otherwise nothing changes.
+    A managed table of the same name is left alone (an error is raised).
     """
     namespace = name.split(".")[0] if "." in name else None
     if namespace and not spark.catalog.databaseExists(namespace):
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{namespace}`")
     current = table_location(spark, name)
+    if current is not None:
+        _require_external(spark, name)
     if current is None:
         spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(name)} USING {fmt} LOCATION '{path}'")
     elif not _same_path(current, path):
@@ -169,7 +179,10 @@ class Warehouse:
             ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.select(*table_cols).schema.fields)
             namespace = name.split(".")[0]
             spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{namespace}`")
-            spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
+            if spark.catalog.tableExists(name):
+                # Only the catalog entry of an external table goes; its files stay.
+                _require_external(spark, name)
+                spark.sql(f"DROP TABLE {_quote(name)}")
             spark.sql(
                 f"CREATE TABLE {_quote(name)} ({ddl}) USING parquet PARTITIONED BY (`{column}`) LOCATION '{folder}'"
             )

@@ -192,3 +192,19 @@ def test_partitioned_upsert_rewrites_only_touched_partitions(spark, scratch):
     upsert_partitioned(wh, "gold.t_parts", batch, ["order_id"], "year")
     again = sorted((r.order_id, r.amount, r.year) for r in spark.table("gold.t_parts").collect())
     assert again == got
+
+
+def test_managed_table_of_the_same_name_is_left_alone(spark, scratch):
+    from goldleaf.sources.tables import register_external
+
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS guarded LOCATION '{scratch}/guarded'")
+    spark.sql("DROP TABLE IF EXISTS guarded.kept")
+    spark.createDataFrame([(1,)], "x int").write.saveAsTable("guarded.kept")
+    try:
+        register_external(spark, "guarded.kept", f"{scratch}/elsewhere")
+    except ValueError:
+        pass
+    else:
+        raise AssertionError("re-pointed a managed table")
+    assert spark.table("guarded.kept").count() == 1
+    spark.sql("DROP TABLE guarded.kept")
