@@ -89,7 +89,7 @@ def register_external(spark: SparkSession, name: str, path: str, fmt: str = "par
     """
     namespace = name.split(".")[0] if "." in name else None
     if namespace and not spark.catalog.databaseExists(namespace):
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{namespace}`")
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{namespace}` LOCATION '{path.rsplit('/', 1)[0]}'")
     current = table_location(spark, name)
     if current is not None:
         _require_external(spark, name)
@@ -178,7 +178,7 @@ class Warehouse:
             table_cols = [c for c in rows.columns if c != column] + [column]
             ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.select(*table_cols).schema.fields)
             namespace = name.split(".")[0]
-            spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{namespace}`")
+            spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{namespace}` LOCATION '{self.table_folder(name).rsplit('/', 1)[0]}'")
             if spark.catalog.tableExists(name):
                 # Only the catalog entry of an external table goes; its files stay.
                 _require_external(spark, name)
