@@ -208,3 +208,11 @@ def test_managed_table_of_the_same_name_is_left_alone(spark, scratch):
         raise AssertionError("re-pointed a managed table")
     assert spark.table("guarded.kept").count() == 1
     spark.sql("DROP TABLE guarded.kept")
+
+
+def test_command_line_writes_a_query_result(spark, data_dir, scratch):
+    from goldleaf.__main__ import main
+
+    out = f"{scratch}/revenue"
+    main(["query", "plans.reports.revenue_by_year", str(data_dir / "sf0.001"), "--out", out])
+    assert spark.read.parquet(out).count() == spark.read.parquet(out).select("year").distinct().count() > 0
