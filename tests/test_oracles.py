@@ -15,11 +15,12 @@ LIBRARY_QUERIES = {
         "monthly_order_trend", "brand_revenue_share", "repeat_customer_rate", "category_revenue_yoy",
         "new_customers_per_month", "customer_cohort_retention", "customer_order_history", "category_price_summary", "orders_year_ranks",
         "orders_dense_rank", "orders_rank", "orders_row_number", "customers_per_domain", "customers_of_domain",
-        "first_ten_customers", "customer_global_numbering", "dedupe_customers_by_id",
+        "first_ten_customers", "customer_global_numbering", "dedupe_customers_by_id", "customers_per_normalized_domain",
         "assign_surrogate_keys", "customer_email_issues",
     ]},
     **{n: getattr(silver, n) for n in ["silver_orders", "silver_customers", "silver_products", "silver_regions"]},
     "dim_customers": gold.dim_customers,
+    "upsert_order_corrections": corrections.upsert_order_corrections,
     "register_layer_tables": pipeline.register_layer_tables,
     "product_rule_failures": star.product_rule_failures,
     "products_stage_stream": star.products_stage_stream,
@@ -39,12 +40,7 @@ LIBRARY_QUERIES = {
 
 
 def test_every_library_query_with_sql_is_covered():
-    ingest_only = {
-        "bronze_load_orders", "bronze_load_customers", "bronze_load_products", "bronze_load_regions",
-        "bronze_load_by_name", "bronze_resume_after_stop", "star_schema_build", "append_only_product_changes",
-        "apply_product_change_feed", "stream_daily_order_totals",
-    }
-    assert set(oracle_queries()) - ingest_only == set(LIBRARY_QUERIES)
+    assert set(oracle_queries()) == set(LIBRARY_QUERIES)
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -56,13 +52,6 @@ def test_query_matches_expected_sql(spark, data_dir, folder, name):
     assert_same_rows(actual, expected, json_columns=("_rescued_data",), label=f"{name}@{folder}")
 
 
-def test_upsert_order_corrections_equals_silver(spark, data_dir):
-    tables = str(data_dir / "odd")
-    expected = duck_frame(oracle_sql("silver_orders"), tables)
-    actual = corrections.upsert_order_corrections(spark, tables).toPandas()
-    assert_same_rows(actual[list(expected.columns)], expected, label="corrections")
-
-
 def test_approximate_queries_within_bounds(spark, data_dir):
     tables = str(data_dir / "sf0.01")
     exact = duck_frame(
