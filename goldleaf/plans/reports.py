@@ -359,7 +359,7 @@ def customer_email_issues(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Products ---------------------------------------------------------------------------
 
-def brand_upper(spark: SparkSession, source_dir: str, view: str = "products") -> DataFrame:
+def brand_upper(spark: SparkSession, source_dir: str, view: str = "silver_products_view") -> DataFrame:
     """Each silver product's brand upper-cased through a named SQL function, queried in SQL."""
     fn = register_upper(spark)
     silver.curated_products(spark, source_dir).createOrReplaceTempView(view)
