@@ -33,6 +33,8 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "goldl
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
         .config("spark.sql.caseSensitive", "false")
+        # Lineage cuts for key numbering are checkpoints; drop their files once unused.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
 
