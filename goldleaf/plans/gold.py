@@ -71,12 +71,24 @@ def build_dim_customers(warehouse: Warehouse, silver_customers: DataFrame) -> Da
 
 
 def dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Type 1 customer dimension built from every weekly load, keys and audit times included."""
+    """Type 1 customer dimension built from every weekly load, keys and audit times included.
+
+    The first run creates the dimension from all loads but the latest; the
+    latest load is then upserted, and applied once more, which changes
+    nothing.
+    """
     warehouse = Warehouse.fresh(spark, "dim-customers")
     silver_rows = silver.build_silver(
         spark, warehouse, "customers", silver.bronze_rows(spark, source_dir, "customers")
     )
-    return build_dim_customers(warehouse, silver_rows)
+    day = utc_day(F.col("landed_at"))
+    last_day = silver_rows.agg(F.max(day)).first()[0]
+    if last_day is None:
+        return build_dim_customers(warehouse, silver_rows)
+    build_dim_customers(warehouse, silver_rows.where(day < F.lit(last_day)))
+    latest = silver_rows.where(day == F.lit(last_day))
+    build_dim_customers(warehouse, latest)
+    return build_dim_customers(warehouse, latest)
 
 
 # Products (type 2) ----------------------------------------------------------

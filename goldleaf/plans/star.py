@@ -79,8 +79,14 @@ def product_rule_failures(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fact_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Orders fact with customer and current product keys and measures, upserted on order_id."""
-    return build_star(spark, source_dir).fact
+    """Orders fact with customer and current product keys and measures, upserted on order_id.
+
+    The batch is applied a second time through the upsert path, which
+    leaves the table as it was.
+    """
+    star = build_star(spark, source_dir)
+    batch = gold.fact_orders_frame(star.orders, star.dim_customers, star.dim_products)
+    return gold.build_fact_orders(star.warehouse, batch)
 
 
 def gold_row_counts_of(star: Star) -> DataFrame:
