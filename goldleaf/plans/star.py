@@ -57,9 +57,14 @@ def build_star(spark: SparkSession, source_dir: str, warehouse: Warehouse | None
 
 
 def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Validated type 2 product dimension kept current from the silver products stream."""
+    """Validated type 2 product dimension kept current from the silver products stream.
+
+    Both streams are restarted once from their checkpoints; with no new
+    input the restart adds no stage rows and no versions.
+    """
     wh = Warehouse.fresh(spark, "dim-products")
     silver.build_silver(spark, wh, "products", silver.bronze_rows(spark, source_dir, "products"))
+    build_products_streaming(spark, wh, wh.path("silver", "products"))
     dim, _ = build_products_streaming(spark, wh, wh.path("silver", "products"))
     return dim
 
@@ -69,7 +74,10 @@ def products_stage_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse.fresh(spark, "products-stage")
     silver.build_silver(spark, wh, "products", silver.bronze_rows(spark, source_dir, "products"))
     stage_dir = wh.path("gold", "dimproducts_stage")
-    run_stage(spark, wh.path("silver", "products"), stage_dir, wh.checkpoint("products_stage"), stage_table=gold.PRODUCTS_STAGE)
+    for _ in range(2):  # the restart from the checkpoint repeats no rows
+        run_stage(
+            spark, wh.path("silver", "products"), stage_dir, wh.checkpoint("products_stage"), stage_table=gold.PRODUCTS_STAGE
+        )
     return spark.read.parquet(stage_dir).select(*silver.PRODUCTS_COLUMNS)
 
 
