@@ -38,7 +38,7 @@ NO_ID = np.iinfo(np.int64).max
 LONGEST_WIDTH = 64 + GRAM - 1  # the strings of an anchor are marked in 64 bits
 
 REQUEST = "bucket int, shard int, grams binary"
-ANSWER = "shard int, grams binary"
+ANSWER = "shard int, bucket int, grams binary"
 CONTEXTS = "bucket int, shard int, keys binary, grams binary, ids binary, before binary, counts binary, bytes binary"
 MARKS = "shard int, keys binary, marks binary"
 
@@ -116,9 +116,14 @@ def _inverse_powers(n: int) -> np.ndarray:
     return np.cumprod(powers)
 
 
-def _by_bucket(grams: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
+def anchor_keys(grams: np.ndarray, buckets: int) -> np.ndarray:
+    """An anchor's bucket, and 32 bits that nearly always tell it from others there."""
+    return (grams >> np.uint64(32)) % np.uint64(buckets) << np.uint64(32) | grams & np.uint64(0xFFFFFFFF)
+
+
+def _by_bucket(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each bucket that gets any of these anchors, and their positions."""
-    bucket = ((grams >> np.uint64(20)) % np.uint64(buckets)).astype(np.int64)
+    bucket = (keys >> np.uint64(32)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
     cuts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
     for i, j in zip(cuts, [*cuts[1:], len(order)], strict=True):
@@ -182,7 +187,7 @@ def sort_suffixes(hashes: PrefixHashes, data: np.ndarray, starts: np.ndarray, gr
     suffix finds its rank in the neighbouring run by binary search.
     """
     n = len(starts)
-    begin = np.flatnonzero(np.diff(groups, prepend=groups[:1] - 1))
+    begin = np.flatnonzero(np.diff(groups, prepend=~groups[:1]))
     size = np.diff(begin, append=n)
     order = np.arange(n)
     run = 1
@@ -263,9 +268,19 @@ def mark_repeats(table: pa.Table, width: int) -> pa.Table:
         starts = first[text] + nth
         # Equal strings have their anchor at the same distance.
         distance = before[text] - nth
-        order = np.lexsort((distance, gram[text]))
-        text, nth, starts, distance = text[order], nth[order], starts[order], distance[order]
-        groups = np.cumsum((np.diff(gram[text], prepend=gram[text[:1]]) != 0) | (np.diff(distance, prepend=distance[:1]) != 0))
+        # They also begin and end alike, which leaves few strings to compare in full.
+        group = gram[text] + distance.astype(np.uint64)
+        for end in (words[starts], words[starts + width - 8]):
+            group = (group ^ end) * BASE
+            group ^= group >> np.uint64(32)
+        order = np.argsort(group)
+        group = group[order]
+        alone = np.diff(group, prepend=~group[:1]) != 0
+        alone &= np.append(alone[1:], True)
+        order, groups = order[~alone], group[~alone]
+        if not len(order):
+            continue
+        text, nth, starts = text[order], nth[order], starts[order]
         order = sort_suffixes(hashes, data, starts, groups, width)
         text, nth, starts = text[order], nth[order], starts[order]
         equal = np.zeros(len(starts), bool)
@@ -307,28 +322,32 @@ def remove_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
     )
 
     def request(table: pa.Table) -> pa.Table:
-        grams = np.unique(Shard(table, width).runs.gram)
+        keys = np.unique(anchor_keys(Shard(table, width).runs.gram, shards))
         shard = table.column("shard")[0].as_py()
-        return _rows([(b, shard, grams[i].tobytes()) for b, i in _by_bucket(grams, shards)], REQUEST)
+        return _rows([(b, shard, keys[i].astype(np.uint32).tobytes()) for b, i in _by_bucket(keys)], REQUEST)
 
     def answer(table: pa.Table) -> pa.Table:
-        grams, row = _numbers(table, "grams", np.uint64)
+        grams, row = _numbers(table, "grams", np.uint32)
+        bucket = table.column("bucket")[0].as_py()
         _, inverse, n = np.unique(grams, return_inverse=True, return_counts=True)
         shared = n[inverse] > 1
         shard = table.column("shard").to_pylist()
         found = [grams[low:high][shared[low:high]] for low, high in _spans(row, len(shard))]
-        return _rows([(s, own.tobytes()) for s, own in zip(shard, found, strict=True) if len(own)], ANSWER)
+        return _rows([(s, bucket, own.tobytes()) for s, own in zip(shard, found, strict=True) if len(own)], ANSWER)
 
     def contexts(table: pa.Table, answers: pa.Table) -> pa.Table:
         if not table.num_rows:
             return _rows([], CONTEXTS)
         own = Shard(table, width)
         runs = own.runs
-        shared = np.concatenate([_numbers(answers, "grams", np.uint64)[0], own.shared_here()])
+        low, row = _numbers(answers, "grams", np.uint32)
+        bucket = column(answers, "bucket").to_numpy(zero_copy_only=False).astype(np.uint64)
+        keys = anchor_keys(runs.gram, shards)
+        shared = np.concatenate([bucket[row] << np.uint64(32) | low, anchor_keys(own.shared_here(), shards)])
         leader, ids = own.texts()
-        send = np.flatnonzero((leader == np.arange(len(leader))) & np.isin(runs.gram, shared))
+        send = np.flatnonzero((leader == np.arange(len(leader))) & np.isin(keys, shared))
         shard, rows = table.column("shard")[0].as_py(), []
-        for bucket, i in _by_bucket(runs.gram[send], shards):
+        for bucket, i in _by_bucket(keys[send]):
             i = send[i]
             text = own.data[ranges(runs.first[i], runs.count[i] + width - 1)]
             rows.append((bucket, shard, runs.key[i].tobytes(), runs.gram[i].tobytes(), ids[i].tobytes(), runs.before[i].astype(np.uint8).tobytes(), runs.count[i].astype(np.uint8).tobytes(), text.tobytes()))
