@@ -73,17 +73,17 @@ class Runs:
 
     first: where a run's first string starts; count: its strings; before: from
     there to the anchor; gram: the anchor's hash; doc: the text's number; key: a
-    hash of all bytes that the run covers.
+    hash of all bytes that the run covers, left out unless ``keyed``.
     """
 
-    def __init__(self, data: np.ndarray, ends: np.ndarray, width: int) -> None:
-        parts = [part for at in range(0, max(0, len(data) - width + 1), SLICE) if (part := self._slice(data, ends, width, at)) is not None]
+    def __init__(self, data: np.ndarray, ends: np.ndarray, width: int, keyed: bool = True) -> None:
+        parts = [part for at in range(0, max(0, len(data) - width + 1), SLICE) if (part := self._slice(data, ends, width, at, keyed)) is not None]
         empty = (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),) * 2
         self.first, self.count, self.before, self.gram, self.key = map(np.concatenate, zip(*parts)) if parts else empty
         self.doc = np.searchsorted(ends[1:], self.first, side="right")
 
     @staticmethod
-    def _slice(data: np.ndarray, ends: np.ndarray, width: int, at: int) -> tuple[np.ndarray, ...] | None:
+    def _slice(data: np.ndarray, ends: np.ndarray, width: int, at: int, keyed: bool) -> tuple[np.ndarray, ...] | None:
         data = data[at : at + SLICE + width - 1]
         grams = gram_hashes(data)
         anchor = first_smallest(grams, width - GRAM + 1)
@@ -101,6 +101,8 @@ class Runs:
         first, count = first[keep], count[keep]
         if not len(first):
             return None
+        if not keyed:
+            return first + at, count, anchor[first] - first, grams[anchor[first]], grams[:0]
         hashes = PrefixHashes(data)
         size = count + width - 1
         # Multiplied up to one power, so that the hash doesn't depend on the place.
@@ -152,10 +154,10 @@ def _rows(rows: list[tuple], schema: str) -> pa.Table:
 class Shard:
     """The texts of one shard with their runs of strings."""
 
-    def __init__(self, table: pa.Table, width: int) -> None:
+    def __init__(self, table: pa.Table, width: int, keyed: bool = True) -> None:
         self.data, self.ends = text_bytes(column(table, "text"))
         self.ids = column(table, "doc_id").fill_null(NO_ID).to_numpy(zero_copy_only=False)
-        self.runs = Runs(self.data, self.ends, width)
+        self.runs = Runs(self.data, self.ends, width, keyed)
         self.width = width
 
     def texts(self) -> tuple[np.ndarray, np.ndarray]:
@@ -322,7 +324,7 @@ def remove_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
     )
 
     def request(table: pa.Table) -> pa.Table:
-        keys = np.unique(anchor_keys(Shard(table, width).runs.gram, shards))
+        keys = np.unique(anchor_keys(Shard(table, width, keyed=False).runs.gram, shards))
         shard = table.column("shard")[0].as_py()
         return _rows([(b, shard, keys[i].astype(np.uint32).tobytes()) for b, i in _by_bucket(keys)], REQUEST)
 
