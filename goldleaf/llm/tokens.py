@@ -160,10 +160,15 @@ class PrefixCounts(ByPiece):
         self.last = {t[: -len(self.end)] for t in vocabulary if t.endswith(self.end)}
         self.longest = max(map(len, self.vocabulary | self.last))
         self.apart: dict[tuple[str, str, bool], bool] = {}
+        self.prefixes: dict[str, int] = {}
 
     def learn(self, pieces: list[str]) -> None:
         short = [p for p in pieces if len(p) <= SHORT and not contraction(p)]
-        count = {x: self.pieces.count(x) for x in {p[:i] for p in short for i in range(1, len(p) + 1)}}
+        count = self.prefixes
+        if len(count) > 2 * REMEMBERED:
+            count.clear()
+        for x in {p[:i] for p in short for i in range(1, len(p) + 1)} - count.keys():
+            count[x] = self.pieces.count(x)
         count[""] = 0
         for p in short:
             n = [count[p[:i]] for i in range(len(p) + 1)]
