@@ -54,10 +54,10 @@ def trim_space(text: str | Column) -> Column:
     return F.regexp_replace(col_(text), r"^\s+|\s+$", "")
 
 
-def strict_int(text: str | Column) -> Column:
-    """INT for text that is, after trimming, an optional minus and digits in INT range."""
+def strict_int(text: str | Column, kind: str = "int") -> Column:
+    """An integer of this type for text that is, after trimming, an optional minus and digits in its range."""
     digits = F.regexp_extract(col_(text), INTEGER_TEXT_PATTERN, 1)
-    return F.when(digits != "", digits.try_cast("int")).otherwise(F.lit(None).cast("int"))
+    return F.when(digits != "", digits.try_cast(kind)).otherwise(F.lit(None).cast(kind))
 
 
 def email_domain(email: str | Column) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -24,9 +24,14 @@ def null_safe_match(left: DataFrame, right: DataFrame, left_keys: Sequence[str],
 def upsert(target: DataFrame | None, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Next table state: matched rows replaced by the source, others inserted.
 
-    Nothing is deleted.  Source keys are expected to be unique; the source's
-    columns are aligned to the target's by name.
+    Nothing is deleted.  A source with two rows of one key is an error, which
+    stops the job that reads the result; the source's columns are aligned to the
+    target's by name.
     """
+    rows = F.count(F.lit(1)).over(Window.partitionBy(*keys))
+    columns = source.columns
+    source = source.withColumn("__rows", rows)
+    source = source.where(F.when(F.col("__rows") > 1, F.raise_error(F.lit("duplicate source keys in an upsert")).cast("boolean")).otherwise(F.lit(True))).select(*columns)
     if target is None:
         return source
     renamed = [f"__src_{i}" for i in range(len(keys))]

@@ -18,7 +18,7 @@ from goldleaf.plans import gold, silver
 from goldleaf.plans.star import Star, build_products_streaming, null_key_counts
 from goldleaf.sources.ingest import load_bronze_all
 from goldleaf.sources.landing import RAW_TABLES
-from goldleaf.sources.tables import Warehouse, create_namespaces, register_external
+from goldleaf.sources.tables import Warehouse, register_external
 from goldleaf.session import use_utc
 
 DATASETS = list(RAW_TABLES)
@@ -55,21 +55,23 @@ def run_medallion(spark: SparkSession, landing_root: str, warehouse: Warehouse)
     warehouse.create_namespaces()
     bronze = load_bronze_all(spark, DATASETS, landing_root, warehouse)
     for name, frame in bronze.items():
-        register_external(spark, f"bronze.{name}", warehouse.path("bronze", name))
+        register_external(spark, warehouse.named(f"bronze.{name}"), warehouse.path("bronze", name))
     silver_tables = {name: silver.build_silver(spark, warehouse, name, frame) for name, frame in bronze.items()}
     dim_c = gold.build_dim_customers(warehouse, silver_tables["customers"])
-    dim_p, _ = build_products_streaming(spark, warehouse, warehouse.path("silver", "products"))
+    dim_p, _ = build_products_streaming(
+        spark, warehouse, warehouse.path("bronze", "products"), lambda rows: silver.silver_frame(spark, "products", rows)
+    )
     fact = gold.build_fact_orders(warehouse, gold.fact_orders_frame(silver_tables["orders"], dim_c, dim_p))
     return sanity_checks(Star(warehouse, silver_tables["orders"], dim_c, dim_p, fact))
 
 
 def register_layers(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Create the layer namespaces and name each silver folder, idempotently."""
-    create_namespaces(spark, warehouse.root)
+    warehouse.create_namespaces()
     for dataset, name in silver.SILVER_TABLES.items():
-        register_external(spark, name, warehouse.path("silver", dataset))
+        register_external(spark, warehouse.named(name), warehouse.path("silver", dataset))
     counts = [
-        spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+        spark.table(warehouse.named(name)).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
         for name in silver.SILVER_TABLES.values()
     ]
     return reduce(DataFrame.unionByName, counts)

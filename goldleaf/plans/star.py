@@ -7,6 +7,8 @@ table state and registering it by name.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,11 +31,18 @@ class Star:
     fact: DataFrame
 
 
-def build_products_streaming(spark: SparkSession, warehouse: Warehouse, silver_products_dir: str) -> tuple[DataFrame, dict]:
-    """Stage stream, then history stream, into the product dimension."""
+def build_products_streaming(
+    spark: SparkSession, warehouse: Warehouse, products_dir: str, prepare: Callable[[DataFrame], DataFrame] | None = None
+) -> tuple[DataFrame, dict]:
+    """Stage stream, then history stream, into the product dimension.
+
+    ``products_dir`` must only ever gain files: rewritten ones would be staged
+    again.  ``prepare`` turns its rows into silver products if they aren't yet.
+    """
     stage_dir = warehouse.path("gold", "dimproducts_stage")
     failures = run_stage(
-        spark, silver_products_dir, stage_dir, warehouse.checkpoint("products_stage"), stage_table=gold.PRODUCTS_STAGE
+        spark, products_dir, stage_dir, warehouse.checkpoint("products_stage"),
+        stage_table=warehouse.named(gold.PRODUCTS_STAGE), prepare=prepare,
     )
     dim = run_history(spark, stage_dir, warehouse.checkpoint("products_history"), warehouse)
     return dim, failures
@@ -76,7 +85,7 @@ def products_stage_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     stage_dir = wh.path("gold", "dimproducts_stage")
     for _ in range(2):  # the restart from the checkpoint repeats no rows
         run_stage(
-            spark, wh.path("silver", "products"), stage_dir, wh.checkpoint("products_stage"), stage_table=gold.PRODUCTS_STAGE
+            spark, wh.path("silver", "products"), stage_dir, wh.checkpoint("products_stage"), stage_table=wh.named(gold.PRODUCTS_STAGE)
         )
     return spark.read.parquet(stage_dir).select(*silver.PRODUCTS_COLUMNS)
 

@@ -14,6 +14,8 @@ import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 UTC = "UTC"
 
@@ -45,6 +47,15 @@ def use_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", UTC)
 
 
+def file_stream(spark: SparkSession, schema: StructType) -> DataStreamReader:
+    """A reader of new files in a folder, however old they are.
+
+    By default Spark skips files dated a week or more before the newest one it
+    has seen, so late deliveries would be lost.
+    """
+    return spark.readStream.schema(schema).option("maxFileAge", "36500d")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 

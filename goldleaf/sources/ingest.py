@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from goldleaf.session import file_stream
 from goldleaf.sources.landing import DECLARED_TYPES, conform, declared_schema
 from goldleaf.sources.tables import Warehouse
 
@@ -64,7 +65,7 @@ def stream_to_bronze(
     max_files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Start appending every not-yet-landed file of a folder to bronze; it stops when drained."""
-    reader = spark.readStream.schema(landed).option("recursiveFileLookup", "true")
+    reader = file_stream(spark, landed).option("recursiveFileLookup", "true")
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_batch))
     stream = conform(reader.parquet(landing_dir), expected)
@@ -189,8 +190,7 @@ def ingest_drifting(
         reduce(DataFrame.unionByName, parts).write.mode("overwrite").parquet(f"{bronze_dir}/batch-{batch_id:09d}")
 
     listing = (
-        spark.readStream.format("binaryFile")
-        .schema(BINARY_FILE_SCHEMA)
+        file_stream(spark, BINARY_FILE_SCHEMA).format("binaryFile")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.parquet")
     )

@@ -64,7 +64,7 @@ def _typed(value: Column, source: T.DataType, target: T.DataType) -> Column:
     if source == target:
         return value
     if isinstance(source, T.StringType) and isinstance(target, _INTEGRAL):
-        return strict_int(value).try_cast(target)
+        return strict_int(value, target.simpleString())
     if isinstance(source, _FRACTIONAL) and isinstance(target, _INTEGRAL):
         whole = value == F.floor(value)
         return F.when(whole, value.try_cast(target)).otherwise(F.lit(None).cast(target))

@@ -67,10 +67,10 @@ def _partition_path(column: str, value) -> str:
     return f"{column}={NULL_PARTITION if value is None else value}"
 
 
-def create_namespaces(spark: SparkSession, root: str, layers=LAYERS) -> None:
+def create_namespaces(spark: SparkSession, root: str, layers=LAYERS, suffix: str = "") -> None:
     """CREATE SCHEMA IF NOT EXISTS for each layer, located under the root."""
     for layer in layers:
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{layer}` LOCATION '{root}/{layer}'")
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{layer}{suffix}` LOCATION '{root}/{layer}'")
 
 
 def _require_external(spark: SparkSession, name: str) -> None:
@@ -102,15 +102,25 @@ def register_external(spark: SparkSession, name: str, path: str, fmt: str = "par
 
 @dataclass
 class Warehouse:
-    """Root folder and naming rules of the bronze, silver and gold layers."""
+    """Root folder and naming rules of the bronze, silver and gold layers.
+
+    ``suffix`` is added to the layers' names in the catalog.  A warehouse made
+    for one run has its own, so it never touches the tables of another.
+    """
 
     spark: SparkSession
     root: str
+    suffix: str = ""
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str = "warehouse") -> "Warehouse":
         """A new, empty warehouse under the session's shared folder."""
-        return cls(spark, new_run_root(spark, label))
+        return cls(spark, new_run_root(spark, label), f"_{uuid.uuid4().hex[:12]}")
+
+    def named(self, name: str) -> str:
+        """A table's name in the catalog."""
+        layer, table = name.split(".", 1)
+        return f"{layer}{self.suffix}.{table}"
 
     def path(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
@@ -122,14 +132,14 @@ class Warehouse:
         return f"{self.root}/_schemas/{dataset}"
 
     def create_namespaces(self) -> None:
-        create_namespaces(self.spark, self.root)
+        create_namespaces(self.spark, self.root, suffix=self.suffix)
 
     # Silver: a folder replaced on each run, then named.
     def overwrite(self, df: DataFrame, layer: str, table: str, register_as: str | None = None) -> DataFrame:
         target = self.path(layer, table)
         df.write.mode("overwrite").parquet(target)
         if register_as:
-            register_external(self.spark, register_as, target)
+            register_external(self.spark, self.named(register_as), target)
         return self.spark.read.parquet(target)
 
     # Gold: versioned states behind a name.
@@ -139,10 +149,10 @@ class Warehouse:
 
     def current(self, name: str) -> DataFrame | None:
         """Current state of a table of this warehouse, or None before its first run."""
-        loc = table_location(self.spark, name)
+        loc = table_location(self.spark, self.named(name))
         if loc is None or not _under(loc, self.table_folder(name)):
             return None
-        return self.spark.table(name)
+        return self.spark.table(self.named(name))
 
     def exists(self, name: str) -> bool:
         return self.current(name) is not None
@@ -154,8 +164,8 @@ class Warehouse:
         """Write a new state of a table and point its name at it."""
         folder = self._new_version_folder(name)
         df.write.mode("errorifexists").parquet(folder)
-        register_external(self.spark, name, folder)
-        return self.spark.table(name)
+        register_external(self.spark, self.named(name), folder)
+        return self.spark.table(self.named(name))
 
     def publish_partitions(self, name: str, rows: DataFrame, column: str, touched: list | None = None) -> DataFrame:
         """Replace some partitions of a table partitioned by ``column``.
@@ -171,14 +181,15 @@ class Warehouse:
         spark = self.spark
         exists = self.current(name) is not None
         if exists and touched is not None and not touched:
-            return spark.table(name)
-        folder = self._new_version_folder(name)
+            return spark.table(self.named(name))
+        folder, layer_folder = self._new_version_folder(name), self.table_folder(name).rsplit("/", 1)[0]
+        name = self.named(name)
         rows.write.mode("errorifexists").partitionBy(column).parquet(folder)
         if not exists:
             table_cols = [c for c in rows.columns if c != column] + [column]
             ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.select(*table_cols).schema.fields)
             namespace = name.split(".")[0]
-            spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{namespace}` LOCATION '{self.table_folder(name).rsplit('/', 1)[0]}'")
+            spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{namespace}` LOCATION '{layer_folder}'")
             if spark.catalog.tableExists(name):
                 # Only the catalog entry of an external table goes; its files stay.
                 _require_external(spark, name)

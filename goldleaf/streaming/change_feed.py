@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from goldleaf.session import file_stream
 from goldleaf.sources.tables import Warehouse
 
 INSERT = "insert"
@@ -21,7 +22,7 @@ FEED_COLUMNS = ["commit_version", "change_type", "product_id", "price", "commit_
 
 
 def _feed_stream(spark: SparkSession, feed_dir: str, schema: T.StructType) -> DataFrame:
-    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(feed_dir)
+    return file_stream(spark, schema).option("recursiveFileLookup", "true").parquet(feed_dir)
 
 
 def insert_only_commits(batch: DataFrame) -> DataFrame:

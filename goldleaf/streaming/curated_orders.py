@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from goldleaf.session import file_stream
 from goldleaf.plans.corrections import CURATED_ORDERS, apply_order_batch
 from goldleaf.plans.silver import ORDERS_COLUMNS
 from goldleaf.sources.tables import Warehouse
@@ -26,7 +27,7 @@ def run_curated_orders(
 ) -> DataFrame:
     """Upsert every not-yet-seen bronze order file into the curated table; return it."""
     schema = spark.read.parquet(bronze_dir).schema
-    reader = spark.readStream.schema(schema)
+    reader = file_stream(spark, schema)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_batch))
 

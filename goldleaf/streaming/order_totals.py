@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from goldleaf.session import file_stream
 from goldleaf.functions.columns import parse_day
 from goldleaf.sources.tables import Warehouse
 
@@ -35,7 +36,7 @@ def run_daily_totals(
         warehouse.publish(target, batch)
 
     query = (
-        daily_totals(spark.readStream.schema(schema).parquet(bronze_dir))
+        daily_totals(file_stream(spark, schema).parquet(bronze_dir))
         .writeStream.outputMode("complete")
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint_dir)

@@ -16,10 +16,11 @@ stopped (``availableNow``):
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from goldleaf.session import file_stream
 from goldleaf.operators.keys import max_key
 from goldleaf.operators.quality import expect_all_or_drop, observed_failures
 from goldleaf.plans.gold import DIM_PRODUCTS, PRODUCT_RULES, dim_products_apply
@@ -48,10 +49,16 @@ def run_stage(
     checkpoint_dir: str,
     rules: Mapping[str, str] = PRODUCT_RULES,
     stage_table: str | None = None,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> dict[str, int]:
-    """Stream validated silver rows into the stage table; return failures per rule."""
+    """Stream validated silver rows into the stage table; return failures per rule.
+
+    ``prepare`` makes silver rows from what ``silver_dir`` holds, such as bronze rows.
+    """
     schema = spark.read.parquet(silver_dir).schema
-    stream = spark.readStream.schema(schema).parquet(silver_dir)
+    stream = file_stream(spark, schema).parquet(silver_dir)
+    if prepare:
+        stream = prepare(stream)
     checked = observed_failures(stream, rules, RULE_METRICS)
     query = (
         expect_all_or_drop(checked, rules)
@@ -110,7 +117,7 @@ def run_history(
     the history writer.
     """
     schema = spark.read.parquet(stage_dir).schema
-    spark.readStream.schema(schema).parquet(stage_dir).createOrReplaceTempView(view)
+    file_stream(spark, schema).parquet(stage_dir).createOrReplaceTempView(view)
     query = (
         spark.table(view)
         .writeStream.foreachBatch(history_batch_writer(spark, stage_dir, warehouse, target))
@@ -120,7 +127,7 @@ def run_history(
     )
     query.awaitTermination()
     current = warehouse.current(target)
-    if current is None:
-        raise RuntimeError("the product history stream published no state")
+    if current is None:  # no product has come yet
+        return warehouse.publish(target, dim_products_apply(spark.read.schema(schema).parquet(stage_dir), None, current_max=0))
     return current
 
