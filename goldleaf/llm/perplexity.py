@@ -16,8 +16,9 @@ ORDER = 4
 SYMBOLS = 32
 #: Trusted documents that the model is trained on, at most.
 TRAINED_ON = 20_000
-#: A document is worse than trusted ones if its perplexity is above this quantile of theirs.
-QUANTILE = 0.999
+#: A document is worse than trusted ones if its perplexity is above MARGIN times this quantile of theirs.
+QUANTILE = 0.99
+MARGIN = 1.5
 SLICE = 1 << 22
 
 
@@ -92,8 +93,10 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     The model learns from documents that ``labels`` (doc_id, quality) gives
     quality 1, TRAINED_ON at most.  It has a fixed size, so each task gets all of
-    it.  A document is kept if its perplexity, by byte, isn't above the QUANTILE
-    of trusted documents of its language; languages without any use that of all.
+    it.  A document is kept if its perplexity, by byte, isn't above MARGIN times the
+    QUANTILE of trusted documents of its language; languages without any use that
+    of all.  One half of the trusted documents trains the model, the other, which
+    it hasn't seen, sets the quantiles.
     Without trusted documents every one is kept.  A null or empty text has
     perplexity null and isn't kept.  Repeated rows give repeated rows; other
     columns are ignored.
@@ -103,8 +106,9 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
     good = labels.where("quality = 1 AND doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("trusted")).distinct()
     good = written(good.orderBy(F.xxhash64("trusted"), "trusted").limit(TRAINED_ON), "trusted-ids")
     # TRAINED_ON ids at most, so they can be sent to every task.
-    trusted = lambda frame: frame.join(F.broadcast(good), F.col("doc_id") == F.col("trusted"), "left_semi")
-    model = spark.sparkContext.broadcast(train(trusted(rows)))
+    half = F.pmod(F.xxhash64("trusted", F.lit("half")), F.lit(2))
+    trusted = lambda frame, part: frame.join(F.broadcast(good.where(half == part)), F.col("doc_id") == F.col("trusted"), "left_semi")
+    model = spark.sparkContext.broadcast(train(trusted(rows, 0)))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -121,10 +125,10 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
             yield pa.record_batch([batch.column("doc_id"), batch.column("lang"), values], ["doc_id", "lang", "perplexity"])
 
     scores = written(rows.mapInArrow(scored, "doc_id long, lang string, perplexity double"), "perplexity")
-    known = trusted(scores)
+    known = trusted(scores, 1)
     of_all = known.agg(F.percentile_approx("perplexity", QUANTILE, 10_000).alias("of_all"))
     by_language = known.groupBy(F.col("lang").alias("in")).agg(F.percentile_approx("perplexity", QUANTILE, 10_000).alias("own"))
     out = scores.join(by_language, F.col("lang").eqNullSafe(F.col("in")), "left").join(F.broadcast(of_all))
-    out = out.withColumn("threshold", F.coalesce("own", "of_all"))
+    out = out.withColumn("threshold", F.coalesce("own", "of_all") * MARGIN)
     kept = F.col("perplexity").isNotNull() & F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True))
     return out.select("doc_id", "lang", "perplexity", "threshold", kept.alias("kept"))

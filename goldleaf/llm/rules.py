@@ -35,10 +35,10 @@ BASE_RULES = [
 ]
 #: Bounds that ordinary prose of any length keeps by a wide margin.
 RULES = [
-    Rule("word_length", "word_chars / n_words", least=2, most=15),
-    Rule("symbols", "n_symbols / n_words", most=0.25),
-    Rule("stop_words", "(n_stop_words + 0.5) / n_words", least=0.02),
-    Rule("repeated_lines", "n_dup_lines / n_lines", most=0.5),
+    Rule("word_length", "word_chars / nullif(n_words, 0)", least=2, most=15),
+    Rule("symbols", "n_symbols / nullif(n_words, 0)", most=0.25),
+    Rule("stop_words", "(n_stop_words + 0.5) / nullif(n_words, 0)", least=0.02),
+    Rule("repeated_lines", "n_dup_lines / nullif(n_lines, 0)", most=0.5),
 ]
 
 
