@@ -26,6 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -152,9 +153,14 @@ def _rows(rows: list[tuple], schema: str) -> pa.Table:
 
 
 class Shard:
-    """The texts of one shard with their runs of strings."""
+    """The texts of one shard with their runs of strings.
+
+    Rows are put in order first: each step reads them anew, in any order, and
+    must find the same runs.
+    """
 
     def __init__(self, table: pa.Table, width: int, keyed: bool = True) -> None:
+        table = self.table = table.take(pc.sort_indices(table, [("doc_id", "ascending"), ("text", "ascending")]))
         self.data, self.ends = text_bytes(column(table, "text"))
         self.ids = column(table, "doc_id").fill_null(NO_ID).to_numpy(zero_copy_only=False)
         self.runs = Runs(self.data, self.ends, width, keyed)
@@ -357,7 +363,7 @@ def remove_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
 
     def cut(table: pa.Table, marked: pa.Table) -> pa.Table:
         own = Shard(table, width)
-        runs = own.runs
+        table, runs = own.table, own.runs
         leader, ids = own.texts()
         change = np.zeros(len(own.data) + 1, np.int32)
         whole = ids > ids[leader]

@@ -42,7 +42,9 @@ def tokenizer():
     return queries.tokenizer_file()
 
 
-def test_repeated_passages_are_cut_like_by_comparing_all_strings(spark):
+@pytest.mark.parametrize("slice_", [suffixes.SLICE, 501])
+def test_repeated_passages_are_cut_like_by_comparing_all_strings(spark, monkeypatch, slice_):
+    monkeypatch.setattr(suffixes, "SLICE", slice_)
     docs, width, none = texts(120), 50, 2**63 - 1
     first = {}
     data = [(none if i is None else i, (t or "").encode()) for i, t in docs]
