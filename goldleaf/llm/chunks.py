@@ -12,6 +12,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from goldleaf.llm.tables import written
 from goldleaf.llm.tokens import parts_of
 
 #: Bytes of a chunk: none ends before LEAST, cuts are rarer before NORMAL and more frequent after, MOST ends any.
@@ -112,6 +113,8 @@ def with_next(docs: DataFrame) -> DataFrame:
     before = F.lead("part").over(Window.orderBy("part"))
     last = F.min("part").over(Window.partitionBy())
     heads = heads.withColumn("to", F.coalesce(before, last)).select(F.col("part").alias("of"), "head", "to")
+    # As a table its size is known, so that texts aren't shuffled for this join while it is small.
+    heads = written(heads, "chunk-heads")
     joined = rows.join(heads, F.col("part") == F.col("of"))
     own = F.struct("part", F.lit(False).alias("extra"))
     sent = F.when(F.col("doc_id").eqNullSafe(F.col("head")), F.array(own, F.struct(F.col("to").alias("part"), F.lit(True).alias("extra")))).otherwise(F.array(own))
