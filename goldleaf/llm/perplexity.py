@@ -7,19 +7,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from goldleaf.llm.tables import written
 
-ORDER = 4
+ORDER = 5
 SYMBOLS = 32
-#: Trusted documents that the model is trained on, at most.
-TRAINED_ON = 20_000
+BITS = 5
 #: A document is worse than trusted ones if its perplexity is above MARGIN times this quantile of theirs.
 QUANTILE = 0.99
 MARGIN = 1.5
 SLICE = 1 << 22
+#: So many neighbouring ids make a block, for which n-grams are looked up together.
+BLOCK = 8192
 
 
 def _symbols() -> np.ndarray:
@@ -36,7 +37,7 @@ SYMBOL = _symbols()
 
 
 def ngrams(texts: list[str]) -> tuple[Iterator[np.ndarray], np.ndarray]:
-    """The number of each byte with the three before it, in slices, and where texts end; a text begins after blanks."""
+    """The number of each symbol with those before it, in slices, and where texts end; a text begins after blanks."""
     blank = b" " * (ORDER - 1)
     data = [blank + t.encode() for t in texts]
     ends = np.cumsum([len(d) for d in data])
@@ -44,79 +45,110 @@ def ngrams(texts: list[str]) -> tuple[Iterator[np.ndarray], np.ndarray]:
 
     def slices() -> Iterator[np.ndarray]:
         for i in range(0, int(ends[-1]), SLICE):
-            s = symbols[i : min(i + SLICE, int(ends[-1])) + ORDER - 1]
-            yield s[:-3] << np.uint32(15) | s[1:-2] << np.uint32(10) | s[2:-1] << np.uint32(5) | s[3:]
+            n = min(SLICE, int(ends[-1]) - i)
+            numbers = symbols[i : i + n]
+            for k in range(1, ORDER):
+                numbers = numbers << np.uint32(BITS) | symbols[i + k : i + k + n]
+            yield numbers
 
     return slices(), ends
 
 
-def log_probabilities(counts: np.ndarray) -> np.ndarray:
-    """The logarithm of each symbol's probability after each three, by interpolated modified Kneser-Ney smoothing.
+def distinct_ngrams(texts: list[str], trains: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams of all texts, and how often each occurs in those that the model is trained on."""
+    keys, counts = [], []
+    for learn in (True, False):
+        chosen = [t for t, own in zip(texts, trains, strict=True) if own == learn]
+        for part in ngrams(chosen)[0] if chosen else ():
+            found, n = np.unique(part, return_counts=True)
+            keys.append(found)
+            counts.append(n * learn)
+    found, at = np.unique(np.concatenate(keys), return_inverse=True)
+    return found, np.bincount(at, np.concatenate(counts)).astype(np.int64)
 
-    ``counts`` has an axis for each of the ORDER symbols.  Lower orders count in
-    how many contexts something occurs rather than how often.
-    """
-    orders = [counts]
-    while orders[-1].ndim > 1:
-        orders.append((orders[-1] > 0).sum(axis=0))
-    p = np.full(SYMBOLS, 1 / SYMBOLS)
-    for c in reversed(orders):
-        n = [max(1, int((c == k).sum())) for k in range(1, 5)]
-        y = n[0] / (n[0] + 2 * n[1])
-        discount = np.clip([0, *(k - (k + 1) * y * n[k] / n[k - 1] for k in (1, 2, 3))], 0, [0, 1, 2, 3])[np.minimum(c, 3)]
-        total = c.sum(axis=-1, keepdims=True)
-        left = np.where(total > 0, discount.sum(axis=-1, keepdims=True) / np.maximum(total, 1), 1)
-        p = (c - discount) / np.maximum(total, 1) + left * p
-    return np.log(p).astype(np.float32)
-
-
-def train(texts: DataFrame) -> np.ndarray:
-    """The model of a column ``text``. Tasks count, Spark adds up; there are SYMBOLS ** ORDER counts whatever the input."""
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(SYMBOLS**ORDER, np.int64)
-        for batch in batches:
-            if batch.num_rows:
-                for part in ngrams([t or "" for t in batch.column("text").to_pylist()])[0]:
-                    total += np.bincount(part, minlength=len(total))
-        found = np.flatnonzero(total)
-        yield pa.record_batch([pa.array(found), pa.array(total[found])], ["ngram", "n"])
 
-    rows = texts.select("text").mapInArrow(counted, "ngram long, n long").groupBy("ngram").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(SYMBOLS**ORDER, np.int64)
-    counts[rows["ngram"].to_numpy(np.int64)] = rows["n"]
-    return log_probabilities(counts.reshape([SYMBOLS] * ORDER)).ravel()
+def probabilities(counts: DataFrame) -> DataFrame:
+    """(ngram, p): each last symbol's probability after the others, by interpolated modified Kneser-Ney smoothing.
+
+    ``counts`` (ngram, n) has a row for each n-gram that is asked for or was
+    trained on.  Lower orders count after how many symbols something occurs
+    rather than how often.  A context has SYMBOLS rows at most, so no key of the
+    windows and joins is a hot one.
+    """
+    levels = [written(counts, "ngrams-whole")]
+    for order in range(ORDER - 1, 0, -1):
+        shorter = F.col("ngram").bitwiseAND((1 << BITS * order) - 1)
+        levels.append(written(levels[-1].groupBy(shorter.alias("ngram")).agg(F.count_if(F.col("n") > 0).alias("n")), "ngrams-shorter"))
+    lower = None
+    for order, level in enumerate(reversed(levels), 1):
+        discount = discounts(level)
+        context = Window.partitionBy(F.shiftright("ngram", BITS))
+        rows = level.withColumns({"total": F.sum("n").over(context), "left": F.sum(discount).over(context)})
+        if lower is None:
+            rows = rows.withColumn("p_lower", F.lit(1 / SYMBOLS))
+        else:
+            shorter = F.col("ngram").bitwiseAND((1 << BITS * (order - 1)) - 1)
+            rows = rows.join(lower.select(F.col("ngram").alias("suffix"), F.col("p").alias("p_lower")), shorter == F.col("suffix"))
+        known = (F.col("n") - discount + F.col("left") * F.col("p_lower")) / F.col("total")
+        lower = written(rows.select("ngram", F.when(F.col("total") > 0, known).otherwise(F.col("p_lower")).alias("p")), "ngrams-scored")
+    return lower
+
+
+def discounts(level: DataFrame) -> Column:
+    """What is taken off a count n: more from 2 and from 3 or above than from 1, by how many n-grams occur once to four times."""
+    n = [max(1, x) for x in level.agg(*[F.count_if(F.col("n") == k) for k in range(1, 5)]).first()]
+    y = n[0] / (n[0] + 2 * n[1])
+    once, twice, more = (min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.0), float(k)) for k in (1, 2, 3))
+    return F.when(F.col("n") == 0, 0.0).when(F.col("n") == 1, once).when(F.col("n") == 2, twice).otherwise(more)
 
 
 def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """(doc_id, lang, perplexity, threshold, kept) of every row.
 
-    The model learns from documents that ``labels`` (doc_id, quality) gives
-    quality 1, TRAINED_ON at most.  It has a fixed size, so each task gets all of
-    it.  A document is kept if its perplexity, by byte, isn't above MARGIN times the
-    QUANTILE of trusted documents of its language; languages without any use that
-    of all.  One half of the trusted documents trains the model, the other, which
-    it hasn't seen, sets the quantiles.
+    Documents that ``labels`` (doc_id, quality) gives quality 1 are trusted.  One
+    half of them trains the model, the other, which it hasn't seen, sets the
+    thresholds.  A document is kept if its perplexity, by byte, isn't above MARGIN
+    times the QUANTILE of trusted documents of its language; languages without any
+    use that of all.
+
+    Counts of n-grams are tables that grow with the corpus.  Each block of BLOCK
+    neighbouring ids asks for its different n-grams once; these are joined with
+    the counts, and the answers meet the block's texts again.  Tables whose files
+    aren't in the order of ids ask more often, with the same results.
+
     Without trusted documents every one is kept.  A null or empty text has
     perplexity null and isn't kept.  Repeated rows give repeated rows; other
     columns are ignored.
     """
-    spark = docs.sparkSession
-    rows = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["lang"].cast("string").alias("lang"), docs["text"].cast("string").alias("text"))
+    block = F.coalesce(F.floor(F.col("doc_id") / BLOCK), -1 - F.pmod(F.xxhash64("text"), F.lit(BLOCK)))
+    rows = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["lang"].cast("string").alias("lang"), F.coalesce(docs["text"].cast("string"), F.lit("")).alias("text"))
+    rows = rows.withColumn("block", block.cast("long"))
     good = labels.where("quality = 1 AND doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("trusted")).distinct()
-    good = written(good.orderBy(F.xxhash64("trusted"), "trusted").limit(TRAINED_ON), "trusted-ids")
-    # TRAINED_ON ids at most, so they can be sent to every task.
-    half = F.pmod(F.xxhash64("trusted", F.lit("half")), F.lit(2))
-    trusted = lambda frame, part: frame.join(F.broadcast(good.where(half == part)), F.col("doc_id") == F.col("trusted"), "left_semi")
-    model = spark.sparkContext.broadcast(train(trusted(rows, 0)))
+    good = written(good.withColumn("trains", F.pmod(F.xxhash64("trusted", F.lit("half")), F.lit(2)) == 0), "trusted-ids")
+
+    def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            blocks, trains = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("block", "trains"))
+            for nth in np.unique(blocks):
+                at = np.flatnonzero(blocks == nth)
+                found, n = distinct_ngrams(batch.column("text").take(pa.array(at)).to_pylist(), trains[at])
+                yield pa.record_batch([pa.array(np.full(len(found), nth)), pa.array(found.astype(np.int32)), pa.array(n)], ["block", "ngram", "n"])
+
+    marked = rows.join(good, rows["doc_id"] == good["trusted"], "left").select("block", "text", F.coalesce("trains", F.lit(False)).alias("trains"))
+    wanted = written(marked.mapInArrow(asked, "block long, ngram int, n long"), "ngrams-asked")
+    scored_ngrams = probabilities(wanted.groupBy("ngram").agg(F.sum("n").alias("n")))
+    answers = wanted.select("block", "ngram").join(scored_ngrams, "ngram").select("block", "ngram", F.log("p").cast("float").alias("log_p"))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        log_p = np.zeros(SYMBOLS**ORDER, np.float32)
         for batch in batches:
+            answer = batch.filter(batch.column("ngram").is_valid())
+            log_p[answer.column("ngram").to_numpy(zero_copy_only=False)] = answer.column("log_p").to_numpy(zero_copy_only=False)
+            batch = batch.filter(batch.column("text").is_valid())
             if not batch.num_rows:
                 continue
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            parts, ends = ngrams(texts)
-            sums = np.concatenate([[0.0], np.cumsum(np.concatenate([model.value[p] for p in parts]), dtype=np.float64)])
+            parts, ends = ngrams(batch.column("text").to_pylist())
+            sums = np.concatenate([[0.0], np.cumsum(np.concatenate([log_p[p] for p in parts]), dtype=np.float64)])
             size = np.diff(ends, prepend=0) - (ORDER - 1)
             # The last numbers of a text's stretch belong to the blanks before the next.
             first = ends - size - (ORDER - 1)
@@ -124,8 +156,10 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
             values = pa.array(np.exp(-mean), mask=size == 0)
             yield pa.record_batch([batch.column("doc_id"), batch.column("lang"), values], ["doc_id", "lang", "perplexity"])
 
-    scores = written(rows.mapInArrow(scored, "doc_id long, lang string, perplexity double"), "perplexity")
-    known = trusted(scores, 1)
+    # In every task a block's answers come before its texts.
+    dealt = rows.unionByName(answers, allowMissingColumns=True).repartition("block").sortWithinPartitions("block", F.col("text").isNotNull())
+    scores = written(dealt.mapInArrow(scored, "doc_id long, lang string, perplexity double"), "perplexity")
+    known = scores.join(good.where("NOT trains"), F.col("doc_id") == F.col("trusted"), "left_semi")
     of_all = known.agg(F.percentile_approx("perplexity", QUANTILE, 10_000).alias("of_all"))
     by_language = known.groupBy(F.col("lang").alias("in")).agg(F.percentile_approx("perplexity", QUANTILE, 10_000).alias("own"))
     out = scores.join(by_language, F.col("lang").eqNullSafe(F.col("in")), "left").join(F.broadcast(of_all))

@@ -196,9 +196,35 @@ def test_perplexity_parts_junk_from_text_it_was_not_trained_on(spark, data_dir):
     assert share[1] > 0.95 and share[0] > 0.6
 
 
-def test_probabilities_add_up_to_one():
-    counts = np.random.default_rng(0).poisson(0.3, [perplexity.SYMBOLS] * perplexity.ORDER)
-    assert np.allclose(np.exp(perplexity.log_probabilities(counts)).sum(axis=-1), 1, atol=1e-3)
+def test_probabilities_are_those_of_kneser_ney_smoothing(spark):
+    trained, other = ["the rest of the other there and the", "to the tether", "then the theatre rests"], ["quite another zebra"]
+    found, n = perplexity.distinct_ngrams([*trained, *other], np.array([True, True, True, False]))
+    width, mask = perplexity.BITS, lambda k: (1 << perplexity.BITS * k) - 1
+    asked = {int(g): int(c) for g, c in zip(found, n)}
+    context = max(asked, key=asked.get) >> width << width
+    asked |= {context + i: asked.get(context + i, 0) for i in range(perplexity.SYMBOLS)}
+
+    levels = {perplexity.ORDER: {g: c for g, c in asked.items() if c}}
+    for k in range(perplexity.ORDER - 1, 0, -1):
+        levels[k] = defaultdict(int)
+        for g in levels[k + 1]:
+            levels[k][g & mask(k)] += 1
+
+    def discount(k, c):
+        of = [max(1, sum(x == i for x in levels[k].values())) for i in range(1, 5)]
+        i = min(c, 3)
+        return min(max(i - (i + 1) * of[0] / (of[0] + 2 * of[1]) * of[i] / of[i - 1], 0), i) if c else 0
+
+    def p(k, g):
+        if not k:
+            return 1 / perplexity.SYMBOLS
+        after = [c for x, c in levels[k].items() if x >> width == g >> width]
+        own, lower = levels[k].get(g, 0), p(k - 1, g & mask(k - 1))
+        return (own - discount(k, own) + sum(discount(k, c) for c in after) * lower) / sum(after) if after else lower
+
+    got = {r.ngram: r.p for r in perplexity.probabilities(spark.createDataFrame(list(asked.items()), "ngram int, n long")).collect()}
+    assert got == pytest.approx({g: p(perplexity.ORDER, g) for g in asked})
+    assert sum(got[context + i] for i in range(perplexity.SYMBOLS)) == pytest.approx(1)
 
 
 def test_empty_tables_give_empty_results(spark, tokenizer):
