@@ -134,10 +134,16 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
                 found, n = distinct_ngrams(batch.column("text").take(pa.array(at)).to_pylist(), trains[at])
                 yield pa.record_batch([pa.array(np.full(len(found), nth)), pa.array(found.astype(np.int32)), pa.array(n)], ["block", "ngram", "n"])
 
-    marked = rows.join(good, rows["doc_id"] == good["trusted"], "left").select("block", "text", F.coalesce("trains", F.lit(False)).alias("trains"))
+    # A short row for each block, at most BLOCK places long, so that texts rarely have to be shuffled for this join.
+    place = lambda of: F.pmod(F.col(of), F.lit(BLOCK)).cast("short")
+    training = good.where("trains").groupBy(F.floor(F.col("trusted") / BLOCK).alias("of")).agg(F.collect_set(place("trusted")).alias("places"))
+    marked = rows.join(written(training, "training-blocks"), F.col("block") == F.col("of"), "left")
+    marked = marked.select("block", "text", F.coalesce(F.array_contains("places", place("doc_id")), F.lit(False)).alias("trains"))
     wanted = written(marked.mapInArrow(asked, "block long, ngram int, n long"), "ngrams-asked")
     scored_ngrams = probabilities(wanted.groupBy("ngram").agg(F.sum("n").alias("n")))
-    answers = wanted.select("block", "ngram").join(scored_ngrams, "ngram").select("block", "ngram", F.log("p").cast("float").alias("log_p"))
+    # Dealt out by n-gram, as the join needs it, a block's repeated questions meet without a further shuffle.
+    questions = wanted.select("block", "ngram").repartition("ngram").distinct()
+    answers = questions.join(scored_ngrams, "ngram").select("block", "ngram", F.log("p").cast("float").alias("log_p"))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         log_p = np.zeros(SYMBOLS**ORDER, np.float32)
