@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from goldleaf.llm.tables import written
+from goldleaf.llm.tokens import parts_of
 
 ORDER = 5
 SYMBOLS = 32
@@ -25,7 +26,7 @@ BLOCK = 8192
 
 def _symbols() -> np.ndarray:
     """Small letters and the blank are symbols; capitals, digits, punctuation, other signs and bytes of other letters one each."""
-    table = np.full(256, 31, np.uint32)
+    table = np.full(256, 31, np.uint8)
     table[:128] = 30
     for chars, first, step in ((string.ascii_lowercase, 0, 1), (string.whitespace, 26, 0), (string.ascii_uppercase, 27, 0), (string.digits, 28, 0), (".,;:!?'\"()-", 29, 0)):
         for i, c in enumerate(chars):
@@ -46,7 +47,7 @@ def ngrams(texts: list[str]) -> tuple[Iterator[np.ndarray], np.ndarray]:
     def slices() -> Iterator[np.ndarray]:
         for i in range(0, int(ends[-1]), SLICE):
             n = min(SLICE, int(ends[-1]) - i)
-            numbers = symbols[i : i + n]
+            numbers = symbols[i : i + n].astype(np.uint32)
             for k in range(1, ORDER):
                 numbers = numbers << np.uint32(BITS) | symbols[i + k : i + k + n]
             yield numbers
@@ -54,6 +55,22 @@ def ngrams(texts: list[str]) -> tuple[Iterator[np.ndarray], np.ndarray]:
     return slices(), ends
 
 
+def log_likelihoods(texts: list[str], log_p: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sum of log_p over each text's n-grams, and their number."""
+    parts, ends = ngrams(texts)
+    size = np.diff(ends, prepend=0) - (ORDER - 1)
+    # The last numbers of a text's stretch belong to the blanks before the next.
+    first = ends - size - (ORDER - 1)
+    edges = np.stack([first, first + size])
+    up_to, total, at = np.zeros(edges.shape), 0.0, 0
+    for part in parts:
+        sums = total + np.cumsum(log_p[part], dtype=np.float64)
+        here = (edges > at) & (edges <= at + len(part))
+        up_to[here] = sums[edges[here] - at - 1]
+        total, at = sums[-1], at + len(part)
+    return up_to[1] - up_to[0], size
+
+
 def distinct_ngrams(texts: list[str], trains: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams of all texts, and how often each occurs in those that the model is trained on."""
     keys, counts = [], []
@@ -150,17 +167,10 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
         for batch in batches:
             answer = batch.filter(batch.column("ngram").is_valid())
             log_p[answer.column("ngram").to_numpy(zero_copy_only=False)] = answer.column("log_p").to_numpy(zero_copy_only=False)
-            batch = batch.filter(batch.column("text").is_valid())
-            if not batch.num_rows:
-                continue
-            parts, ends = ngrams(batch.column("text").to_pylist())
-            sums = np.concatenate([[0.0], np.cumsum(np.concatenate([log_p[p] for p in parts]), dtype=np.float64)])
-            size = np.diff(ends, prepend=0) - (ORDER - 1)
-            # The last numbers of a text's stretch belong to the blanks before the next.
-            first = ends - size - (ORDER - 1)
-            mean = (sums[first + size] - sums[first]) / np.maximum(size, 1)
-            values = pa.array(np.exp(-mean), mask=size == 0)
-            yield pa.record_batch([batch.column("doc_id"), batch.column("lang"), values], ["doc_id", "lang", "perplexity"])
+            for part in parts_of(batch.filter(batch.column("text").is_valid())):
+                sums, size = log_likelihoods(part.column("text").to_pylist(), log_p)
+                values = pa.array(np.exp(-sums / np.maximum(size, 1)), mask=size == 0)
+                yield pa.record_batch([part.column("doc_id"), part.column("lang"), values], ["doc_id", "lang", "perplexity"])
 
     # In every task a block's answers come before its texts.
     dealt = rows.unionByName(answers, allowMissingColumns=True).repartition("block").sortWithinPartitions("block", F.col("text").isNotNull())

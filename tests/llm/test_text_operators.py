@@ -227,6 +227,17 @@ def test_probabilities_are_those_of_kneser_ney_smoothing(spark):
     assert sum(got[context + i] for i in range(perplexity.SYMBOLS)) == pytest.approx(1)
 
 
+def test_likelihoods_are_sums_over_each_text(monkeypatch):
+    monkeypatch.setattr(perplexity, "SLICE", 7)
+    log_p = np.random.default_rng(0).random(perplexity.SYMBOLS**perplexity.ORDER).astype(np.float32)
+    made = ["", "a text of some length", "é", "", "another"]
+    sums, size = perplexity.log_likelihoods(made, log_p)
+    for text, total, n in zip(made, sums, size, strict=True):
+        symbols = [26] * (perplexity.ORDER - 1) + [int(perplexity.SYMBOL[b]) for b in text.encode()]
+        numbers = [sum(x << perplexity.BITS * (perplexity.ORDER - 1 - k) for k, x in enumerate(symbols[i : i + perplexity.ORDER])) for i in range(len(text.encode()))]
+        assert n == len(numbers) and total == pytest.approx(sum(float(log_p[g]) for g in numbers))
+
+
 def test_empty_tables_give_empty_results(spark, tokenizer):
     docs = frame(spark, [(1, "x")]).where("false")
     labels = spark.createDataFrame([], "doc_id long, quality int")
