@@ -1,21 +1,15 @@
-"""Approximate aggregates for cheap dashboards at scale.
+"""Approximate aggregates for cheap dashboards at scale, and frequent keys.
 
 Distinct counts use HyperLogLog++ (``approx_count_distinct``) and quantiles
 the Greenwald-Khanna summary (``percentile_approx``); both are partial
-aggregates merged after a small shuffle.  Heavy hitters use a per-partition
-frequency summary: each task counts its own keys and keeps only those above
-a small share of its rows, so the shuffle carries at most ``1 / error``
-keys per task, whatever the number of distinct keys.
+aggregates merged after a small shuffle.  Frequent keys are counted exactly:
+tasks count before the shuffle, so a hot key costs one row a task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def approx_distinct(col: str, relative_error: float = 0.01) -> Column:
@@ -27,49 +21,10 @@ def approx_quantiles(col: str, quantiles: list[float], accuracy: int = 10_000) -
     return F.percentile_approx(col, quantiles, accuracy)
 
 
-def heavy_hitters(df: DataFrame, key: str, min_share: float, error: float = 0.001) -> DataFrame:
-    """Keys holding at least ``min_share`` of the non-NULL rows, with estimated counts.
-
-    Each partition counts its keys and drops those below ``error`` times its
-    row count; a dropped count is below that bound, so each key's estimate is
-    at most ``error * N`` under its true count.  Every key with a true share
-    of ``min_share`` or more is returned; others may appear if their
-    estimate reaches ``min_share - error``.
-    """
-    rows = df.where(F.col(key).isNotNull()).select(F.col(key).alias("key"))
-    schema = T.StructType(
-        [
-            T.StructField("key", rows.schema["key"].dataType),
-            T.StructField("count", T.LongType()),
-            T.StructField("part_rows", T.LongType()),
-        ]
-    )
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
-        for batch in batches:
-            c = batch["key"].value_counts()
-            counts = c if counts is None else counts.add(c, fill_value=0)
-        if counts is None:
-            return
-        total = int(counts.sum())
-        kept = counts[counts >= error * total]
-        yield pd.DataFrame(
-            {"key": kept.index, "count": kept.values.astype("int64"), "part_rows": [0] * len(kept)}
-        )
-        yield pd.DataFrame({"key": [None], "count": [0], "part_rows": [total]}).astype({"count": "int64"})
-
-    summary = rows.mapInPandas(summarize, schema)
-    # One row per candidate key plus the NULL-keyed total: at most
-    # partitions / error rows, so the window below stays small.
-    per_key = summary.groupBy("key").agg(F.sum("count").alias("approx"), F.sum("part_rows").alias("rows"))
-    n = F.max(F.when(F.col("key").isNull(), F.col("rows"))).over(Window.partitionBy())
-    return (
-        per_key.withColumn("n", n)
-        .where(F.col("key").isNotNull() & (F.col("approx") >= (F.lit(min_share) - F.lit(error)) * F.col("n")))
-        .select(
-            F.col("key"),
-            F.col("approx").cast("long").alias("approx_count"),
-            (F.col("approx") / F.col("n")).alias("share"),
-        )
-    )
+def heavy_hitters(df: DataFrame, key: str, min_share: float) -> DataFrame:
+    """(key, count, share) of the keys that hold at least ``min_share`` of the non-NULL rows."""
+    counts = df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("key")).agg(F.count(F.lit(1)).alias("count"))
+    total = counts.agg(F.sum("count").alias("total"))
+    share = F.col("count") / F.col("total")
+    # The total is a single row.
+    return counts.join(F.broadcast(total)).withColumn("share", share).where(F.col("share") >= min_share).drop("total")

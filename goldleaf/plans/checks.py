@@ -249,3 +249,14 @@ def fact_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per year: curated and fact row counts and amount totals, and whether they agree."""
     star = build_star(spark, source_dir)
     return reconcile(star.orders, star.fact)
+
+
+def dataset_profile(df: DataFrame, dataset: str) -> DataFrame:
+    """A row for each column of a dataset: its place, and how many rows, filled values and distinct values there are."""
+    counts = df.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.array(*[F.struct(F.count(F.col(f"`{c}`")).alias("filled_rows"), F.count_distinct(F.col(f"`{c}`")).alias("distinct_values")) for c in df.columns]).alias("columns"),
+    )
+    names = F.array(*map(F.lit, df.columns))
+    each = counts.select("rows", F.posexplode("columns").alias("at", "of"))
+    return each.select(F.lit(dataset).alias("dataset"), F.get(names, F.col("at")).alias("column_name"), (F.col("at") + 1).alias("position"), "rows", "of.filled_rows", "of.distinct_values")

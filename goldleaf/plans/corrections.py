@@ -20,16 +20,24 @@ from goldleaf.plans.gold import upsert_partitioned
 from goldleaf.sources.tables import Warehouse
 
 CURATED_ORDERS = "silver.orders_current"
+LANDING = ("landed_at", "source_file")
 
 
 def apply_order_batch(warehouse: Warehouse, batch: DataFrame, target: str = CURATED_ORDERS) -> DataFrame:
     """Upsert one batch of bronze order rows on order_id and publish the next state.
 
     The table is partitioned by order year; a batch rewrites only the years
-    it writes to or moves orders out of.
+    it writes to or moves orders out of.  The table keeps when and in which file
+    a row landed: rows older than the stored ones change nothing, so batches may
+    come in any order.
     """
     warehouse.create_namespaces()
-    rows = silver.silver_orders_frame(batch).select(*silver.ORDERS_COLUMNS)
+    rows = silver.silver_orders_frame(batch, *LANDING)
+    current = warehouse.current(target)
+    if current is not None:
+        stored = current.select(F.col("order_id").alias("stored_id"), F.struct(*LANDING).alias("stored"))
+        older = F.col("order_id").eqNullSafe(F.col("stored_id")) & (F.struct(*LANDING) < F.col("stored"))
+        rows = rows.join(stored, older, "left_anti")
     return upsert_partitioned(warehouse, target, rows, ["order_id"], "year").select(*silver.ORDERS_COLUMNS)
 
 

@@ -28,7 +28,7 @@ def approx_amount_quantiles_per_year(spark: SparkSession, source_dir: str) -> Da
 
 
 def approx_top_customers(spark: SparkSession, source_dir: str, min_share: float = 0.01) -> DataFrame:
-    """Customers holding at least 1% of orders, found with a one-pass frequency summary."""
+    """Customers holding at least 1% of orders, with their counts."""
     o = reports.orders(spark, source_dir)
     hh = heavy_hitters(o, "customer_id", min_share)
-    return hh.select(F.col("key").alias("customer_id"), F.col("approx_count").alias("approx_orders"), "share")
+    return hh.select(F.col("key").alias("customer_id"), F.col("count").alias("approx_orders"), "share")

@@ -51,8 +51,8 @@ def latest_order_rows(bronze: DataFrame) -> DataFrame:
     return keep_first(bronze, ["order_id"], order)
 
 
-def silver_orders_frame(bronze: DataFrame) -> DataFrame:
-    """One row per order with a parsed date (midnight UTC) and its year."""
+def silver_orders_frame(bronze: DataFrame, *landing: str) -> DataFrame:
+    """One row per order with a parsed date (midnight UTC) and its year, and the named landing columns."""
     latest = latest_order_rows(bronze.drop(RESCUED))
     day = parse_day(F.col("order_date"))
     return latest.select(
@@ -63,6 +63,7 @@ def silver_orders_frame(bronze: DataFrame) -> DataFrame:
         F.col("quantity").cast("int").alias("quantity"),
         "total_amount",
         F.year(day).alias("year"),
+        *landing,
     )
 
 

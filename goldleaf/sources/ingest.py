@@ -82,14 +82,12 @@ def stream_to_bronze(
 def _check_name(dataset: str) -> None:
     if not dataset or not dataset.strip():
         raise ValueError("a dataset name is required")
-    if dataset not in DECLARED_TYPES:
-        raise ValueError(f"unknown dataset {dataset!r}")
 
 
 def _start(spark: SparkSession, dataset: str, landing_root: str, warehouse: Warehouse) -> StreamingQuery:
     landing_dir = f"{landing_root.rstrip('/')}/{dataset}"
     landed = landing_schema(spark, landing_dir, warehouse.schema_location(dataset))
-    expected = declared_schema(landed, DECLARED_TYPES[dataset])
+    expected = declared_schema(landed, DECLARED_TYPES.get(dataset, {}))
     return stream_to_bronze(
         spark, landing_dir, warehouse.path("bronze", dataset), warehouse.checkpoint(f"bronze_{dataset}"), landed, expected
     )
@@ -98,7 +96,7 @@ def _start(spark: SparkSession, dataset: str, landing_root: str, warehouse: Ware
 def load_bronze(
     spark: SparkSession, dataset: str, landing_root: str, warehouse: Warehouse
 ) -> DataFrame:
-    """Land one named dataset; the name selects source, target and checkpoint.
+    """Land one named dataset, known or not; the name selects source, target and checkpoint.
 
     ``landing_root/<dataset>`` is the landing folder; bronze goes to the
     warehouse's ``bronze/<dataset>`` folder with its own checkpoint and

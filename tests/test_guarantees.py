@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from goldleaf.operators.merge import upsert
 from goldleaf.plans import gold, pipeline, star
-from goldleaf.plans.checks import customers_without_orders
+from goldleaf.plans.checks import customers_without_orders, dataset_profile
+from goldleaf.plans.corrections import apply_order_batch
 from goldleaf.sources.ingest import load_bronze
 from goldleaf.sources.tables import Warehouse, table_location
 
@@ -35,6 +36,25 @@ def test_a_file_with_an_old_date_is_landed_on_a_later_run(spark, scratch):
     assert sorted(r.order_id for r in rows) == ["new", "old"]
 
 
+def test_the_latest_landing_of_an_order_wins_in_any_order_of_batches(spark, scratch):
+    rows = [("o1", "c1", "p1", "2024-01-05", 2, amount, file, day) for amount, file, day in ((10.0, "a", "2024-01-06"), (99.0, "b", "2024-03-01"))]
+    bronze = spark.createDataFrame(rows, COLUMNS.replace("quantity string", "quantity int") + ", source_file string, landed_at string")
+    bronze = bronze.withColumns({"landed_at": F.col("landed_at").cast("timestamp"), "_rescued_data": F.lit(None).cast("string")})
+    wh = Warehouse(spark, f"{scratch}/lake", "_any_order")
+    for file in ("b", "a", "b"):
+        table = apply_order_batch(wh, bronze.where(F.col("source_file") == file))
+        assert [r.total_amount for r in table.collect()] == [99.0]
+
+
+def test_a_dataset_without_declarations_is_landed_by_name(spark, scratch):
+    made = spark.createDataFrame([(1, 0.5), (2, None), (2, 0.5)], "id long, `a.b` double")
+    made.write.parquet(f"{scratch}/landing/visits")
+    for _ in range(2):
+        bronze = load_bronze(spark, "visits", f"{scratch}/landing", Warehouse(spark, f"{scratch}/lake"))
+    profile = dataset_profile(bronze.drop("_rescued_data"), "visits").collect()
+    assert sorted(map(tuple, profile)) == [("visits", "a.b", 2, 3, 2, 1), ("visits", "id", 1, 3, 3, 2)]
+
+
 def test_queries_leave_tables_of_other_warehouses_alone(spark, data_dir, scratch):
     own = Warehouse(spark, f"{scratch}/production")
     built = star.build_star(spark, str(data_dir / "sf0.001"), own)

@@ -167,9 +167,8 @@ def test_expectations_drop_null_and_count_per_rule(spark):
 def test_heavy_hitters_find_every_key_over_the_share(spark):
     keys = ["hot"] * 300 + ["warm"] * 30 + [f"k{i}" for i in range(670)] + [None] * 10
     df = spark.createDataFrame([(k,) for k in keys], "key string").repartition(7)
-    got = {r.key: r.approx_count for r in heavy_hitters(df, "key", 0.02, error=0.001).collect()}
-    assert set(got) == {"hot", "warm"}
-    assert abs(got["hot"] - 300) <= 1 and abs(got["warm"] - 30) <= 1
+    got = {r.key: r["count"] for r in heavy_hitters(df, "key", 0.02).collect()}
+    assert got == {"hot": 300, "warm": 30}
 
 
 def test_rank_in_groups_equals_window_ranks(spark):

@@ -92,17 +92,10 @@ def test_partitioned_upsert_equals_plain_upsert_and_is_idempotent(spark, tmp_pat
     counts=st.dictionaries(st.sampled_from([f"k{i}" for i in range(30)]), st.integers(1, 60), min_size=1),
     parts=st.integers(1, 8),
 )
-def test_heavy_hitters_meet_their_error_bounds(spark, counts, parts):
+def test_heavy_hitters_are_the_keys_over_the_share(spark, counts, parts):
     from goldleaf.operators.sketches import heavy_hitters
 
     rows = [(k,) for k, n in counts.items() for _ in range(n)]
     df = spark.createDataFrame(rows, "key string").repartition(parts)
-    total = len(rows)
-    min_share, error = 0.05, 0.01
-    got = {r.key: r.approx_count for r in heavy_hitters(df, "key", min_share, error=error).collect()}
-    for key, n in counts.items():
-        if n >= min_share * total:
-            assert key in got
-        if key in got:
-            assert n - error * total <= got[key] <= n
-            assert n >= (min_share - error) * total
+    got = {r.key: r["count"] for r in heavy_hitters(df, "key", 0.05).collect()}
+    assert got == {k: n for k, n in counts.items() if n / len(rows) >= 0.05}
