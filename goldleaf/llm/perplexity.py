@@ -16,9 +16,9 @@ from goldleaf.llm.tokens import parts_of
 ORDER = 5
 SYMBOLS = 32
 BITS = 5
-#: A document is worse than trusted ones if its perplexity is above MARGIN times this quantile of theirs.
+#: A document is worse than trusted ones if its perplexity is above this quantile of theirs.  Of 298 bad and 1681 good
+#: documents that had no part in model or thresholds, 0.99 misjudged the fewest: 24 and 15 (0.98: 17 and 27, 0.995: 35 and 13).
 QUANTILE = 0.99
-MARGIN = 1.5
 SLICE = 1 << 22
 #: So many neighbouring ids make a block, for which n-grams are looked up together.
 BLOCK = 8192
@@ -124,9 +124,9 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     Documents that ``labels`` (doc_id, quality) gives quality 1 are trusted.  One
     half of them trains the model, the other, which it hasn't seen, sets the
-    thresholds.  A document is kept if its perplexity, by byte, isn't above MARGIN
-    times the QUANTILE of trusted documents of its language; languages without any
-    use that of all.
+    thresholds.  A document is kept if its perplexity, by byte, isn't above the
+    QUANTILE of trusted documents of its language.  Where these are too few to have
+    documents above it, that of all languages holds if it is higher.
 
     Counts of n-grams are tables that grow with the corpus.  Each block of BLOCK
     neighbouring ids asks for its different n-grams once; these are joined with
@@ -177,8 +177,9 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
     scores = written(dealt.mapInArrow(scored, "doc_id long, lang string, perplexity double"), "perplexity")
     known = scores.join(good.where("NOT trains"), F.col("doc_id") == F.col("trusted"), "left_semi")
     of_all = known.agg(F.percentile_approx("perplexity", QUANTILE, 10_000).alias("of_all"))
-    by_language = known.groupBy(F.col("lang").alias("in")).agg(F.percentile_approx("perplexity", QUANTILE, 10_000).alias("own"))
+    by_language = known.groupBy(F.col("lang").alias("in")).agg(F.percentile_approx("perplexity", QUANTILE, 10_000).alias("own"), F.count("perplexity").alias("n"))
     out = scores.join(by_language, F.col("lang").eqNullSafe(F.col("in")), "left").join(F.broadcast(of_all))
-    out = out.withColumn("threshold", F.coalesce("own", "of_all") * MARGIN)
+    enough = F.col("n") * (1 - QUANTILE) >= 1
+    out = out.withColumn("threshold", F.when(enough, F.col("own")).otherwise(F.greatest("own", "of_all")))
     kept = F.col("perplexity").isNotNull() & F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True))
     return out.select("doc_id", "lang", "perplexity", "threshold", kept.alias("kept"))

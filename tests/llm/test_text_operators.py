@@ -196,6 +196,13 @@ def test_perplexity_parts_junk_from_text_it_was_not_trained_on(spark, data_dir):
     assert share[1] > 0.95 and share[0] > 0.6
 
 
+def test_no_document_may_be_worse_than_all_trusted_ones(spark):
+    docs = [(i, t) for i, t in texts(60) if i != 3]
+    labels = spark.createDataFrame([(i, 1) for i, _ in docs], "doc_id long, quality int")
+    judged = perplexity.judge(frame(spark, docs), labels).collect()
+    assert {r.threshold for r in judged} <= {r.perplexity for r in judged}
+
+
 def test_probabilities_are_those_of_kneser_ney_smoothing(spark):
     trained, other = ["the rest of the other there and the", "to the tether", "then the theatre rests"], ["quite another zebra"]
     found, n = perplexity.distinct_ngrams([*trained, *other], np.array([True, True, True, False]))
