@@ -16,7 +16,7 @@ from goldleaf.llm.tokens import parts_of
 
 #: Paths that a host's pages can win with.
 PATHS = 3
-#: A container's text lies in one of its parts if that has this share of it.
+#: A page's main or article element is taken for its article if it has this share of the text.
 NEARLY_ALL = 0.8
 
 #: Markup without text of its own; what stands between these tags isn't looked at.
@@ -104,18 +104,26 @@ class Page:
         return sum(len(text) * (1 - links) for text, links, aside in self.blocks[first:last] if not aside)
 
     def best(self) -> int:
-        """The smallest container with nearly all of the text; an article is not taken apart."""
-        at, scores = 0, [self.score(i) for i in range(len(self.containers))]
+        """The smallest container beside which there are only asides and links; an article is not taken apart."""
+        scores = [self.score(i) for i in range(len(self.containers))]
+        tags = [re.split(r"[>.]", path.rpartition(">")[2])[0] for path, *_ in self.containers]
         parts: dict[int, list[int]] = {}
         for i, (_, parent, _, _) in enumerate(self.containers):
             parts.setdefault(parent, []).append(i)
-        while at in parts and not self.containers[at][0].rpartition(">")[2].startswith("article"):
+        named = [i for tag in ("main", "article") for i, own in enumerate(tags) if own == tag and scores[i] and scores[i] >= NEARLY_ALL * scores[0]]
+        at = named[0] if named else 0
+        while at in parts and tags[at] != "article":
             inner = max(parts[at], key=lambda i: (scores[i], -i))
-            if not scores[inner] or scores[inner] < NEARLY_ALL * scores[at]:
+            if not scores[inner] or self.has_text_beside(at, inner):
                 break
             at = inner
         return at
 
+    def has_text_beside(self, container: int, part: int) -> bool:
+        """Whether a container has text outside one of its parts that is neither an aside nor mostly links."""
+        (_, _, first, last), (_, _, start, end) = self.containers[container], self.containers[part]
+        return any(not aside and links < 0.5 for _, links, aside in self.blocks[first:start] + self.blocks[end:last])
+
     def text(self, paths: list[str]) -> str:
         """The text of the container with the first of these paths that has any, else of the page's own best one."""
         for path in paths:

@@ -180,6 +180,15 @@ def test_pages_lose_what_surrounds_the_article(spark):
     assert got == {i: f"T & {i}\nFirst text, more of it.\nSecond" for i in range(6)} | {6: "", 7: ""}
 
 
+def test_pages_keep_what_stands_beside_the_largest_container(spark):
+    entry = '<body><nav><a href="/">Home</a></nav><div class="post"><h1>Title</h1><p>Lead</p><div class="entry"><p>{0}</p></div></div><p><a href="/next">Next page</a></p>'
+    items = '<body><div class="post"><p>Before</p><ul><li>{0}</li></ul><p>After</p></div>'
+    long = "many words of the article " * 20
+    rows = [(i, f"http://h{i % 2}.example/{i}", (items if i % 2 else entry).format(long)) for i in range(4)]
+    got = {r.page_id: r.text.replace(long.strip(), "...") for r in pages.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: "Before\n...\nAfter" if i % 2 else "Title\nLead\n..." for i in range(4)}
+
+
 def test_licence_notices_are_named_and_other_texts_are_not(spark):
     other = [f"The {w} fisher showed a license to the driver of bus {w}." for w in COMMON]
     docs = [(1, "x\nReleased under the MIT License."), (2, "Licensed under the Apache License, Version 2.0."), (3, "\n".join(other)), (4, None), (5, "")]
