@@ -125,15 +125,14 @@ class Page:
         return any(not aside and links < 0.5 for _, links, aside in self.blocks[first:start] + self.blocks[end:last])
 
     def text(self, paths: list[str]) -> str:
-        """The text of the container with the first of these paths that has any, else of the page's own best one."""
+        """The text of all containers with the first of these paths that has any, else of the page's own best one."""
         for path in paths:
-            same = [i for i, c in enumerate(self.containers) if c[0] == path]
-            if same and self.score(found := max(same, key=lambda i: (self.score(i), -i))):
+            found = [i for i, c in enumerate(self.containers) if c[0] == path]
+            if any(self.score(i) for i in found):
                 break
         else:
-            found = self.best()
-        _, _, first, last = self.containers[found]
-        return "\n".join(text for text, _, aside in self.blocks[first:last] if not aside)
+            found = [self.best()]
+        return "\n".join(text for i in found for text, _, aside in self.blocks[slice(*self.containers[i][2:])] if not aside)
 
 
 def main_text(pages: DataFrame) -> DataFrame:

@@ -189,6 +189,14 @@ def test_pages_keep_what_stands_beside_the_largest_container(spark):
     assert got == {i: "Before\n...\nAfter" if i % 2 else "Title\nLead\n..." for i in range(4)}
 
 
+def test_pages_keep_all_sections_of_an_article(spark):
+    section = '<div class="section-{0}"><p>Part {0}</p></div>'
+    counts = [1, 1, 1, 3]
+    rows = [(i, f"http://h.example/{i}", "<body>" + "".join(section.format(k) for k in range(n)) + "<footer>f</footer>") for i, n in enumerate(counts)]
+    got = {r.page_id: r.text for r in pages.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: "\n".join(f"Part {k}" for k in range(n)) for i, n in enumerate(counts)}
+
+
 def test_licence_notices_are_named_and_other_texts_are_not(spark):
     other = [f"The {w} fisher showed a license to the driver of bus {w}." for w in COMMON]
     docs = [(1, "x\nReleased under the MIT License."), (2, "Licensed under the Apache License, Version 2.0."), (3, "\n".join(other)), (4, None), (5, "")]
