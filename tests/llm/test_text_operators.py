@@ -204,6 +204,12 @@ def test_licence_notices_are_named_and_other_texts_are_not(spark):
     assert sorted(map(tuple, found)) == [(1, 2, "mit"), (2, 1, "apache")]
 
 
+def test_licence_notices_of_two_words_are_found(spark):
+    short = {"MIT License": "mit", "License: MIT": "mit", "BSD License": "bsd", "Apache License": "apache", "GNU GPL": "gpl", "The license": None, "MIT students": None, "Apache pilots": None}
+    found = licenses.scan(frame(spark, [(1, "\n".join(short)), *texts(60)[:60]])).select("paragraph", "family").collect()
+    assert dict(map(tuple, found)) == {p: f for p, f in short.items() if f}
+
+
 def test_perplexity_parts_junk_from_text_it_was_not_trained_on(spark, data_dir):
     read = lambda name: spark.read.parquet(str(data_dir / "sf0.01" / f"{name}.parquet"))
     labels = read("labels")
