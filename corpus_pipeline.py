@@ -25,10 +25,12 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of documents with near-equal fingerprints, the one with the smallest id."""
-    groups = simhash.near_duplicates(docs, shingle=3, distance=2)
-    later = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("later")).distinct()
-    return docs.join(later, docs["doc_id"] == later["later"], "left_anti")
+    """Of documents with near-equal fingerprints, the one with the smallest id; of rows that share it or have none, one."""
+    rows = written(docs.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = simhash.near_duplicates(rows.select(F.col("row").alias("doc_id"), "text"), shingle=3, distance=2)
+    members = groups.select(F.col("doc_id").alias("row"), "component_id").join(rows.select("row", "doc_id"), "row")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"))
+    return rows.join(first.select("first.row"), "row", "left_semi").select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
