@@ -8,10 +8,12 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from goldleaf.llm import chunks, licenses, mixture, packing, pages, perplexity, rules, simhash, suffixes, tokens
+from goldleaf.llm import chunks, licenses, mixture, packing, pages, perplexity, rules, sharding, simhash, suffixes, tokens, whitening
+from goldleaf.llm.tables import written
 
 #: Tokens of a training sequence.
 SEQUENCE = 2048
+SHARDS = 40
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -81,3 +83,24 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document earlier ones already have, and a digest of what is left."""
     cut = suffixes.remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
     return cut.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in 40 shards that its id decides, and its shard if there were one more."""
+    docs = _table(spark, folder, "documents")
+    text = F.coalesce(docs["text"], F.lit(""))
+    grown = sharding.rendezvous(docs["doc_id"], dict.fromkeys(range(SHARDS + 1), 1.0))
+    rows = docs.select("doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.lit("key").alias("law"), grown.alias("grown_shard"))
+    placed = sharding.deal(rows, dict.fromkeys(range(SHARDS), 1.0))
+    return placed.select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable vector in up to eight whitened components, with the share of variance that each explains."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit(vectors, components=8)
+    white = written(whitening.whiten(vectors, model).drop("embedding"), "whitened")
+    error = whitening.identity_error(white, len(model.eigenvalues))
+    explained = F.array(*[F.lit(float(e / model.trace)) for e in model.eigenvalues]).cast("array<double>")
+    rows = white.select("vec_id", F.col("white.deviation").cast("long").alias("deviation"), F.posexplode("white.values").alias("at", "whitened"))
+    return rows.select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened", F.get(explained, F.col("at")).alias("explained"), F.lit(error).cast("double").alias("identity_error"))
