@@ -35,6 +35,8 @@ from goldleaf.llm.arrays import BASE, PrefixHashes, column, equal_bytes, ranges,
 GRAM = 16
 #: Strings handled at once, so that a very long text needs no more memory than others.
 SLICE = 1 << 20
+#: Bytes of text that a shard holds on average; a task loads one shard at a time.
+SHARD_BYTES = 16 << 20
 NO_ID = np.iinfo(np.int64).max
 LONGEST_WIDTH = 64 + GRAM - 1  # the strings of an anchor are marked in 64 bits
 
@@ -126,6 +128,8 @@ def anchor_keys(grams: np.ndarray, buckets: int) -> np.ndarray:
 
 def _by_bucket(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each bucket that gets any of these anchors, and their positions."""
+    if not len(keys):
+        return
     bucket = (keys >> np.uint64(32)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
     cuts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
@@ -315,13 +319,14 @@ def remove_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
     in a document with a smaller ``doc_id``; overlaps count, matches never cross
     documents, and strings are judged on the input.  A null text is an empty one.
     Rows without an id come last; rows with equal ids, or both without, don't
-    remove anything from each other.  Columns besides ``doc_id`` and ``text`` are
+    remove anything from each other.  Very long texts are
+    handled whole, in the memory of one task.  Columns besides ``doc_id`` and ``text`` are
     returned as they are; ones named kept, n_removed or n_spans are replaced.
     """
     if not GRAM + 8 <= width <= LONGEST_WIDTH:
         raise ValueError(f"width must be from {GRAM + 8} to {LONGEST_WIDTH}")
-    spark = docs.sparkSession
-    shards = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.sum(F.octet_length(docs["text"].cast("string")))).first()[0]
+    shards = max(1, -(-(size or 0) // SHARD_BYTES))
     others = [c for c in docs.columns if c not in ("doc_id", "text", "kept", "n_removed", "n_spans")]
     rest = F.struct(*[docs[c] for c in others]) if others else F.struct(F.lit(0).alias("none"))
     texts = docs.select(
