@@ -7,6 +7,7 @@ from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
@@ -20,8 +21,8 @@ LEAST, NORMAL, MOST = 16, 48, 512
 EARLY_BITS, LATE_BITS = 7, 4
 #: A random number for each byte.
 GEAR = np.random.default_rng(1985).integers(0, 2**32, 256, dtype=np.uint32)
-#: Documents of neighbouring ids that are handled together.
-NEIGHBOURS = 5000
+#: Documents of neighbouring ids that are handled together, about, and how many such parts there are at most.
+NEIGHBOURS, MOST_PARTS = 5000, 20_000
 
 
 def boundaries(data: bytes) -> list[int]:
@@ -99,15 +100,22 @@ def fingerprints(docs: DataFrame) -> DataFrame:
 def with_next(docs: DataFrame) -> DataFrame:
     """(doc_id, text, part, extra, is_next), dealt and sorted so that after each row of a part comes the one with the next smaller id.
 
-    Parts are stretches of the ids.  Only ids are sorted to find where parts
-    begin; the row that begins one is also sent to the part before it, as
-    ``extra``, and the very first to the last part.  Rows without an id come last.
+    Parts are ranges of ids that hold about equally many documents, however the ids
+    are spread.  Only ids are read to find the ranges; the row that begins a part is
+    also sent to the part before it, as ``extra``, and the very first to the last part.
+    Rows without an id come last.  A part is read in order, not loaded, so an id that
+    very many rows share needs no more memory than others.
     """
     rows = docs.select(docs["doc_id"].cast("long").alias("doc_id"), F.coalesce(docs["text"].cast("string"), F.lit("")).alias("text"))
-    bounds = rows.agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("n")).first()
-    low, high = bounds.low or 0, bounds.high or 0
-    width = max(1, -(-(high - low + 1) * NEIGHBOURS // max(1, bounds.n)))
-    part = F.when(F.col("doc_id").isNull(), F.lit(-1)).otherwise(F.floor((F.col("doc_id") - low) / width)).cast("long")
+    parts = min(MOST_PARTS, rows.count() // NEIGHBOURS + 1)
+    cuts = rows.agg(F.percentile_approx("doc_id", [i / parts for i in range(1, parts)] or [1.0], 10 * parts)).first()[0] or []
+    bounds = np.unique(np.array(cuts, np.int64))
+
+    def range_of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for ids in batches:
+            yield pd.Series(np.searchsorted(bounds, ids.to_numpy(np.int64), side="left"))
+
+    part = F.when(F.col("doc_id").isNull(), F.lit(-1)).otherwise(F.pandas_udf(range_of, "long")(F.coalesce("doc_id", F.lit(0))))
     rows = rows.withColumn("part", part)
     heads = rows.groupBy("part").agg(F.max("doc_id").alias("head"))
     before = F.lead("part").over(Window.orderBy("part"))
