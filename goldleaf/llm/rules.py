@@ -10,13 +10,20 @@ from pyspark.sql import functions as F
 SPACES = r"[\x20\x09-\x0D]+"
 WINDOW = 5
 
-#: The most common function words of English, German, French and Spanish.
-STOP_WORDS = (
-    "the of and to in that is was for it with as be this "
-    "der die das und zu den von mit für nicht auf ein eine ist im dem des sich "
-    "le la les de et des en un une que qui dans est pour par sur du au ce pas "
-    "el los las y que en un una por con no del se al lo su para es"
-).split()
+#: The most common function words of some languages.
+STOP_WORDS = {
+    "en": "the of and to in that is was for it with as be this",
+    "de": "der die das und zu den von mit für nicht auf ein eine ist im dem des sich",
+    "fr": "le la les de et des en un une que qui dans est pour par sur du au ce pas",
+    "es": "el los las y que en un una por con no del se al lo su para es",
+    "it": "il di che è e non per con del della sono una",
+    "pt": "o a os as de que e do da em um uma não com para",
+    "nl": "de het een en van is dat op te niet voor met",
+    "pl": "i w na z się nie że do to jest jak o",
+    "ru": "и в не на с что по как это к из у он",
+    "el": "και το να η ο της του την με για από στο είναι",
+}
+EVERY_STOP_WORD = sorted({word for words in STOP_WORDS.values() for word in words.split()})
 
 
 @dataclass(frozen=True)
@@ -37,7 +44,7 @@ BASE_RULES = [
 RULES = [
     Rule("word_length", "word_chars / nullif(n_words, 0)", least=2, most=15),
     Rule("symbols", "n_symbols / nullif(n_words, 0)", most=0.25),
-    Rule("stop_words", "(n_stop_words + 0.5) / nullif(n_words, 0)", least=0.02),
+    Rule("stop_words", "if(q_known, (n_stop_words + 0.5) / nullif(n_words, 0), null)", least=0.02),
     Rule("repeated_lines", "n_dup_lines / nullif(n_lines, 0)", most=0.5),
 ]
 
@@ -71,7 +78,7 @@ def measures(text: str = "text") -> list[dict[str, Column]]:
             "n_lines": F.size("q_lines").cast("long"),
             "n_dup_lines": (F.size("q_lines") - F.size(F.array_distinct("q_lines"))).cast("long"),
             "n_repeat_words": covered,
-            "n_stop_words": F.size(F.filter("q_words", lambda w: w.isin(STOP_WORDS))).cast("long"),
+            "n_stop_words": F.size(F.filter("q_words", lambda w: w.isin(EVERY_STOP_WORD))).cast("long"),
         },
     ]
 
@@ -89,15 +96,18 @@ def judge(docs: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
     """The documents with ``quality``: their measures, ``base_failed``, ``failed`` (names of rules) and ``kept``.
 
     A null or empty text has no words and fails.  Every row is judged by
-    itself, so repeated rows and ties are judged alike; no column but ``text``
-    is read, and all are returned.  A column named quality is replaced.
+    itself, so repeated rows and ties are judged alike, and very long texts whole.
+    Function words are asked for only where ``lang`` is null, absent or a language of
+    STOP_WORDS.  All columns are returned.  A column named quality is replaced.
     """
     row = [c for c in docs.columns if c.lower() != "quality"]
-    out = docs.select(F.struct(*[docs[c] for c in row]).alias("q_row"), F.coalesce(docs["text"].cast("string"), F.lit("")).alias("q_text"))
+    language = [docs[c] for c in docs.columns if c.lower() == "lang"]
+    known = F.coalesce(F.lower(F.substring(language[0].cast("string"), 1, 2)).isin(list(STOP_WORDS)), F.lit(True)) if language else F.lit(True)
+    out = docs.select(F.struct(*[docs[c] for c in row]).alias("q_row"), F.coalesce(docs["text"].cast("string"), F.lit("")).alias("q_text"), known.alias("q_known"))
     for step in measures("q_text"):
         out = out.withColumns(step)
     # Generated columns, so that Spark doesn't compute the measures anew within each later filter.
-    out = out.select("q_row", F.inline(F.array(F.struct(*MEASURES))))
+    out = out.select("q_row", "q_known", F.inline(F.array(F.struct(*MEASURES))))
     out = out.select("q_row", *MEASURES, failures(BASE_RULES).alias("q_base"), failures(rules).alias("q_more"))
     verdict = F.struct(*MEASURES, (F.size("q_base") > 0).alias("base_failed"), F.concat("q_base", "q_more").alias("failed"), (F.size("q_base") + F.size("q_more") == 0).alias("kept"))
     return out.select(*[F.col("q_row")[c].alias(c) for c in row], verdict.alias("quality"))
