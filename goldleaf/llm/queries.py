@@ -91,7 +91,8 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     text = F.coalesce(docs["text"], F.lit(""))
     grown = sharding.rendezvous(docs["doc_id"], dict.fromkeys(range(SHARDS + 1), 1.0))
     rows = docs.select("doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.lit("key").alias("law"), grown.alias("grown_shard"))
-    placed = sharding.deal(rows, dict.fromkeys(range(SHARDS), 1.0))
+    # Few bytes a row, which sorting them would otherwise compute from the texts twice.
+    placed = sharding.deal(written(rows, "record-keys"), dict.fromkeys(range(SHARDS), 1.0))
     return placed.select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
 
 

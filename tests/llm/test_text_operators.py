@@ -1,5 +1,6 @@
 """Operators on texts, each against a plain version of what it computes, on rows made up here."""
 
+import hashlib
 import os
 import random
 import re
@@ -42,25 +43,39 @@ def tokenizer():
     return queries.tokenizer_file()
 
 
-@pytest.mark.parametrize("slice_", [suffixes.SLICE, 501])
-def test_repeated_passages_are_cut_like_by_comparing_all_strings(spark, monkeypatch, slice_):
-    monkeypatch.setattr(suffixes, "SLICE", slice_)
-    docs, width, none = texts(120), 50, 2**63 - 1
-    first = {}
+def without_repeats(docs, width=50):
+    """(id, what is left, bytes removed, runs removed) of each text, by comparing all strings of ``width`` bytes."""
+    none, first, expected = 2**63 - 1, {}, []
     data = [(none if i is None else i, (t or "").encode()) for i, t in docs]
     for i, b in data:
         for p in range(len(b) - width + 1):
             first[b[p : p + width]] = min(i, first.get(b[p : p + width], none))
-    expected = []
     for i, b in data:
         gone = bytearray(len(b))
         for p in range(len(b) - width + 1):
             if first[b[p : p + width]] < i:
                 gone[p : p + width] = b"\1" * width
         expected.append((i, bytes(x for x, g in zip(b, gone) if not g), sum(gone), len(re.findall(b"\1+", bytes(gone)))))
+    return sorted(expected)
+
+
+def found_repeats(spark, docs):
     out = suffixes.remove_repeats(frame(spark, docs))
     assert "mix" in out.columns
-    assert sorted((none if r.doc_id is None else r.doc_id, bytes(r.kept), r.n_removed, r.n_spans) for r in out.collect()) == sorted(expected)
+    return sorted((2**63 - 1 if r.doc_id is None else r.doc_id, bytes(r.kept), r.n_removed, r.n_spans) for r in out.collect())
+
+
+@pytest.mark.parametrize(("slice_", "shard"), [(suffixes.SLICE, suffixes.SHARD_BYTES), (501, 4000)])
+def test_repeated_passages_are_cut_like_by_comparing_all_strings(spark, monkeypatch, slice_, shard):
+    monkeypatch.setattr(suffixes, "SLICE", slice_)
+    monkeypatch.setattr(suffixes, "SHARD_BYTES", shard)
+    assert found_repeats(spark, texts(120)) == without_repeats(texts(120))
+
+
+@pytest.mark.parametrize("docs", [[(1, "word " * 40)], [(i, "short") for i in range(5)], [(1, "a passage " * 9), (2, ""), (3, "a passage " * 9), (4, None)]])
+def test_repeats_in_tables_with_fewer_long_texts_than_shards(spark, monkeypatch, docs):
+    monkeypatch.setattr(suffixes, "SHARD_BYTES", 1)
+    assert found_repeats(spark, docs) == without_repeats(docs)
 
 
 def test_fingerprints_are_the_majority_of_shingle_hashes():
@@ -170,6 +185,36 @@ def test_chunks_follow_their_content_and_measure_edits(spark):
         assert got[i].near_next == chunks.likeness(chunks.chunk_set(own), chunks.chunk_set(after))
 
 
+def test_parts_follow_the_ids_however_these_are_spread(spark, monkeypatch):
+    monkeypatch.setattr(chunks, "NEIGHBOURS", 50)
+    rnd = random.Random(4)
+    ids = [rnd.getrandbits(64) - 2**63 for _ in range(900)] + list(range(100)) + [2**63 - 1, -(2**63)]
+    docs = [(i, f"text of {i}") for i in ids]
+    dealt = chunks.with_next(frame(spark, docs))
+    assert dealt.groupBy("part").count().agg(F.max("count")).first()[0] < 150
+    got = {r.doc_id: r for r in chunks.compare_with_edits(frame(spark, docs)).collect()}
+    ordered = sorted(docs, reverse=True)
+    for (i, own), (_, after) in zip(ordered, [*ordered[1:], ordered[0]], strict=True):
+        edited = own[: len(own) - len(own) // 3] + after[: len(own) // 3]
+        assert got[i].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
+    assert len(got) == len(docs)
+
+
+PROSE = {
+    "ru": "Вчера утром мы с братом пошли на рынок и купили там свежий хлеб, но не нашли того, что искали, и поэтому вернулись домой к обеду.",
+    "el": "Το πρωί πήγαμε με τον αδελφό μου στην αγορά και αγοράσαμε φρέσκο ψωμί για το σπίτι, αλλά δεν βρήκαμε αυτό που θέλαμε από την αρχή.",
+    "pl": "Wczoraj rano poszliśmy z bratem na rynek i kupiliśmy tam świeży chleb, ale nie znaleźliśmy tego, co było nam potrzebne do obiadu.",
+    "hu": "Tegnap reggel a testvéremmel elmentünk a piacra, ahol friss kenyeret vettünk, de nem találtuk meg azt, amit valójában kerestünk.",
+}
+
+
+def test_prose_of_many_languages_is_kept(spark):
+    docs = spark.createDataFrame([(k, v) for k, v in PROSE.items()], "lang string, text string")
+    assert {r.lang: r.quality.failed for r in rules.judge(docs).collect()} == {k: [] for k in PROSE}
+    unnamed = rules.judge(docs.where("lang <> 'hu'").drop("lang"))
+    assert unnamed.where("quality.kept").count() == 3
+
+
 def test_pages_lose_what_surrounds_the_article(spark):
     page = (
         '<body class="has-sidebar"><header>Site</header><nav><a href="/">Home</a></nav><div class="post-{0}"><h1>T &amp; {0}</h1><p>First   text,<br>more of it.'
