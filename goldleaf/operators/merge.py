@@ -34,26 +34,33 @@ def upsert(target: DataFrame | None, source: DataFrame, keys: Sequence[str]) ->
     source = source.where(F.when(F.col("__rows") > 1, F.raise_error(F.lit("duplicate source keys in an upsert")).cast("boolean")).otherwise(F.lit(True))).select(*columns)
     if target is None:
         return source
+    return without_keys(target, source, keys).unionByName(source.select(*[F.col(f"`{c}`") for c in target.columns]))
+
+
+def _matched(target: DataFrame, source: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     renamed = [f"__src_{i}" for i in range(len(keys))]
     src_keys = source.select(*[F.col(k).alias(r) for k, r in zip(keys, renamed)])
-    kept = target.join(src_keys, null_safe_match(target, src_keys, keys, renamed), "left_anti")
-    return kept.unionByName(source.select(*[F.col(f"`{c}`") for c in target.columns]))
+    return target.join(src_keys, null_safe_match(target, src_keys, keys, renamed), how)
+
+
+def without_keys(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The target's rows whose keys the source doesn't have."""
+    return _matched(target, source, keys, "left_anti")
+
+
+def partitions_of(current: DataFrame, source: DataFrame, keys: Sequence[str], column: str) -> list:
+    """Partition values in which the source's keys live now; reads only the key and partition columns."""
+    return [r[0] for r in _matched(current.select(*keys, column), source, keys, "left_semi").select(column).distinct().collect()]
 
 
 def touched_partitions(current: DataFrame, batch: DataFrame, keys: Sequence[str], column: str) -> list:
     """Partition values an upsert of ``batch`` changes: where its rows go and where their keys live now.
 
-    Reads only the key and partition columns of the current table.  The
-    result has one value per partition (for a calendar year, at most a few
+    The result has one value per partition (for a calendar year, at most a few
     thousand) and is collected as a list.
     """
-    renamed = [f"__src_{i}" for i in range(len(keys))]
-    src_keys = batch.select(*[F.col(k).alias(r) for k, r in zip(keys, renamed)])
-    moved_from = current.select(*keys, column).join(
-        src_keys, null_safe_match(current, src_keys, keys, renamed), "left_semi"
-    ).select(column)
-    values = batch.select(column).union(moved_from).distinct().collect()
-    return [r[0] for r in values]
+    written = [r[0] for r in batch.select(column).distinct().collect()]
+    return list({*written, *partitions_of(current, batch, keys, column)})
 
 
 def in_partitions(column: str, values: list):

@@ -33,13 +33,6 @@ def expect_all_or_drop(df: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     return df.where(passes_all(rules))
 
 
-def observed_failures(df: DataFrame, rules: Mapping[str, str], name: str = "expectations") -> DataFrame:
-    """Attach per-rule failure counts as observed metrics (reported per run or micro-batch)."""
-    metrics = [F.count_if(~passes(p)).alias(r) for r, p in rules.items()]
-    metrics.append(F.count(F.lit(1)).alias("total_rows"))
-    return df.observe(name, *metrics)
-
-
 def rule_failure_counts(df: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     """One row per rule, plus ``all rules``: failed, passed and total rows, in one pass."""
     aggs = [F.count_if(~passes(p)).alias(f"r{i}") for i, p in enumerate(rules.values())]

@@ -82,7 +82,7 @@ def scd1_apply(
     if target is None:
         return new_rows.select(*columns)
     src = latest.select(
-        F.col(key).alias("__skey"), *[F.col(a).alias(f"__s_{a}") for a in attrs], F.col(seq).alias("__sseq")
+        F.col(key).alias("__skey"), *[F.col(a).alias(f"__s_{a}") for a in attrs], F.col(seq).alias("__sseq"), "__first_seq"
     )
     t = target.select(*columns)
     joined = t.join(src, null_safe_match(t, src, [key], ["__skey"]), "left")
@@ -92,7 +92,7 @@ def scd1_apply(
         *[F.when(take, F.col(f"__s_{a}")).otherwise(F.col(a)).alias(a) for a in attrs],
         surrogate,
         F.when(take, F.col("__sseq")).otherwise(F.col(updated)).alias(updated),
-        created,
+        F.coalesce(created, "__first_seq").alias(created),
     )
     return old_rows.unionByName(new_rows.select(*columns))
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goldleaf.functions.columns import midnight_utc, utc_day
-from goldleaf.operators.merge import in_partitions, touched_partitions, upsert
+from goldleaf.operators.merge import in_partitions, partitions_of, touched_partitions, upsert, without_keys
 from goldleaf.operators.quality import expect_all_or_drop
 from goldleaf.operators.scd import CURRENT, scd1_apply, scd2_keyed, scd2_versions
 from goldleaf.plans import silver
@@ -64,10 +64,18 @@ def dim_customers_frame(silver_customers: DataFrame) -> DataFrame:
 
 
 def build_dim_customers(warehouse: Warehouse, silver_customers: DataFrame) -> DataFrame:
-    """Create the dimension on the first run, upsert on later runs, never renumbering."""
+    """Create the dimension on the first run, upsert on later runs, never renumbering.
+
+    Columns that other jobs added to the dimension stay with their customers.
+    """
     warehouse.create_namespaces()
     current = warehouse.current(DIM_CUSTOMERS)
-    return warehouse.publish(DIM_CUSTOMERS, dim_customers_apply(current, silver_customers))
+    rows = dim_customers_apply(current, silver_customers)
+    added = [c for c in current.columns if c not in DIM_CUSTOMER_COLUMNS] if current is not None else []
+    if added:
+        held = current.select(F.col("DimCustomerKey").alias("__held"), *added)
+        rows = rows.join(held, F.col("DimCustomerKey") == F.col("__held"), "left").drop("__held")
+    return warehouse.publish(DIM_CUSTOMERS, rows)
 
 
 def dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -103,8 +111,17 @@ def product_versions(stage: DataFrame) -> DataFrame:
 
 
 def dim_products_apply(stage_rows: DataFrame, previous: DataFrame | None, current_max: int | None = None) -> DataFrame:
-    """Keyed versions of the products in ``stage_rows`` (all of their stage rows)."""
-    keyed = scd2_keyed(product_versions(stage_rows), ["product_id"], "DimProductKey", previous, current_max=current_max)
+    """Keyed versions of the products in ``stage_rows`` (all of their stage rows).
+
+    A product known only as a placeholder (it has no dates) leaves its key to its current version.
+    """
+    versions = product_versions(stage_rows)
+    if previous is not None:
+        named = previous.where("EffectiveDate IS NULL").select(F.col("product_id").alias("__named"), "DimProductKey")
+        heirs = versions.where("EndDate IS NULL").join(named, F.col("product_id") == F.col("__named"))
+        known = ["product_id", "EffectiveDate", "DimProductKey"]
+        previous = previous.where("EffectiveDate IS NOT NULL").select(known).unionByName(heirs.select(known))
+    keyed = scd2_keyed(versions, ["product_id"], "DimProductKey", previous, current_max=current_max)
     return keyed.select(*DIM_PRODUCT_COLUMNS)
 
 
@@ -130,8 +147,9 @@ def fact_orders_frame(orders: DataFrame, dim_customers: DataFrame, dim_products:
     prod = current_products(dim_products).select(
         F.col("product_id").alias("__pid"), "DimProductKey", F.col("price").alias("__price")
     )
-    joined = orders.join(cust, orders["customer_id"] == cust["__cid"], "left").join(
-        prod, orders["product_id"] == prod["__pid"], "left"
+    # NULL ids find a member only if the dimension has one for them.
+    joined = orders.join(cust, orders["customer_id"].eqNullSafe(cust["__cid"]), "left").join(
+        prod, orders["product_id"].eqNullSafe(prod["__pid"]), "left"
     )
     unit = F.col("__price").try_cast(MONEY)
     return joined.select(
@@ -150,8 +168,8 @@ def fact_orders_frame(orders: DataFrame, dim_customers: DataFrame, dim_products:
 FACT_PARTITION = "year"
 
 
-def build_fact_orders(warehouse: Warehouse, fact_batch: DataFrame, keys=("order_id",)) -> DataFrame:
-    """Create the fact on the first run; upsert on ``keys`` afterwards.
+def build_fact_orders(warehouse: Warehouse, fact_batch: DataFrame, keys=("order_id",), gone: DataFrame | None = None) -> DataFrame:
+    """Create the fact on the first run; upsert on ``keys`` afterwards, and delete the orders in ``gone``.
 
     The fact is partitioned by order year.  An upsert rewrites only the
     years the batch writes to or moves rows out of; other years keep their
@@ -159,15 +177,18 @@ def build_fact_orders(warehouse: Warehouse, fact_batch: DataFrame, keys=("order_
     """
     warehouse.create_namespaces()
     batch = fact_batch.select(*FACT_COLUMNS)
-    return upsert_partitioned(warehouse, FACT_ORDERS, batch, list(keys), FACT_PARTITION).select(*FACT_COLUMNS)
+    return upsert_partitioned(warehouse, FACT_ORDERS, batch, list(keys), FACT_PARTITION, gone).select(*FACT_COLUMNS)
 
 
-def upsert_partitioned(warehouse: Warehouse, name: str, batch: DataFrame, keys: list[str], column: str) -> DataFrame:
+def upsert_partitioned(
+    warehouse: Warehouse, name: str, batch: DataFrame, keys: list[str], column: str, gone: DataFrame | None = None
+) -> DataFrame:
     """Upsert ``batch`` into a table partitioned by ``column``, rewriting only touched partitions.
 
     Touched partitions are those the batch writes to and those its keys
-    currently live in (a row can move to another partition).  Creates the
-    table on the first run.
+    currently live in (a row can move to another partition).  Rows whose key is
+    in ``gone``, and not in the batch, are deleted.  Creates the table on the
+    first run.
     """
     current = warehouse.current(name)
     if current is None:
@@ -176,7 +197,11 @@ def upsert_partitioned(warehouse: Warehouse, name: str, batch: DataFrame, keys:
     batch = batch.persist()
     try:
         touched = touched_partitions(current, batch, keys, column)
+        if gone is not None:
+            touched = list({*touched, *partitions_of(current, gone, keys, column)})
         before = current.where(in_partitions(column, touched)).select(*batch.columns)
+        if gone is not None:
+            before = without_keys(before, gone, keys)
         return warehouse.publish_partitions(name, upsert(before, batch, keys), column, touched)
     finally:
         batch.unpersist()

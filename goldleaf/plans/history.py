@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from goldleaf.functions.columns import null_safe_differs
 from goldleaf.operators.dedupe import asc_last, keep_first
 from goldleaf.operators.keys import number_rows
-from goldleaf.operators.scd import CURRENT, scd2_versions
+from goldleaf.operators.scd import CURRENT, scd2_keyed, scd2_versions
 from goldleaf.plans import gold, reports, silver
 from goldleaf.sources.landing import read_raw
+from goldleaf.sources.tables import Warehouse
 
+DIM_CUSTOMERS_HISTORY = "gold.dimcustomers_history"
 CUSTOMER_HISTORY_COLUMNS = [
     "DimCustomerKey", "customer_id", *gold.CUSTOMER_ATTRS, "EffectiveDate", "EndDate", "RecordStatus",
 ]
@@ -29,6 +31,13 @@ def customer_versions(silver_customers: DataFrame) -> DataFrame:
     return scd2_versions(loads, ["customer_id"], "run_ts", gold.CUSTOMER_ATTRS)
 
 
+def build_dim_customers_history(warehouse: Warehouse, silver_customers: DataFrame) -> DataFrame:
+    """Publish every customer version; versions known from the last state keep their keys."""
+    previous = warehouse.current(DIM_CUSTOMERS_HISTORY)
+    keyed = scd2_keyed(customer_versions(silver_customers), ["customer_id"], "DimCustomerKey", previous)
+    return warehouse.publish(DIM_CUSTOMERS_HISTORY, keyed.select(*CUSTOMER_HISTORY_COLUMNS))
+
+
 def dim_customers_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Type 2 customer dimension: every version with validity interval and status."""
     versions = customer_versions(silver.curated_customers(spark, source_dir))

@@ -15,13 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goldleaf.plans import gold, silver
-from goldleaf.plans.star import Star, build_products_streaming, null_key_counts
-from goldleaf.sources.ingest import load_bronze_all
+from goldleaf.plans.star import Star, build_products_streaming, changed_keys, null_key_counts
+from goldleaf.sources.ingest import BATCH, load_bronze_all, read_bronze
 from goldleaf.sources.landing import RAW_TABLES
-from goldleaf.sources.tables import Warehouse, register_external
+from goldleaf.sources.tables import Warehouse
 from goldleaf.session import use_utc
 
 DATASETS = list(RAW_TABLES)
+#: The load that brought a silver product row.
+LANDING_BATCH = "landing_batch"
 
 
 def sanity_checks(star: Star) -> DataFrame:
@@ -51,25 +53,55 @@ def run_medallion(spark: SparkSession, landing_root: str, warehouse: Warehouse)
     Rerunning over the same landing folder lands nothing new and gives the
     same gold tables: dimensions and fact are upserted, not appended.
     """
+    return sanity_checks(refresh(spark, landing_root, warehouse))
+
+
+def refresh(spark: SparkSession, landing_root: str, warehouse: Warehouse) -> Star:
+    """Land new files, write silver anew, and bring dimensions and fact up to date."""
     use_utc(spark)
     warehouse.create_namespaces()
     bronze = load_bronze_all(spark, DATASETS, landing_root, warehouse)
     for name, frame in bronze.items():
-        register_external(spark, warehouse.named(f"bronze.{name}"), warehouse.path("bronze", name))
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in frame.schema.fields)
+        warehouse.register(f"bronze.{name}", warehouse.path("bronze", name), columns=columns, nested=True)
+    return refresh_from_bronze(spark, warehouse)
+
+
+def refresh_from_bronze(spark: SparkSession, warehouse: Warehouse) -> Star:
+    """Silver, dimensions and fact as bronze now has them."""
+    bronze = {name: read_bronze(spark, warehouse, name) for name in DATASETS if name != "products"}
     silver_tables = {name: silver.build_silver(spark, warehouse, name, frame) for name, frame in bronze.items()}
+    # The batch that brought a row tells the product stage what is new in the rewritten table.
+    products = read_bronze(spark, warehouse, "products", everything=True).withColumnRenamed(BATCH, LANDING_BATCH)
+    silver.publish_silver(warehouse, "products", silver.silver_products_frame(spark, products, LANDING_BATCH))
     dim_c = gold.build_dim_customers(warehouse, silver_tables["customers"])
-    dim_p, _ = build_products_streaming(
-        spark, warehouse, warehouse.path("bronze", "products"), lambda rows: silver.silver_frame(spark, "products", rows)
-    )
+    dim_p, _ = build_products_streaming(spark, warehouse, LANDING_BATCH)
     fact = gold.build_fact_orders(warehouse, gold.fact_orders_frame(silver_tables["orders"], dim_c, dim_p))
-    return sanity_checks(Star(warehouse, silver_tables["orders"], dim_c, dim_p, fact))
+    return Star(warehouse, silver_tables["orders"], dim_c, dim_p, fact)
+
+
+def refresh_checks(spark: SparkSession, landing_root: str, warehouse: Warehouse) -> DataFrame:
+    """Run the flow over what has landed since the last run; the sizes of its tables, and ``changed_keys``.
+
+    ``changed_keys`` counts customers and product versions that were there before
+    the run and now have another surrogate key: reports that stored a key would break.
+    """
+    keyed = {gold.DIM_CUSTOMERS: (["customer_id"], "DimCustomerKey"), gold.DIM_PRODUCTS: (["product_id", "EffectiveDate"], "DimProductKey")}
+    before = {name: warehouse.snapshot(name) for name in keyed}
+    star = refresh(spark, landing_root, warehouse)
+    tables = {f"bronze_{name}_rows": read_bronze(spark, warehouse, name) for name in DATASETS}
+    tables["products_stage_rows"] = warehouse.current(gold.PRODUCTS_STAGE)
+    changed = [changed_keys(old, warehouse.current(name), *keyed[name]) for name, old in before.items() if old is not None]
+    rows = [(name, table.count()) for name, table in tables.items()]
+    rows += [*map(tuple, sanity_checks(star).collect()), ("changed_keys", sum(c.count() for c in changed))]
+    return spark.createDataFrame(rows, "check_name string, value bigint")
 
 
 def register_layers(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Create the layer namespaces and name each silver folder, idempotently."""
     warehouse.create_namespaces()
     for dataset, name in silver.SILVER_TABLES.items():
-        register_external(spark, warehouse.named(name), warehouse.path("silver", dataset))
+        warehouse.register(name, warehouse.path("silver", dataset))
     counts = [
         spark.table(warehouse.named(name)).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
         for name in silver.SILVER_TABLES.values()

@@ -16,9 +16,10 @@ from goldleaf.functions.columns import email_issue, month_start, normalized_doma
 from goldleaf.functions.sql_functions import register_upper
 from goldleaf.operators.dedupe import asc_last, desc_last, keep_first
 from goldleaf.operators.keys import assign_new_keys, number_rows
-from goldleaf.operators.ranking import rank_in_groups
+from goldleaf.operators.ranking import positions_in_groups, rank_in_groups
 from goldleaf.operators.scd import CURRENT, latest_per_key
 from goldleaf.plans import gold, silver
+from goldleaf.session import checkpoint_root
 from goldleaf.sources.landing import read_raw
 
 TOP_K = 10
@@ -266,32 +267,35 @@ def _year_window():
     return Window.partitionBy("year").orderBy(F.col("total_amount").desc_nulls_last())
 
 
-def _ranked(spark: SparkSession, source_dir: str, **names) -> DataFrame:
-    return rank_in_groups(orders(spark, source_dir), "year", "total_amount", "order_id", **names)
+def _stored_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Curated orders, kept once: ranking reads them to count and again to join."""
+    checkpoint_root(spark)
+    return orders(spark, source_dir).checkpoint()
 
 
 def orders_year_ranks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Dense rank, rank and position of each order by amount within its year."""
-    ranked = _ranked(spark, source_dir, dense="flag", rank="rank_flag", position="row_flag")
+    placed = positions_in_groups(orders(spark, source_dir), "year", "total_amount", "order_id", "row_flag")
+    ranked = rank_in_groups(placed, "year", "total_amount", dense="flag", rank="rank_flag")
     return ranked.select("order_id", "year", "total_amount", "flag", "rank_flag", "row_flag")
 
 
 def orders_dense_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver orders with ``flag`` = dense rank by amount within the year."""
-    ranked = _ranked(spark, source_dir, dense="flag", rank="__rank", position="__position")
+    ranked = rank_in_groups(_stored_orders(spark, source_dir), "year", "total_amount", dense="flag", rank=None)
     return ranked.select(*silver.ORDERS_COLUMNS, "flag")
 
 
 def orders_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver orders with ``flag`` = rank (with gaps) by amount within the year."""
-    ranked = _ranked(spark, source_dir, dense="__dense", rank="flag", position="__position")
+    ranked = rank_in_groups(_stored_orders(spark, source_dir), "year", "total_amount", dense=None, rank="flag")
     return ranked.select(*silver.ORDERS_COLUMNS, "flag")
 
 
 def orders_row_number(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver orders with ``flag`` = position by amount within the year, ties by order id."""
-    ranked = _ranked(spark, source_dir, dense="__dense", rank="__rank", position="flag")
-    return ranked.select(*silver.ORDERS_COLUMNS, "flag")
+    placed = positions_in_groups(orders(spark, source_dir), "year", "total_amount", "order_id", "flag")
+    return placed.select(*silver.ORDERS_COLUMNS, "flag")
 
 
 # Customers --------------------------------------------------------------------------

@@ -92,8 +92,8 @@ def curated_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Products -------------------------------------------------------------------
 
-def silver_products_frame(spark: SparkSession, bronze: DataFrame) -> DataFrame:
-    """Every bronze product row with the discounted price from the SQL function."""
+def silver_products_frame(spark: SparkSession, bronze: DataFrame, *landing: str) -> DataFrame:
+    """Every bronze product row with the discounted price from the SQL function, and the named landing columns."""
     fn = register_discount(spark)
     return bronze.select(
         "product_id",
@@ -103,6 +103,7 @@ def silver_products_frame(spark: SparkSession, bronze: DataFrame) -> DataFrame:
         "price",
         "updated_at",
         F.expr(f"{fn}(price)").alias("discounted_price"),
+        *landing,
     )
 
 

@@ -7,17 +7,19 @@ table state and registering it by name.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from goldleaf.functions.columns import utc_day
+from goldleaf.operators.merge import null_safe_match
 from goldleaf.operators.quality import rule_failure_counts
 from goldleaf.plans import gold, silver
 from goldleaf.sources.tables import Warehouse
-from goldleaf.streaming.products import run_history, run_stage
+from goldleaf.streaming.products import RUN, rule_log, run_history, run_stage
+
+STAGE = "dimproducts_stage"
 
 
 @dataclass
@@ -31,23 +33,33 @@ class Star:
     fact: DataFrame
 
 
-def build_products_streaming(
-    spark: SparkSession, warehouse: Warehouse, products_dir: str, prepare: Callable[[DataFrame], DataFrame] | None = None
-) -> tuple[DataFrame, dict]:
-    """Stage stream, then history stream, into the product dimension.
+def build_products_streaming(spark: SparkSession, warehouse: Warehouse, sequence: str | None = None) -> tuple[DataFrame, dict]:
+    """Stage stream, then history stream, from silver products into the product dimension.
 
-    ``products_dir`` must only ever gain files: rewritten ones would be staged
-    again.  ``prepare`` turns its rows into silver products if they aren't yet.
+    Where silver is rewritten between runs, ``sequence`` names its column that
+    tells new rows from rewritten ones; see ``run_stage``.
     """
-    stage_dir = warehouse.path("gold", "dimproducts_stage")
-    failures = run_stage(
-        spark, products_dir, stage_dir, warehouse.checkpoint("products_stage"),
-        stage_table=warehouse.named(gold.PRODUCTS_STAGE), prepare=prepare,
-    )
-    dim = run_history(spark, stage_dir, warehouse.checkpoint("products_history"), warehouse)
+    failures = stage_products(spark, warehouse, sequence)
+    dim = run_history(spark, warehouse.path("gold", STAGE), warehouse.checkpoint("products_history"), warehouse)
     return dim, failures
 
 
+def stage_products(spark: SparkSession, warehouse: Warehouse, sequence: str | None = None) -> dict[str, int]:
+    """Run the stage stream over the warehouse's silver products and name the stage table."""
+    stage_dir = warehouse.path("gold", STAGE)
+    failures = run_stage(spark, warehouse.path("silver", "products"), stage_dir, warehouse.checkpoint("products_stage"), sequence=sequence)
+    columns = [f for f in spark.read.parquet(stage_dir).schema.fields if f.name != RUN]
+    warehouse.register(gold.PRODUCTS_STAGE, stage_dir, columns=", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in columns), nested=True)
+    return failures
+
+
+def changed_keys(before: DataFrame, after: DataFrame, natural: list[str], surrogate: str) -> DataFrame:
+    """Members of a dimension that have another surrogate key than before."""
+    old = before.select(*[F.col(c).alias(f"old_{c}") for c in (*natural, surrogate)])
+    same = null_safe_match(after, old, natural, [f"old_{c}" for c in natural])
+    return after.join(old, same).where(F.col(surrogate) != F.col(f"old_{surrogate}")).select(*natural)
+
+
 def build_star(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None, streaming: bool = False) -> Star:
     """Silver tables, both dimensions and the fact, published in order."""
     wh = warehouse or Warehouse.fresh(spark, "star")
@@ -58,7 +70,7 @@ def build_star(spark: SparkSession, source_dir: str, warehouse: Warehouse | None
     }
     dim_c = gold.build_dim_customers(wh, silver_tables["customers"])
     if streaming:
-        dim_p, _ = build_products_streaming(spark, wh, wh.path("silver", "products"))
+        dim_p, _ = build_products_streaming(spark, wh)
     else:
         dim_p = wh.publish(gold.DIM_PRODUCTS, gold.dim_products_frame(silver_tables["products"]))
     fact = gold.build_fact_orders(wh, gold.fact_orders_frame(silver_tables["orders"], dim_c, dim_p))
@@ -73,8 +85,8 @@ def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     wh = Warehouse.fresh(spark, "dim-products")
     silver.build_silver(spark, wh, "products", silver.bronze_rows(spark, source_dir, "products"))
-    build_products_streaming(spark, wh, wh.path("silver", "products"))
-    dim, _ = build_products_streaming(spark, wh, wh.path("silver", "products"))
+    build_products_streaming(spark, wh)
+    dim, _ = build_products_streaming(spark, wh)
     return dim
 
 
@@ -82,12 +94,26 @@ def products_stage_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver product rows passing both not-null rules, persisted as a streaming table."""
     wh = Warehouse.fresh(spark, "products-stage")
     silver.build_silver(spark, wh, "products", silver.bronze_rows(spark, source_dir, "products"))
-    stage_dir = wh.path("gold", "dimproducts_stage")
     for _ in range(2):  # the restart from the checkpoint repeats no rows
-        run_stage(
-            spark, wh.path("silver", "products"), stage_dir, wh.checkpoint("products_stage"), stage_table=wh.named(gold.PRODUCTS_STAGE)
-        )
-    return spark.read.parquet(stage_dir).select(*silver.PRODUCTS_COLUMNS)
+        stage_products(spark, wh)
+    return wh.current(gold.PRODUCTS_STAGE).select(*silver.PRODUCTS_COLUMNS)
+
+
+def products_stage_rule_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many product rows each rule dropped in every yearly run of the stage, from its stored log.
+
+    Before each run, silver products is written anew from all rows landed so far;
+    the stage takes only those of the run's year.
+    """
+    wh = Warehouse.fresh(spark, "products-rule-log")
+    year = F.year(utc_day(F.col("landed_at")))
+    bronze = silver.bronze_rows(spark, source_dir, "products").withColumn("landing_year", year)
+    for (last,) in bronze.select("landing_year").distinct().orderBy("landing_year").collect():
+        landed = bronze.where(F.col("landing_year") <= last)
+        silver.publish_silver(wh, "products", silver.silver_products_frame(spark, landed, "landing_year"))
+        stage_products(spark, wh, "landing_year")
+    counts = ["rule_name", "failed_rows", "passed_rows", "total_rows"]
+    return rule_log(spark, wh.path("gold", STAGE)).select(F.col("last_sequence").cast("int").alias("landing_year"), *counts)
 
 
 def product_rule_failures(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -61,7 +61,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Reads ``spark.checkpoint.dir`` from the session.  When it is unset (a
     local session), a private folder is created and set as the checkpoint
-    directory, so that ``DataFrame.checkpoint`` works as well.
+    directory, so that ``DataFrame.checkpoint`` works as well.  On a cluster
+    it must be set.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
@@ -70,6 +71,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         if current:
             sc.setCheckpointDir(current)
     if not current:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         current = tempfile.mkdtemp(prefix="goldleaf-")
         sc.setCheckpointDir(current)
     return current.rstrip("/")

@@ -6,14 +6,20 @@ folders are overwritten in place.  Gold tables are replaced by publishing
 a new state: the new rows are written to a fresh folder and the table name
 is pointed at it, so a job can read the current state while writing the
 next one and readers never see half a write.
+
+A name in the catalog that points outside the warehouse's root belongs to
+another one: it is neither taken for a state of this warehouse nor re-pointed.
 """
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from goldleaf.session import new_run_root
@@ -48,19 +54,50 @@ def _same_path(a: str, b: str) -> bool:
 
 
 def _under(path: str, folder: str) -> bool:
-    return _same_path(path, folder) or _same_path(path.rsplit("/", 1)[0], folder)
+    """Whether a path is the folder or lies anywhere in it."""
+    while len(path) >= len(folder):
+        if _same_path(path, folder):
+            return True
+        path = path.rstrip("/").rpartition("/")[0]
+    return False
+
+
+def read_if_any(spark: SparkSession, path: str) -> DataFrame | None:
+    """A Parquet folder's rows, or None if nothing was written there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def delete_written(spark: SparkSession, folder: str, write_id: str) -> None:
+    """Delete the files of one write from a folder, and the folder if nothing else is in it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    for status in files.listStatus(path):
+        if status.isFile() and (write_id in status.getPath().getName() or status.getPath().getName() == "_SUCCESS"):
+            files.delete(status.getPath(), False)
+    if not len(files.listStatus(path)):
+        files.delete(path, False)
+
+
+def _write_id(df: DataFrame) -> str:
+    """What the names of all files of one write have in common."""
+    return re.search(r"part-\d+-([0-9a-f-]{36})", df.inputFiles()[0].rsplit("/", 1)[1])[1]
 
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def _partition_spec(column: str, value) -> str:
-    if value is None:
+def _partition_spec(column: str, part: str) -> str:
+    """A partition in SQL, from the name of its folder."""
+    value = unquote(part.split("=", 1)[1])
+    if value == NULL_PARTITION:
         return f"`{column}`=null"
-    if isinstance(value, str):
-        escaped = value.replace("\\", "\\\\").replace("'", "\\'")
-        return f"`{column}`='{escaped}'"
-    return f"`{column}`={value}"
+    escaped = value.replace("\\", "\\\\").replace("'", "\\'")
+    return f"`{column}`='{escaped}'"
 
 
 def _partition_path(column: str, value) -> str:
@@ -80,9 +117,14 @@ def _require_external(spark: SparkSession, name: str) -> None:
         raise ValueError(f"{name} is a {kind.lower()} table; goldleaf only re-points external tables")
 
 
-def register_external(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> None:
+def register_external(
+    spark: SparkSession, name: str, path: str, fmt: str = "parquet", columns: str = "", nested: bool = False
+) -> None:
     """Name a folder as an external table, idempotently.
 
+    ``columns`` lists the table's columns as in SQL, if not all that the files
+    have; ``nested`` also reads files in sub-folders.
+
     Creates the table if the name is free; if the name already points at
     another folder it is pointed at this one; otherwise nothing changes.
     A managed table of the same name is left alone (an error is raised).
@@ -94,7 +136,9 @@ def register_external(spark: SparkSession, name: str, path: str, fmt: str = "par
     if current is not None:
         _require_external(spark, name)
     if current is None:
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(name)} USING {fmt} LOCATION '{path}'")
+        options = " OPTIONS (recursiveFileLookup 'true')" if nested else ""
+        listed = f" ({columns})" if columns else ""
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(name)}{listed} USING {fmt}{options} LOCATION '{path}'")
     elif not _same_path(current, path):
         spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{path}'")
     spark.catalog.refreshTable(name)
@@ -111,6 +155,8 @@ class Warehouse:
     spark: SparkSession
     root: str
     suffix: str = ""
+    #: Whole table states that this object published: name -> (folder, id of the write), oldest first.
+    states: dict[str, list[tuple[str, str]]] = field(default_factory=dict, repr=False)
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str = "warehouse") -> "Warehouse":
@@ -139,9 +185,21 @@ class Warehouse:
         target = self.path(layer, table)
         df.write.mode("overwrite").parquet(target)
         if register_as:
-            register_external(self.spark, self.named(register_as), target)
+            self.register(register_as, target)
         return self.spark.read.parquet(target)
 
+    def location(self, name: str) -> str | None:
+        """Where a table of this warehouse lies, or None before its first run; an error if the name is another's."""
+        found = table_location(self.spark, self.named(name))
+        if found is not None and not _under(found, self.root):
+            raise ValueError(f"{self.named(name)} belongs to another warehouse: it lies in {found}, not in {self.root}")
+        return found
+
+    def register(self, name: str, path: str, **how) -> None:
+        """Name a folder of this warehouse; see ``register_external``."""
+        self.location(name)
+        register_external(self.spark, self.named(name), path, **how)
+
     # Gold: versioned states behind a name.
     def table_folder(self, name: str) -> str:
         layer, table = name.split(".", 1)
@@ -149,10 +207,12 @@ class Warehouse:
 
     def current(self, name: str) -> DataFrame | None:
         """Current state of a table of this warehouse, or None before its first run."""
-        loc = table_location(self.spark, self.named(name))
-        if loc is None or not _under(loc, self.table_folder(name)):
-            return None
-        return self.spark.table(self.named(name))
+        return None if self.location(name) is None else self.spark.table(self.named(name))
+
+    def snapshot(self, name: str) -> DataFrame | None:
+        """The current state of a table that isn't partitioned, which stays as it is when a newer one is published."""
+        found = self.location(name)
+        return None if found is None else self.spark.read.parquet(found)
 
     def exists(self, name: str) -> bool:
         return self.current(name) is not None
@@ -161,20 +221,59 @@ class Warehouse:
         return f"{self.table_folder(name)}/v{int(time.time() * 1000):014d}-{uuid.uuid4().hex[:8]}"
 
     def publish(self, name: str, df: DataFrame) -> DataFrame:
-        """Write a new state of a table and point its name at it."""
+        """Write a new state of a table and point its name at it.
+
+        Columns that the table didn't have are added; ones that ``df`` lacks become NULL.
+        """
+        current = self.current(name)
         folder = self._new_version_folder(name)
         df.write.mode("errorifexists").parquet(folder)
-        register_external(self.spark, self.named(name), folder)
-        return self.spark.table(self.named(name))
+        known = {c.lower() for c in current.columns} if current is not None else set()
+        new = [f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields if f.name.lower() not in known]
+        if current is not None and new:
+            self.spark.sql(f"ALTER TABLE {_quote(self.named(name))} ADD COLUMNS ({', '.join(new)})")
+        self.register(name, folder)
+        state = self.spark.table(self.named(name))
+        self.states.setdefault(name, []).append((folder, _write_id(state)))
+        return state
+
+    def versions(self, name: str) -> list[DataFrame]:
+        """The states of a table that this object published and didn't remove, newest first."""
+        return [self.spark.read.parquet(folder) for folder, _ in reversed(self.states.get(name, []))]
+
+    def remove_old_versions(self, name: str, keep: int = 2) -> int:
+        """Delete all but the newest states of a table, and return how many.
+
+        Only files that this object wrote are deleted.  Anything else in their
+        folders stays, and so do states of earlier runs.
+        """
+        if keep < 1:
+            raise ValueError("the current state can't be removed")
+        states = self.states.get(name, [])
+        old = states[:-keep]
+        for folder, write_id in old:
+            delete_written(self.spark, folder, write_id)
+            states.remove((folder, write_id))
+        return len(old)
+
+    def leftover_states(self, name: str) -> list[str]:
+        """Folders of earlier states of a table that this object didn't publish."""
+        spark, current = self.spark, self.location(name)
+        path = spark._jvm.org.apache.hadoop.fs.Path(self.table_folder(name))
+        found = path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(path)
+        own = [folder for folder, _ in self.states.get(name, [])]
+        folders = [s.getPath().toString() for s in found if s.isDirectory()]
+        return sorted(f for f in folders if not any(_same_path(f, known) for known in (*own, current)))
 
     def publish_partitions(self, name: str, rows: DataFrame, column: str, touched: list | None = None) -> DataFrame:
         """Replace some partitions of a table partitioned by ``column``.
 
         ``rows`` holds the complete new contents of the ``touched``
-        partitions and nothing else.  They are written to a fresh folder and
-        each touched partition is pointed at its new sub-folder (or dropped
-        from the table when it has no rows left); other partitions keep their
-        folders, so the cost follows the touched partitions, not the table.
+        partitions and nothing else.  They are written to a fresh folder; other
+        partitions keep their folders, so the cost follows the touched
+        partitions, not the table.  The table's name is switched once all
+        partitions of the next state are in place, so a reader sees all of a
+        change or none of it.
         Creates the table on its first publish (``touched`` is not needed
         then: the partitions are discovered from the written folder).
         """
@@ -190,29 +289,26 @@ class Warehouse:
             ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.select(*table_cols).schema.fields)
             namespace = name.split(".")[0]
             spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{namespace}` LOCATION '{layer_folder}'")
-            if spark.catalog.tableExists(name):
-                # Only the catalog entry of an external table goes; its files stay.
-                _require_external(spark, name)
-                spark.sql(f"DROP TABLE {_quote(name)}")
             spark.sql(
                 f"CREATE TABLE {_quote(name)} ({ddl}) USING parquet PARTITIONED BY (`{column}`) LOCATION '{folder}'"
             )
             spark.sql(f"MSCK REPAIR TABLE {_quote(name)}")
             spark.catalog.refreshTable(name)
             return spark.table(name)
-        present = {r[0] for r in spark.sql(f"SHOW PARTITIONS {_quote(name)}").collect()}
-        # Partitions written, from the new folder's file listing (no data is read).
-        written = {f.rsplit("/", 2)[-2] for f in spark.read.schema(rows.schema).parquet(folder).inputFiles()}
-        for value in touched:
-            spec = _partition_spec(column, value)
-            path_part = _partition_path(column, value)
-            if path_part in written:
-                verb = "SET LOCATION" if path_part in present else None
-                if verb:
-                    spark.sql(f"ALTER TABLE {_quote(name)} PARTITION ({spec}) SET LOCATION '{folder}/{path_part}'")
-                else:
-                    spark.sql(f"ALTER TABLE {_quote(name)} ADD PARTITION ({spec}) LOCATION '{folder}/{path_part}'")
-            elif path_part in present:
-                spark.sql(f"ALTER TABLE {_quote(name)} DROP IF EXISTS PARTITION ({spec})")
+        # Where each partition lies, from the file listings (no data is read).
+        lies_in = lambda df: {folder.rsplit("/", 1)[1]: folder for folder in {unquote(f.rsplit("/", 1)[0]) for f in df.inputFiles()}}
+        written = lies_in(spark.read.schema(rows.schema).parquet(folder))
+        touched_paths = {_partition_path(column, value) for value in touched}
+        kept = {part: at for part, at in lies_in(spark.table(name)).items() if part not in touched_paths}
+        # The next state gets its partitions under a name of its own; then the names are switched.
+        next_name = f"{name}_next_{uuid.uuid4().hex[:8]}"
+        spark.sql(f"CREATE TABLE {_quote(next_name)} LIKE {_quote(name)} LOCATION '{folder}'")
+        parts = [f"PARTITION ({_partition_spec(column, part)}) LOCATION '{at}'" for part, at in (kept | written).items()]
+        if parts:
+            spark.sql(f"ALTER TABLE {_quote(next_name)} ADD {' '.join(parts)}")
+        # Only the catalog entry of an external table goes; its files stay.
+        _require_external(spark, name)
+        spark.sql(f"DROP TABLE {_quote(name)}")
+        spark.sql(f"ALTER TABLE {_quote(next_name)} RENAME TO {_quote(name)}")
         spark.catalog.refreshTable(name)
         return spark.table(name)

@@ -56,14 +56,14 @@ def test_a_dataset_without_declarations_is_landed_by_name(spark, scratch):
 
 
 def test_queries_leave_tables_of_other_warehouses_alone(spark, data_dir, scratch):
-    own = Warehouse(spark, f"{scratch}/production")
+    own = Warehouse(spark, f"{scratch}/production", "_production")
     built = star.build_star(spark, str(data_dir / "sf0.001"), own)
-    before = table_location(spark, gold.DIM_CUSTOMERS), built.dim_customers.count()
+    before = table_location(spark, own.named(gold.DIM_CUSTOMERS)), built.dim_customers.count()
     held = star.fact_orders(spark, str(data_dir / "sf0.001"))
     n = held.count()
     customers_without_orders(spark, str(data_dir / "odd")).count()
     star.fact_orders(spark, str(data_dir / "odd")).count()
-    assert (table_location(spark, gold.DIM_CUSTOMERS), own.current(gold.DIM_CUSTOMERS).count()) == before
+    assert (table_location(spark, own.named(gold.DIM_CUSTOMERS)), own.current(gold.DIM_CUSTOMERS).count()) == before
     assert held.count() == n
 
 

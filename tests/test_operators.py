@@ -174,7 +174,7 @@ def test_heavy_hitters_find_every_key_over_the_share(spark):
 def test_rank_in_groups_equals_window_ranks(spark):
     from pyspark.sql import Window
 
-    from goldleaf.operators.ranking import rank_in_groups
+    from goldleaf.operators.ranking import positions_in_groups, rank_in_groups
 
     rows = []
     for i in range(300):
@@ -190,7 +190,7 @@ def test_rank_in_groups_equals_window_ranks(spark):
             "order_id", F.dense_rank().over(w).alias("d"), F.rank().over(w).alias("r"), F.row_number().over(wp).alias("p")
         ).collect()
     }
-    ranked = rank_in_groups(df, "year", "total_amount", "order_id")
+    ranked = rank_in_groups(positions_in_groups(df, "year", "total_amount", "order_id"), "year", "total_amount")
     got = {r.order_id: (r.dense_rank, r.rank, r.row_number) for r in ranked.collect()}
     assert got == expected
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from goldleaf.plans import checks, corrections, estimates, history, pipeline, reports, silver, star
+from goldleaf.plans import checks, corrections, estimates, history, pipeline, reports, retention, segments, silver, star
 from goldleaf.plans import gold
 from goldleaf.functions.sql_functions import register_upper
 from goldleaf.plans.oracles import oracle_queries, oracle_sql, with_curated_tables
@@ -24,6 +24,10 @@ LIBRARY_QUERIES = {
     "register_layer_tables": pipeline.register_layer_tables,
     "product_rule_failures": star.product_rule_failures,
     "products_stage_stream": star.products_stage_stream,
+    "products_stage_rule_log": star.products_stage_rule_log,
+    "remove_old_table_versions": retention.remove_old_table_versions,
+    "customer_rfm_scores": segments.customer_rfm_scores,
+    "customer_region_revenue": segments.customer_region_revenue,
     "gold_key_checks": checks.gold_key_checks,
     "gold_row_counts": star.gold_row_counts,
     "fact_null_key_counts": star.fact_null_key_counts,

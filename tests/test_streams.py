@@ -63,7 +63,7 @@ PRODUCT_SCHEMA = (
 
 
 def test_streamed_history_places_late_change_and_keeps_keys(spark, scratch):
-    wh = Warehouse(spark, scratch)
+    wh = Warehouse(spark, scratch, "_late")
     wh.create_namespaces()
     t1, t2, t3 = (dt.datetime(2024, 1, d) for d in (1, 2, 3))
     silver_dir = f"{scratch}/silver/products"
@@ -99,7 +99,7 @@ def _feed(spark, rows):
 
 
 def test_change_feed_filters_and_applies_in_commit_order(spark, scratch):
-    wh = Warehouse(spark, scratch)
+    wh = Warehouse(spark, scratch, "_feed")
     wh.create_namespaces()
     feed = f"{scratch}/feed"
     schema = _feed(spark, []).schema
@@ -119,7 +119,7 @@ def test_change_feed_filters_and_applies_in_commit_order(spark, scratch):
 
 
 def test_daily_totals_update_past_days_when_late_rows_land(spark, scratch):
-    wh = Warehouse(spark, scratch)
+    wh = Warehouse(spark, scratch, "_totals")
     wh.create_namespaces()
     landing = f"{scratch}/landing"
     _orders(spark, 3, 0, dt.datetime(2024, 1, 6)).write.parquet(f"{landing}/orders/a")
