@@ -59,6 +59,10 @@ class Pieces:
         return len(self.model.tokenize(self.written(piece)))
 
 
+#: Single characters that a tokenizer which drops white space drops, but for the blank.
+WHITE_SPACE = r"[\t\n\v\f\r\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+
 class ByPiece:
     """What a tokenizer makes of texts, put together from what it makes of their pieces.
 
@@ -73,8 +77,8 @@ class ByPiece:
         self.known: dict[str, bytes] = {}
         pattern = self.pieces.pattern.pattern.replace(r"[^\s", r"[^\s\pZ\x{85}")
         self.mark_ends = pattern.replace(r"\p{L}", r"\pL").replace(r"\p{N}", r"\pN")
-        #: Rare white space, letters whose lower case depends on others or is longer, and special strings.
-        self.rare = r"[\t\v\f\r\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{3A3}\x{130}]|" + self.pieces.special.pattern
+        #: Letters whose lower case depends on others or is longer, and special strings.
+        self.rare = r"[\x{3A3}\x{130}]|" + self.pieces.special.pattern
 
     def learn(self, pieces: list[str]) -> None:
         """Adds pieces to ``known``."""
@@ -91,7 +95,7 @@ class ByPiece:
         return [out[i] if i in out else self.whole(t) for i, t in enumerate(texts)]
 
     def joined(self, texts: list[str]) -> list[bytes]:
-        lower = pc.utf8_lower(pc.replace_substring(pa.array(texts, pa.string()), "\n", " "))
+        lower = pc.utf8_lower(pc.replace_substring_regex(pa.array(texts, pa.string()), WHITE_SPACE, " "))
         # A blank after each piece: what is left between two blanks is a piece, or nothing where the text had a blank.
         split = pc.split_pattern(pc.replace_substring_regex(lower, self.mark_ends, r"\0 "), " ")
         ends = split.offsets.to_numpy()[1:] - split.offsets[0].as_py()
