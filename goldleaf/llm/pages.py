@@ -20,7 +20,7 @@ PATHS = 3
 NEARLY_ALL = 0.8
 
 #: Markup without text of its own; what stands between these tags isn't looked at.
-SILENT = "script|style|noscript|template|svg|math|iframe|object|textarea|select|title|video|audio|canvas"
+SILENT = "script|style|noscript|template|svg|annotation|annotation-xml|iframe|object|textarea|select|button|title|video|audio|canvas"
 _ATTRIBUTES = r"""(?:[^>"']++|"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))*+"""
 TAG = re.compile(rf"<!--.*?(?:-->|\Z)|<({SILENT})\b{_ATTRIBUTES}>.*?(?:</\1\s*+>|\Z)|<(/?)([a-z][a-z0-9:-]*+)({_ATTRIBUTES})(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)", re.S | re.I)
 NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
@@ -29,11 +29,21 @@ CONTAINERS = set("article aside blockquote body dialog div fieldset figure foote
 BLOCKS = CONTAINERS | set("address br-block caption center dd dl dt figcaption h1 h2 h3 h4 h5 h6 hr li p pre summary tbody td tfoot th thead tr head html".split())
 #: Parts of a page that are never its article.
 ASIDE = set("aside dialog footer form menu nav".split())
-ASIDE_NAMES = re.compile(
-    r"(?:[a-z0-9]+[-_])*?(?:ad|ads|advert|advertisement|adverts|banner|breadcrumb|breadcrumbs|comment|comments|commentlist|consent|cookie|cookies|disqus|footer|gdpr|masthead|menu|modal|"
-    r"nav|navbar|navigation|newsletter|notice|notices|popup|promo|related|replies|respond|share|sharing|sidebar|signup|social|sponsor|sponsored|subscribe|toolbar|widget)(?:[-_][a-z0-9]+)*"
+_WHAT = (
+    "ad|ads|advert|advertisement|adverts|banner|breadcrumb|breadcrumbs|comment|comments|commentlist|consent|cookie|cookies|disqus|footer|gdpr|masthead|menu|modal|"
+    "nav|navbar|navigation|newsletter|notice|notices|popup|promo|related|replies|respond|share|sharing|sidebar|signup|social|sponsor|sponsored|subscribe|toolbar|widget"
 )
-NOT_ASIDE = re.compile(r"with|has|no[-_]|content|main")
+#: Other words may follow only if they tell of layout: related-posts is an aside, related-work a part of an article.
+_LAYOUT = (
+    "area|articles|bar|block|body|bottom|box|buttons|column|container|content|form|group|icons|inner|item|items|left|links|list|main|media|outer|panel|policy|posts|"
+    "primary|right|row|secondary|section|slot|stories|text|thread|top|unit|widget|widgets|wrap|wrapper|[0-9]+"
+)
+ASIDE_NAMES = re.compile(rf"(?:[a-z0-9]+[-_]+)*?(?:{_WHAT})(?:[-_]+(?:{_LAYOUT}|{_WHAT}))*")
+#: Names of what surrounds or stands beside an aside.
+NOT_ASIDE = re.compile(r"with|has|no[-_]|(?:content|main)[-_]+sidebar[-_]+wrap")
+ARTICLE_NAMES = re.compile(r"(?:[a-z0-9]+[-_]+)*?(?:article|entry|hentry|post|story)(?:[-_]+(?:body|content|detail|main|text|wrapper|[0-9]+))*")
+#: A form that holds one of these is the whole page's, not one to fill in.
+PAGE_PARTS = set("article footer h1 header main nav".split())
 
 
 class Page:
@@ -44,9 +54,16 @@ class Page:
     """
 
     def __init__(self, html: str) -> None:
+        wrappers: set[int] = set()
+        while found := self._read(html, wrappers) - wrappers:
+            wrappers |= found
+
+    def _read(self, html: str, wrappers: set[int]) -> set[int]:
+        """Read the page, taking these containers for no asides; return forms that turn out to hold a page."""
+        holding: set[int] = set()
         self.blocks: list[tuple[str, float, bool]] = []
         self.containers: list[list] = [["", -1, 0, 0]]
-        stack = [("", 0, False)]  # tag, container, aside
+        stack = [("", 0, False, False)]  # tag, container, whether it is or lies in an aside, or in an article
         text: list[str] = []
         linked, in_link, at = 0, False, 0
 
@@ -71,10 +88,14 @@ class Page:
             elif name in BLOCKS:
                 flush()
                 in_link = False
+                if name in PAGE_PARTS and not tag[2]:
+                    holding |= {s[1] for s in stack if s[0] == "form"}
                 if name in CONTAINERS and not tag[2]:
-                    names, aside = self._names(name, tag[4], stack)
+                    names, aside, article = self._names(name, tag[4], stack)
+                    if len(self.containers) in wrappers:
+                        aside = stack[-1][2]
                     self.containers.append([f"{self.containers[stack[-1][1]][0]}>{names}", stack[-1][1], len(self.blocks), -1])
-                    stack.append((name, len(self.containers) - 1, aside))
+                    stack.append((name, len(self.containers) - 1, aside, article))
                 elif name in CONTAINERS and any(s[0] == name for s in stack):
                     while True:
                         closed = stack.pop()
@@ -83,20 +104,22 @@ class Page:
                             break
         text.append(html[at:])
         flush()
-        for _, i, _ in stack:
+        for _, i, *_ in stack:
             self.containers[i][3] = len(self.blocks)
+        return holding
 
     @staticmethod
-    def _names(tag: str, attributes: str, stack: list) -> tuple[str, bool]:
-        """A container's tag with its classes, numbers generalised, and whether it is an aside or in one."""
+    def _names(tag: str, attributes: str, stack: list) -> tuple[str, bool, bool]:
+        """A container's tag with its classes, numbers generalised; whether it is or lies in an aside, and in an article."""
         found = {m[1].lower(): (m[2] or m[3] or m[4] or "").lower().split() for m in NAMES.finditer(attributes)}
         classes = ".".join([tag, *sorted({re.sub(r"\d+", "#", c) for c in found.get("class", [])})])
-        within = any(s[0] in ("article", "main") for s in stack)
-        aside = stack[-1][2] or tag in ASIDE or tag == "header" and not within
+        named = [x for names in found.values() for x in names]
+        *_, outside, within = stack[-1]
+        aside = outside or tag in ASIDE or tag == "header" and not within
         if tag not in ("body", "main", "article"):
-            named = [x for names in found.values() for x in names]
             aside = aside or any(ASIDE_NAMES.fullmatch(x) and not NOT_ASIDE.search(x) for x in named)
-        return classes, aside
+        article = within or tag in ("article", "main") or tag != "body" and any(map(ARTICLE_NAMES.fullmatch, named))
+        return classes, aside, article
 
     def score(self, container: int) -> float:
         """The length of a container's text outside asides and links."""
@@ -125,13 +148,18 @@ class Page:
         return any(not aside and links < 0.5 for _, links, aside in self.blocks[first:start] + self.blocks[end:last])
 
     def text(self, paths: list[str]) -> str:
-        """The text of all containers with the first of these paths that has any, else of the page's own best one."""
+        """The text of all containers with the first of these paths that holds the page's article, else of the page's own best one.
+
+        A path that has less than half the text of the best container holds a teaser here.
+        """
+        best = self.best()
         for path in paths:
             found = [i for i, c in enumerate(self.containers) if c[0] == path]
-            if any(self.score(i) for i in found):
+            score = sum(map(self.score, found))
+            if score and 2 * score >= self.score(best):
                 break
         else:
-            found = [self.best()]
+            found = [best]
         return "\n".join(text for i in found for text, _, aside in self.blocks[slice(*self.containers[i][2:])] if not aside)
 
 
@@ -142,7 +170,8 @@ def main_text(pages: DataFrame) -> DataFrame:
     its text; numbers in classes count as equal.  Votes are summed up by host, and
     all pages are extracted by their host's winning paths, or where a page has none
     of them by its own vote.  A block's white space is turned into single blanks,
-    blocks are joined by line ends.  A null or empty page gives an empty text; pages
+    blocks are joined by line ends.  Of paths with equally many votes the first in
+    the order of characters wins.  Very long pages are read whole.  A null or empty page gives an empty text; pages
     without a url vote together.  Repeated rows give repeated rows; other columns
     are ignored.
     """

@@ -113,7 +113,7 @@ def test_crowded_blocks_lose_no_link(spark, distance):
 
 def test_prefix_counts_and_ids_are_those_of_the_library(tokenizer):
     rnd = random.Random(1)
-    parts = ["don't", "<|endoftext|>", "'re", "!!'s", "É", "é", "İ", "Σ", "ΑΣ", " ", "漢字", "한국어", "123", "<|end", "\t", "thth", "ation", "😀", "ß", " ", "\n", "x" * 40]
+    parts = ["don't", "<|endoftext|>", "'re", "!!'s", "É", "é", "İ", "Σ", "ΑΣ", " ", "漢字", "한국어", "\xa0", "\r\n", "\u3000", "\x85", "\v", "123", "<|end", "\t", "thth", "ation", "😀", "ß", " ", "\n", "x" * 40]
     made = ["".join(rnd.choice(parts) for _ in range(rnd.randint(0, 12))) for _ in range(200)]
     library, counter = Tokenizer.from_str(tokenizer), tokens.PrefixCounts(tokenizer)
     count = lambda t: len(library.encode(t, add_special_tokens=False).ids)
@@ -242,6 +242,32 @@ def test_pages_keep_all_sections_of_an_article(spark):
     assert got == {i: "\n".join(f"Part {k}" for k in range(n)) for i, n in enumerate(counts)}
 
 
+LONG = "many words of the article " * 20
+LAYOUTS = {
+    "a page within one form": ('<form><nav><a href="/">Home</a></nav><div class="post"><h1>Title</h1><p>{0}</p></div><footer>f</footer></form>', "Title\n..."),
+    "a form to fill in": ('<div class="post"><p>{0}</p><form><p>Your name, please</p></form></div>', "..."),
+    "a title in a header": ('<header>Site</header><div class="post"><header><h1>Title</h1></header><p>{0}</p></div>', "Title\n..."),
+    "formulas": ("<article><p>{0}</p><p>So <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds.</p></article>", "...\nSo x=2 holds."),
+    "sections named like asides": ('<article><p>{0}</p><div class="related-work"><p>Others</p></div><div id="social-history"><p>Society</p></div></article>', "...\nOthers\nSociety"),
+    "asides named like content": (
+        '<article><div class="main-nav"><p>Go</p></div><p>{0}</p><div class="sidebar-content"><p>Side</p></div><button>Press</button><div class="footer-content"><p>Foot</p></div></article>', "...",
+    ),
+}
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_pages_of_many_layouts_give_their_article(layout):
+    html, expected = LAYOUTS[layout]
+    assert pages.Page(f"<body>{html.format(LONG)}</body>").text([]).replace(LONG.strip(), "...") == expected
+
+
+def test_a_winning_path_that_holds_a_teaser_is_passed_over(spark):
+    usual, other = '<body><div class="lead"><p>{0}</p></div>', '<body><div class="lead"><p>A teaser</p></div><div class="story"><p>{0}</p></div>'
+    rows = [(i, "http://h.example/", (other if i == 5 else usual).format(LONG)) for i in range(6)]
+    got = {r.page_id: r.text for r in pages.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert LONG.strip() in got[5] and len(set(got.values())) <= 2
+
+
 def test_licence_notices_are_named_and_other_texts_are_not(spark):
     other = [f"The {w} fisher showed a license to the driver of bus {w}." for w in COMMON]
     docs = [(1, "x\nReleased under the MIT License."), (2, "Licensed under the Apache License, Version 2.0."), (3, "\n".join(other)), (4, None), (5, "")]
