@@ -36,7 +36,7 @@ GRAM = 16
 #: Strings handled at once, so that a very long text needs no more memory than others.
 SLICE = 1 << 20
 #: Bytes of text that a shard holds on average; a task loads one shard at a time.
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 4 << 20
 NO_ID = np.iinfo(np.int64).max
 LONGEST_WIDTH = 64 + GRAM - 1  # the strings of an anchor are marked in 64 bits
 
