@@ -4,31 +4,41 @@ from __future__ import annotations
 
 import string
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from goldleaf.llm.arrays import ranges, words_at
 from goldleaf.llm.tables import written
 from goldleaf.llm.tokens import parts_of
 
 ORDER = 5
-SYMBOLS = 32
-BITS = 5
+SYMBOLS = 64
+BITS = 6
+BLANK, AGAIN, NONE = 26, 31, 255
 #: A document is worse than trusted ones if its perplexity is above this quantile of theirs.  Of 298 bad and 1681 good
 #: documents that had no part in model or thresholds, 0.99 misjudged the fewest: 24 and 15 (0.98: 17 and 27, 0.995: 35 and 13).
 QUANTILE = 0.99
+#: Counts of small corpora can ask for no discount at all, which would leave nothing for what wasn't seen.
+LEAST_DISCOUNT = 0.1
 SLICE = 1 << 22
 #: So many neighbouring ids make a block, for which n-grams are looked up together.
 BLOCK = 8192
 
 
 def _symbols() -> np.ndarray:
-    """Small letters and the blank are symbols; capitals, digits, punctuation, other signs and bytes of other letters one each."""
-    table = np.full(256, 31, np.uint8)
+    """The symbol of each byte.
+
+    Small letters and the blank are symbols; capitals, digits, punctuation and other signs one each.  Other scripts' letters
+    are told apart by the low five bits of their later bytes, which capitals share with small letters in Latin, Greek and Cyrillic.
+    """
+    table = np.full(256, NONE, np.uint8)
     table[:128] = 30
-    for chars, first, step in ((string.ascii_lowercase, 0, 1), (string.whitespace, 26, 0), (string.ascii_uppercase, 27, 0), (string.digits, 28, 0), (".,;:!?'\"()-", 29, 0)):
+    table[128:192] = 32 + np.arange(64) % 32
+    for chars, first, step in ((string.ascii_lowercase, 0, 1), (string.whitespace, BLANK, 0), (string.ascii_uppercase, 27, 0), (string.digits, 28, 0), (".,;:!?'\"()-", 29, 0)):
         for i, c in enumerate(chars):
             table[ord(c)] = first + i * step
     return table
@@ -37,12 +47,32 @@ def _symbols() -> np.ndarray:
 SYMBOL = _symbols()
 
 
+def symbols_of(text: str) -> np.ndarray:
+    """A text's symbols, where a word that repeats the one before is the single symbol AGAIN.
+
+    Letters alone can't show such repeats, as each copy is spelled like a word.  Words
+    count as equal if their length, first eight and last eight bytes are.
+    """
+    data = np.frombuffer(text.encode() + b" " * 8, np.uint8)
+    found = SYMBOL[data]
+    edges = np.flatnonzero(np.diff(found != BLANK, prepend=False))
+    starts, ends = edges[::2], edges[1::2]
+    eight, length = words_at(data), ends - starts
+    own = np.uint64(2**64 - 1) >> (64 - 8 * np.minimum(length, 8)).astype(np.uint64)
+    marks = np.stack([length.astype(np.uint64), eight[starts] & own, eight[np.maximum(ends - 8, starts)] & own])
+    again = np.flatnonzero((marks[:, 1:] == marks[:, :-1]).all(axis=0)) + 1
+    found[ranges(starts[again], length[again])] = NONE
+    found[starts[again]] = AGAIN
+    found = found[:-8]
+    return found[found != NONE]
+
+
 def ngrams(texts: list[str]) -> tuple[Iterator[np.ndarray], np.ndarray]:
     """The number of each symbol with those before it, in slices, and where texts end; a text begins after blanks."""
-    blank = b" " * (ORDER - 1)
-    data = [blank + t.encode() for t in texts]
+    blank = np.full(ORDER - 1, BLANK, np.uint8)
+    data = [np.concatenate([blank, symbols_of(t)]) for t in texts]
     ends = np.cumsum([len(d) for d in data])
-    symbols = SYMBOL[np.frombuffer(b"".join(data) + blank, np.uint8)]
+    symbols = np.concatenate([*data, blank])
 
     def slices() -> Iterator[np.ndarray]:
         for i in range(0, int(ends[-1]), SLICE):
@@ -55,8 +85,8 @@ def ngrams(texts: list[str]) -> tuple[Iterator[np.ndarray], np.ndarray]:
     return slices(), ends
 
 
-def log_likelihoods(texts: list[str], log_p: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sum of log_p over each text's n-grams, and their number."""
+def log_likelihoods(texts: list[str], known: np.ndarray, log_p: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sum of log_p over each text's n-grams, all of which are among the sorted ``known`` ones, and their number."""
     parts, ends = ngrams(texts)
     size = np.diff(ends, prepend=0) - (ORDER - 1)
     # The last numbers of a text's stretch belong to the blanks before the next.
@@ -64,7 +94,7 @@ def log_likelihoods(texts: list[str], log_p: np.ndarray) -> tuple[np.ndarray, np
     edges = np.stack([first, first + size])
     up_to, total, at = np.zeros(edges.shape), 0.0, 0
     for part in parts:
-        sums = total + np.cumsum(log_p[part], dtype=np.float64)
+        sums = total + np.cumsum(log_p[np.searchsorted(known, part)], dtype=np.float64)
         here = (edges > at) & (edges <= at + len(part))
         up_to[here] = sums[edges[here] - at - 1]
         total, at = sums[-1], at + len(part)
@@ -115,7 +145,7 @@ def discounts(level: DataFrame) -> Column:
     """What is taken off a count n: more from 2 and from 3 or above than from 1, by how many n-grams occur once to four times."""
     n = [max(1, x) for x in level.agg(*[F.count_if(F.col("n") == k) for k in range(1, 5)]).first()]
     y = n[0] / (n[0] + 2 * n[1])
-    once, twice, more = (min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.0), float(k)) for k in (1, 2, 3))
+    once, twice, more = (min(max(k - (k + 1) * y * n[k] / n[k - 1], LEAST_DISCOUNT), float(k)) for k in (1, 2, 3))
     return F.when(F.col("n") == 0, 0.0).when(F.col("n") == 1, once).when(F.col("n") == 2, twice).otherwise(more)
 
 
@@ -124,7 +154,7 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     Documents that ``labels`` (doc_id, quality) gives quality 1 are trusted.  One
     half of them trains the model, the other, which it hasn't seen, sets the
-    thresholds.  A document is kept if its perplexity, by byte, isn't above the
+    thresholds.  A document is kept if its perplexity, by symbol, isn't above the
     QUANTILE of trusted documents of its language.  Where these are too few to have
     documents above it, that of all languages holds if it is higher.
 
@@ -163,17 +193,27 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
     answers = questions.join(scored_ngrams, "ngram").select("block", "ngram", F.log("p").cast("float").alias("log_p"))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        log_p = np.zeros(SYMBOLS**ORDER, np.float32)
+        block, known, log_p = None, [], []
         for batch in batches:
-            answer = batch.filter(batch.column("ngram").is_valid())
-            log_p[answer.column("ngram").to_numpy(zero_copy_only=False)] = answer.column("log_p").to_numpy(zero_copy_only=False)
-            for part in parts_of(batch.filter(batch.column("text").is_valid())):
-                sums, size = log_likelihoods(part.column("text").to_pylist(), log_p)
-                values = pa.array(np.exp(-sums / np.maximum(size, 1)), mask=size == 0)
-                yield pa.record_batch([part.column("doc_id"), part.column("lang"), values], ["doc_id", "lang", "perplexity"])
-
-    # In every task a block's answers come before its texts.
-    dealt = rows.unionByName(answers, allowMissingColumns=True).repartition("block").sortWithinPartitions("block", F.col("text").isNotNull())
+            blocks = batch.column("block").to_numpy()
+            cuts = [0, *np.flatnonzero(np.diff(blocks)) + 1, len(blocks)]
+            for start, stop in pairwise(cuts):
+                if blocks[start] != block:
+                    block, known, log_p = blocks[start], [], []
+                rows = batch.slice(start, stop - start)
+                answer = rows.filter(rows.column("ngram").is_valid())
+                known.append(answer.column("ngram").to_numpy(zero_copy_only=False).astype(np.uint32))
+                log_p.append(answer.column("log_p").to_numpy(zero_copy_only=False).astype(np.float32))
+                if len(answer) == len(rows):
+                    continue
+                known, log_p = [np.concatenate(known)], [np.concatenate(log_p)]
+                for part in parts_of(rows.slice(len(answer))):
+                    sums, size = log_likelihoods(part.column("text").to_pylist(), known[0], log_p[0])
+                    values = pa.array(np.exp(-sums / np.maximum(size, 1)), mask=size == 0)
+                    yield pa.record_batch([part.column("doc_id"), part.column("lang"), values], ["doc_id", "lang", "perplexity"])
+
+    # In every task a block's answers come before its texts, in order.
+    dealt = rows.unionByName(answers, allowMissingColumns=True).repartition("block").sortWithinPartitions("block", F.col("text").isNotNull(), "ngram")
     scores = written(dealt.mapInArrow(scored, "doc_id long, lang string, perplexity double"), "perplexity")
     known = scores.join(good.where("NOT trains"), F.col("doc_id") == F.col("trusted"), "left_semi")
     of_all = known.agg(F.percentile_approx("perplexity", QUANTILE, 10_000).alias("of_all"))

@@ -281,6 +281,25 @@ def test_licence_notices_of_two_words_are_found(spark):
     assert dict(map(tuple, found)) == {p: f for p, f in short.items() if f}
 
 
+def test_notices_of_further_families_are_found(spark):
+    notices = {
+        "Released under the ISC License.": "isc", "SPDX-License-Identifier: ISC": "isc",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License v2.0": "epl",
+        "Licensed under the Eclipse Public License, version 2.0.": "epl", "This work is in the public domain.": "public-domain",
+        "This is free and unencumbered software released into the public domain.": "public-domain", "Veröffentlicht unter der MIT-Lizenz.": "mit",
+        "The eclipse was seen by the public": None, "Public parks in the domain of the duke": None, "Er kam mit der Lizenz unter dem Arm.": None,
+    }
+    found = licenses.scan(frame(spark, [(1, "\n".join(notices)), *texts(60)[:60]])).select("paragraph", "family").collect()
+    assert dict(map(tuple, found)) == {p: f for p, f in notices.items() if f}
+
+
+def test_the_unknown_class_is_drawn_from_lines_that_only_look_like_notices(spark):
+    near = [f"The public {w} of the foundation has a license" for w in COMMON]
+    docs = frame(spark, [(1, "\n".join([*near, "Released under the MIT License.", "Nothing of the kind"]))])
+    drawn = [r.paragraph for r in licenses.others(licenses.paragraphs(docs)).collect()]
+    assert sorted(drawn) == sorted([*near, "Nothing of the kind"])
+
+
 def test_perplexity_parts_junk_from_text_it_was_not_trained_on(spark, data_dir):
     read = lambda name: spark.read.parquet(str(data_dir / "sf0.01" / f"{name}.parquet"))
     labels = read("labels")
@@ -314,7 +333,7 @@ def test_probabilities_are_those_of_kneser_ney_smoothing(spark):
     def discount(k, c):
         of = [max(1, sum(x == i for x in levels[k].values())) for i in range(1, 5)]
         i = min(c, 3)
-        return min(max(i - (i + 1) * of[0] / (of[0] + 2 * of[1]) * of[i] / of[i - 1], 0), i) if c else 0
+        return min(max(i - (i + 1) * of[0] / (of[0] + 2 * of[1]) * of[i] / of[i - 1], perplexity.LEAST_DISCOUNT), i) if c else 0
 
     def p(k, g):
         if not k:
@@ -328,15 +347,46 @@ def test_probabilities_are_those_of_kneser_ney_smoothing(spark):
     assert sum(got[context + i] for i in range(perplexity.SYMBOLS)) == pytest.approx(1)
 
 
+def plain_symbols(text):
+    """The symbols of a text without runs of blanks, word by word."""
+    out, before = [], None
+    for word in re.split("([ \n])", text):
+        own = [perplexity.AGAIN] if word == before and word not in " \n" else [int(perplexity.SYMBOL[b]) for b in word.encode()]
+        before = before if word in (" ", "\n") else word
+        out += [x for x in own if x != perplexity.NONE]
+    return out
+
+
+def test_symbols_show_repeated_words_and_letters_of_other_scripts():
+    for text in ["", "a", "the the then then the", "слово слово слова", "é è\né É x", "extraordinarily extraordinarily ordinary", " of of", "ab ab\nab abc abd"]:
+        assert perplexity.symbols_of(text).tolist() == plain_symbols(text), text
+    assert len(set(perplexity.symbols_of("абвгдежзийклмнопрстуфхцчшщъыьэюя").tolist())) == 32
+    assert perplexity.symbols_of("ΑΩЖЯÉ").tolist() == perplexity.symbols_of("αωжяé").tolist()
+
+
 def test_likelihoods_are_sums_over_each_text(monkeypatch):
     monkeypatch.setattr(perplexity, "SLICE", 7)
-    log_p = np.random.default_rng(0).random(perplexity.SYMBOLS**perplexity.ORDER).astype(np.float32)
-    made = ["", "a text of some length", "é", "", "another"]
-    sums, size = perplexity.log_likelihoods(made, log_p)
+    made = ["", "a text of some length", "é", "", "another another"]
+    known, _ = perplexity.distinct_ngrams(made, np.zeros(len(made), bool))
+    log_p = np.random.default_rng(0).random(len(known)).astype(np.float32)
+    of = dict(zip(known.tolist(), log_p.tolist(), strict=True))
+    sums, size = perplexity.log_likelihoods(made, known, log_p)
     for text, total, n in zip(made, sums, size, strict=True):
-        symbols = [26] * (perplexity.ORDER - 1) + [int(perplexity.SYMBOL[b]) for b in text.encode()]
-        numbers = [sum(x << perplexity.BITS * (perplexity.ORDER - 1 - k) for k, x in enumerate(symbols[i : i + perplexity.ORDER])) for i in range(len(text.encode()))]
-        assert n == len(numbers) and total == pytest.approx(sum(float(log_p[g]) for g in numbers))
+        symbols = [perplexity.BLANK] * (perplexity.ORDER - 1) + plain_symbols(text)
+        numbers = [sum(x << perplexity.BITS * (perplexity.ORDER - 1 - k) for k, x in enumerate(symbols[i : i + perplexity.ORDER])) for i in range(len(symbols) - perplexity.ORDER + 1)]
+        assert n == len(numbers) and total == pytest.approx(sum(of[g] for g in numbers))
+
+
+def test_junk_in_cyrillic_letters_is_told_from_prose(spark):
+    rnd = random.Random(5)
+    # Made up for the test: sentences of usual words, one word over and over, and letters by chance.
+    usual = "город река старый дом люди пришли вечером когда было темно они видели свет на другом берегу и молча ждали утра потом снова пошли дальше".split()
+    prose = lambda: " ".join(" ".join(rnd.sample(usual, 12)) + "." for _ in range(12))
+    docs = [(i, prose()) for i in range(300)]
+    junk = {1000: "город " * 400, 1001: "свет " * 400, 1002: " ".join("".join(rnd.choice("абвгдежзиклмнопрстуфхцчшщыьэюя") for _ in range(6)) for _ in range(200))}
+    labels = spark.createDataFrame([(i, 1) for i in range(200)], "doc_id long, quality int")
+    kept = {r.doc_id: r.kept for r in perplexity.judge(frame(spark, [*docs, *junk.items()]), labels).collect()}
+    assert not any(kept[i] for i in junk) and sum(kept[i] for i in range(200, 300)) >= 95
 
 
 def test_empty_tables_give_empty_results(spark, tokenizer):
