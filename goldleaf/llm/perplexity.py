@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -85,8 +85,21 @@ def ngrams(texts: list[str]) -> tuple[Iterator[np.ndarray], np.ndarray]:
     return slices(), ends
 
 
-def log_likelihoods(texts: list[str], known: np.ndarray, log_p: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sum of log_p over each text's n-grams, all of which are among the sorted ``known`` ones, and their number."""
+def lookup(known: np.ndarray, log_p: np.ndarray, places: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """What gives the log_p of any of the sorted ``known`` n-grams, from a table with a row for each context.
+
+    ``places``, which has a number for every possible context, serves one lookup after another.
+    """
+    contexts = known >> np.uint32(BITS)
+    row = np.cumsum(np.diff(contexts, prepend=contexts[:1]) != 0)
+    places[contexts] = row
+    table = np.zeros((row[-1] + 1, SYMBOLS), np.float32)
+    table[row, known % SYMBOLS] = log_p
+    return lambda numbers: table.ravel()[places[numbers >> np.uint32(BITS)] * SYMBOLS + numbers % np.uint32(SYMBOLS)]
+
+
+def log_likelihoods(texts: list[str], log_p: Callable[[np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The sum of log_p over each text's n-grams, and their number."""
     parts, ends = ngrams(texts)
     size = np.diff(ends, prepend=0) - (ORDER - 1)
     # The last numbers of a text's stretch belong to the blanks before the next.
@@ -94,7 +107,7 @@ def log_likelihoods(texts: list[str], known: np.ndarray, log_p: np.ndarray) -> t
     edges = np.stack([first, first + size])
     up_to, total, at = np.zeros(edges.shape), 0.0, 0
     for part in parts:
-        sums = total + np.cumsum(log_p[np.searchsorted(known, part)], dtype=np.float64)
+        sums = total + np.cumsum(log_p(part), dtype=np.float64)
         here = (edges > at) & (edges <= at + len(part))
         up_to[here] = sums[edges[here] - at - 1]
         total, at = sums[-1], at + len(part)
@@ -193,22 +206,23 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
     answers = questions.join(scored_ngrams, "ngram").select("block", "ngram", F.log("p").cast("float").alias("log_p"))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, known, log_p = None, [], []
+        block, known, log_p, look = None, [], [], None
+        places = np.zeros(SYMBOLS ** (ORDER - 1), np.int32)
         for batch in batches:
             blocks = batch.column("block").to_numpy()
             cuts = [0, *np.flatnonzero(np.diff(blocks)) + 1, len(blocks)]
             for start, stop in pairwise(cuts):
                 if blocks[start] != block:
-                    block, known, log_p = blocks[start], [], []
+                    block, known, log_p, look = blocks[start], [], [], None
                 rows = batch.slice(start, stop - start)
                 answer = rows.filter(rows.column("ngram").is_valid())
                 known.append(answer.column("ngram").to_numpy(zero_copy_only=False).astype(np.uint32))
                 log_p.append(answer.column("log_p").to_numpy(zero_copy_only=False).astype(np.float32))
                 if len(answer) == len(rows):
                     continue
-                known, log_p = [np.concatenate(known)], [np.concatenate(log_p)]
+                look = look or lookup(np.concatenate(known), np.concatenate(log_p), places)
                 for part in parts_of(rows.slice(len(answer))):
-                    sums, size = log_likelihoods(part.column("text").to_pylist(), known[0], log_p[0])
+                    sums, size = log_likelihoods(part.column("text").to_pylist(), look)
                     values = pa.array(np.exp(-sums / np.maximum(size, 1)), mask=size == 0)
                     yield pa.record_batch([part.column("doc_id"), part.column("lang"), values], ["doc_id", "lang", "perplexity"])
 

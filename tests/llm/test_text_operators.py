@@ -370,7 +370,7 @@ def test_likelihoods_are_sums_over_each_text(monkeypatch):
     known, _ = perplexity.distinct_ngrams(made, np.zeros(len(made), bool))
     log_p = np.random.default_rng(0).random(len(known)).astype(np.float32)
     of = dict(zip(known.tolist(), log_p.tolist(), strict=True))
-    sums, size = perplexity.log_likelihoods(made, known, log_p)
+    sums, size = perplexity.log_likelihoods(made, perplexity.lookup(known, log_p, np.zeros(perplexity.SYMBOLS ** (perplexity.ORDER - 1), np.int32)))
     for text, total, n in zip(made, sums, size, strict=True):
         symbols = [perplexity.BLANK] * (perplexity.ORDER - 1) + plain_symbols(text)
         numbers = [sum(x << perplexity.BITS * (perplexity.ORDER - 1 - k) for k, x in enumerate(symbols[i : i + perplexity.ORDER])) for i in range(len(symbols) - perplexity.ORDER + 1)]
