@@ -42,13 +42,13 @@ def bronze_rows(spark: SparkSession, source_dir: str, dataset: str) -> DataFrame
 
 # Orders ---------------------------------------------------------------------
 
-def latest_order_rows(bronze: DataFrame) -> DataFrame:
-    """One bronze row per order_id: the latest landing, then a fixed tie-break."""
+def latest_order_rows(bronze: DataFrame, *per: str) -> DataFrame:
+    """One bronze row per order_id (and per value of the ``per`` columns): the latest landing, then a fixed tie-break."""
     order = [
         *desc_last("landed_at", "source_file"),
         *asc_last("total_amount", "quantity", "customer_id", "product_id", "order_date"),
     ]
-    return keep_first(bronze, ["order_id"], order)
+    return keep_first(bronze, ["order_id", *per], order)
 
 
 def silver_orders_frame(bronze: DataFrame, *landing: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from goldleaf.plans import checks, corrections, estimates, history, pipeline, reports, retention, segments, silver, star
+from goldleaf.plans import checks, corrections, estimates, history, pipeline, recommendations, reports, restatements, retention, segments, silver, star
 from goldleaf.plans import gold
 from goldleaf.functions.sql_functions import register_upper
 from goldleaf.plans.oracles import oracle_queries, oracle_sql, with_curated_tables
@@ -28,6 +28,8 @@ LIBRARY_QUERIES = {
     "remove_old_table_versions": retention.remove_old_table_versions,
     "customer_rfm_scores": segments.customer_rfm_scores,
     "customer_region_revenue": segments.customer_region_revenue,
+    "monthly_revenue_restatements": restatements.monthly_revenue_restatements,
+    "customers_also_bought": recommendations.customers_also_bought,
     "gold_key_checks": checks.gold_key_checks,
     "gold_row_counts": star.gold_row_counts,
     "fact_null_key_counts": star.fact_null_key_counts,
