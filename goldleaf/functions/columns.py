@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 DAY_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 # Integer text: white space, an optional minus sign and ASCII digits, white space.
 INTEGER_TEXT_PATTERN = r"^\s*(-?[0-9]+)\s*$"
+# Number text: sign, digits, fraction and exponent, with white space around.
+NUMBER_TEXT_PATTERN = r"^\s*([+-]?)([0-9]+)(?:\.([0-9]+))?(?:[eE]([+-]?[0-9]+))?\s*$"
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -60,6 +62,21 @@ def strict_int(text: str | Column, kind: str = "int") -> Column:
     return F.when(digits != "", digits.try_cast(kind)).otherwise(F.lit(None).cast(kind))
 
 
+def whole_number(text: str | Column) -> Column:
+    """An INT for number text of any notation whose value is whole and in range, else NULL; ``3.0`` is 3, ``1e2`` is 100.
+
+    Works on the digits, so no value is rounded to a whole one.
+    """
+    sign, whole, fraction, exponent = (F.regexp_extract(col_(text), NUMBER_TEXT_PATTERN, i) for i in range(1, 5))
+    digits = F.concat(whole, fraction)
+    without_zeros = F.regexp_replace(digits, "0+$", "")
+    significant = F.regexp_replace(without_zeros, "^0+", "")
+    # Zeros to add to the significant digits; below none, the value has a fraction.
+    zeros = F.when(exponent == "", F.lit(0)).otherwise(exponent.try_cast("int")).cast("long") - F.length(fraction) + F.length(digits) - F.length(without_zeros)
+    value = F.concat(F.when(sign == "-", "-").otherwise(""), significant, F.repeat(F.lit("0"), zeros.cast("int"))).try_cast("int")
+    return F.when(whole == "", None).when(significant == "", 0).when(zeros.between(0, 9), value)
+
+
 def email_domain(email: str | Column) -> Column:
     """Text between the first '@' and the next '@' (or the end); NULL without '@'."""
     return F.get(F.split(col_(email), "@"), 1)
