@@ -102,13 +102,18 @@ def category_revenue_yoy(spark: SparkSession, source_dir: str) -> DataFrame:
     return j.select("year", "category", "revenue", "prev_revenue", growth.alias("growth"))
 
 
-def _top_per_year(o: DataFrame, entity: str, measure: str) -> DataFrame:
+def top_per_year(o: DataFrame, entity: str, measure: str) -> DataFrame:
+    """Each year's ten highest sums of amounts.
+
+    Equal sums are ordered by id.  They are compared rounded, since sums of
+    doubles differ in their last digits with the order of the rows.
+    """
     totals = (
         o.where(F.col("year").isNotNull() & F.col(entity).isNotNull() & F.col("total_amount").isNotNull())
         .groupBy("year", entity)
         .agg(F.sum("total_amount").alias(measure), F.count(F.lit(1)).alias("orders"))
     )
-    w = Window.partitionBy("year").orderBy(F.col(measure).desc(), F.col(entity).asc())
+    w = Window.partitionBy("year").orderBy(F.round(measure, 4).desc(), F.col(entity).asc())
     return (
         totals.withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= TOP_K)
@@ -118,12 +123,12 @@ def _top_per_year(o: DataFrame, entity: str, measure: str) -> DataFrame:
 
 def top_products_per_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten products with the highest revenue in each year."""
-    return _top_per_year(orders(spark, source_dir), "product_id", "revenue")
+    return top_per_year(orders(spark, source_dir), "product_id", "revenue")
 
 
 def top_customers_per_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten customers with the highest spend in each year."""
-    return _top_per_year(orders(spark, source_dir), "customer_id", "spend")
+    return top_per_year(orders(spark, source_dir), "customer_id", "spend")
 
 
 def revenue_by_customer_domain(spark: SparkSession, source_dir: str) -> DataFrame:

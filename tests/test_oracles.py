@@ -73,6 +73,38 @@ def test_approximate_queries_within_bounds(spark, data_dir):
     assert ((merged.approx_buyers - merged.buyers).abs() <= 0.05 * merged.buyers).all()
 
 
+def test_approximate_quantiles_lie_near_their_ranks(spark, data_dir):
+    tables = str(data_dir / "sf0.01")
+    amounts = duck_frame(with_curated_tables("SELECT year, total_amount FROM silver_orders WHERE year IS NOT NULL AND total_amount IS NOT NULL"), tables)
+    found = estimates.approx_amount_quantiles_per_year(spark, tables).toPandas()
+    assert set(found.year) == set(amounts.year) and found.year.is_unique
+    for row in found.itertuples():
+        of_year = amounts.total_amount[amounts.year == row.year]
+        assert row.n == len(of_year)
+        for q, value in ((0.25, row.p25), (0.5, row.p50), (0.75, row.p75), (0.99, row.p99)):
+            # An amount that occurs more than once has all ranks from the first to the last.
+            first, last = (of_year < value).sum() + 1, (of_year <= value).sum()
+            assert first <= last and first <= (q + 0.01) * row.n + 1 and last >= (q - 0.01) * row.n
+
+
+def test_top_customers_hold_their_share_of_orders(spark, data_dir):
+    tables = str(data_dir / "sf0.01")
+    exact = duck_frame(with_curated_tables("SELECT customer_id, count(*) AS n FROM silver_orders WHERE customer_id IS NOT NULL GROUP BY 1"), tables)
+    exact, total = dict(zip(exact.customer_id, exact.n, strict=True)), exact.n.sum()
+    found = estimates.approx_top_customers(spark, tables).toPandas().set_index("customer_id")
+    assert {c for c, n in exact.items() if n >= 0.01 * total} <= set(found.index)
+    for customer, row in found.iterrows():
+        assert exact[customer] >= 0.009 * total and abs(row.approx_orders - exact[customer]) <= 0.001 * total
+        assert abs(row["share"] - row.approx_orders / total) < 1e-9
+
+
+def test_equal_yearly_sums_are_ordered_by_id(spark):
+    # 0.1 + 0.2 is a little more than 0.3 in doubles.
+    rows = [(2024, "b", 0.1), (2024, "b", 0.2), (2024, "a", 0.3), (2024, "c", 0.31)]
+    top = reports.top_per_year(spark.createDataFrame(rows, "year int, product_id string, total_amount double"), "product_id", "revenue")
+    assert [r.product_id for r in top.orderBy("rank").collect()] == ["c", "a", "b"]
+
+
 def test_brand_upper_uses_full_unicode_case_mapping(spark, data_dir):
     out = reports.brand_upper(spark, str(data_dir / "odd")).toPandas()
     expected = out.brand.map(lambda b: b.upper() if isinstance(b, str) else None)
