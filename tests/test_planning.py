@@ -13,7 +13,7 @@ HISTORY = "category string, year int, month_number int, orders long"
 
 @pytest.mark.parametrize("customers, products, seed", [(5, 12, 1), (40, 30, 2), (200, 15, 3)])
 def test_best_companions_count_every_customer(spark, customers, products, seed):
-    # With 5 customers all are kept as bits; with 200, most are paired.
+    # Some customers bought nearly everything.  Small blocks give the same rows as one for all.
     rnd = random.Random(seed)
     bought = {(f"c{c}", f"p{rnd.randrange(products):02}") for c in range(customers) for _ in range(rnd.choice([1, 2, 3, products]))}
     bought |= {("lonely", "only one")}
@@ -24,8 +24,9 @@ def test_best_companions_count_every_customer(spark, customers, products, seed):
     for p, mine in buyers.items():
         shared = sorted((-len(mine & theirs), q) for q, theirs in buyers.items() if q != p and mine & theirs)
         expected += [(p, i, q, -n, -n / len(mine)) for i, (n, q) in enumerate(shared[:5], 1)]
-    rows = bought_together(spark.createDataFrame(sorted(bought), "customer_id string, product_id string"))
-    assert sorted(map(tuple, rows.collect())) == sorted(expected)
+    table = spark.createDataFrame(sorted(bought), "customer_id string, product_id string")
+    assert sorted(map(tuple, bought_together(table).collect())) == sorted(expected)
+    assert sorted(map(tuple, bought_together(table, block=20).collect())) == sorted(expected)
 
 
 def test_forecast_carries_growth_and_season_on(spark):
