@@ -139,15 +139,15 @@ def alike(own: str, template: Column) -> Column:
 def others(found: DataFrame) -> DataFrame:
     """2 * UNKNOWN paragraphs at most that are no notices, by a seeded choice.
 
-    Of 4 * UNKNOWN paragraphs with PARTICULAR words, which the classifier will have to
-    judge, those that agree with no template come first.  Others fill up the number.
+    Of 4 * UNKNOWN paragraphs with PARTICULAR words, the hardest to
+    tell from notices, those that agree with no template come first.  Others that agree with none fill up the number.
     """
     rows = found.where(F.length("paragraph") < 2000).select("paragraph", F.xxhash64("doc_id", "line", "paragraph").alias("nth"), particular().alias("near"))
-    near = written(rows.where("near").orderBy("nth", "paragraph").limit(4 * UNKNOWN), "near-notices")
+    first = [rows.where(kind).orderBy("nth", "paragraph").limit(4 * UNKNOWN) for kind in ("near", "NOT near")]
+    drawn = written(first[0].unionByName(first[1]), "drawn-paragraphs")
     templates = F.array(*[words(F.lit(t)) for texts in TEMPLATES.values() for t in texts])
-    near = near.withColumn("own", words(F.col("paragraph"))).where(~F.exists(templates, lambda t: alike("own", t) >= ALIKE)).drop("own")
-    far = rows.where("NOT near").orderBy("nth", "paragraph").limit(2 * UNKNOWN)
-    return near.unionByName(far).orderBy(F.desc("near"), "nth", "paragraph").limit(2 * UNKNOWN).select("paragraph")
+    unlike = drawn.withColumn("own", words(F.col("paragraph"))).where(~F.exists(templates, lambda t: alike("own", t) >= ALIKE))
+    return unlike.orderBy(F.desc("near"), "nth", "paragraph").limit(2 * UNKNOWN).select("paragraph")
 
 
 def train(spark: SparkSession, unknown: DataFrame) -> tuple[PipelineModel, float]:
@@ -182,8 +182,7 @@ def family_of(scored: DataFrame) -> DataFrame:
 def scan(docs: DataFrame) -> DataFrame:
     """(doc_id, line, family, probability, template_likeness, paragraph) for every licence notice.
 
-    Each line is a paragraph.  Notices have one at least of the words that are
-    PARTICULAR to the templates, so only such lines are classified.  The classifier, a logistic regression over single
+    Each line is a paragraph, and every one is classified.  The classifier, a logistic regression over single
     words and pairs, names its family or calls it unknown.  A named one counts if
     it also agrees with a template of the family: ALIKE of the shorter one's words
     are in the other.  Null and empty texts have no notices; repeated rows have
@@ -193,7 +192,7 @@ def scan(docs: DataFrame) -> DataFrame:
     found = paragraphs(docs)
     unknown = written(others(found), "other-paragraphs")
     model, least = train(spark, unknown)
-    likely = family_of(model.transform(found.where(particular()))).where((F.col("family") != "unknown") & (F.col("probability") >= least))
+    likely = family_of(model.transform(found)).where((F.col("family") != "unknown") & (F.col("probability") >= least))
     templates = F.create_map(*[x for f, texts in TEMPLATES.items() for x in (F.lit(f), F.array(*[words(F.lit(t)) for t in texts]))])
     likeness = F.array_max(F.transform(F.element_at(templates, F.col("family")), lambda t: alike("own", t)))
     out = likely.withColumn("own", words(F.col("paragraph"))).withColumn("template_likeness", likeness)

@@ -399,3 +399,13 @@ def test_empty_tables_give_empty_results(spark, tokenizer):
         pages.main_text(spark.createDataFrame([], "page_id long, url string, html string")),
     ]
     assert all(r.count() == 0 for r in results)
+
+
+def test_wrapped_lines_of_a_notice_are_classified_without_its_particular_words(spark):
+    from goldleaf.llm import licenses
+
+    # Made up for the test: a notice broken into lines, one of which has none but common words.
+    text = "Licensed under the Apache License, Version 2.0 (the License).\nUnless required by applicable law or agreed to in writing,\nnothing changes."
+    docs = spark.createDataFrame([(1, text), (2, "The weather was fine\nand so was the soup")], "doc_id long, text string")
+    found = {(r.doc_id, r.line): r.family for r in licenses.scan(docs).collect()}
+    assert found.get((1, 1)) == found.get((1, 2)) == "apache" and not any(d == 2 for d, _ in found)
