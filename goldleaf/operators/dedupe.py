@@ -5,6 +5,10 @@ remaining columns.  Spark plans this with a partial per-split limit before
 the shuffle (the survivor of each task's own rows), so a key with very many
 copies -- one re-delivered file, one hot key -- reaches the shuffle as one
 row per task.
+
+That limit sorts every split as it is read, which takes memory in proportion to the
+split.  Where keys have few copies each, deal the rows out by key first
+(:func:`dealt_by_key`): they are then sorted once, in parts of a bounded size.
 """
 
 from __future__ import annotations
@@ -14,6 +18,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Rows a part, about, when rows are dealt out by key.
+PART_ROWS = 250_000
+
 # Sort order: (column name, descending?).  NULLs sort last either way.
 Order = Sequence[tuple[str, bool]]
 
@@ -33,6 +40,11 @@ def sort_columns(order: Order) -> list[Column]:
     return [F.col(f"`{n}`").desc_nulls_last() if d else F.col(f"`{n}`").asc_nulls_last() for n, d in order]
 
 
+def dealt_by_key(df: DataFrame, *keys: str) -> DataFrame:
+    """The rows dealt out by key into parts of about PART_ROWS, as many as it takes; counts the rows."""
+    return df.repartition(df.count() // PART_ROWS + 1, *keys)
+
+
 def keep_first(df: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """One row per key: the first under ``order``, then every other column ascending.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from goldleaf.functions.columns import email_domain, full_name, parse_day, parse_day_timestamp
 from goldleaf.functions.sql_functions import register_discount
-from goldleaf.operators.dedupe import asc_last, desc_last, keep_first
+from goldleaf.operators.dedupe import asc_last, dealt_by_key, desc_last, keep_first
 from goldleaf.session import use_utc
 from goldleaf.sources.landing import RESCUED, bronze_frame, read_dataset
 from goldleaf.sources.tables import Warehouse
@@ -48,7 +48,7 @@ def latest_order_rows(bronze: DataFrame, *per: str) -> DataFrame:
         *desc_last("landed_at", "source_file"),
         *asc_last("total_amount", "quantity", "customer_id", "product_id", "order_date"),
     ]
-    return keep_first(bronze, ["order_id", *per], order)
+    return keep_first(dealt_by_key(bronze, "order_id"), ["order_id", *per], order)
 
 
 def silver_orders_frame(bronze: DataFrame, *landing: str) -> DataFrame:

@@ -37,3 +37,14 @@ def test_scans_read_only_needed_columns_and_push_filters(spark, data_dir):
     assert "source_file" not in scan.split("ReadSchema:")[1]
     products = _plan(reports.category_price_summary(spark, str(data_dir / "sf0.001")))
     assert "PushedFilters: [IsNotNull(product_id), IsNotNull(product_name)]" in products
+
+
+def test_orders_are_sorted_in_parts_that_grow_in_number(spark, data_dir, monkeypatch):
+    from goldleaf.operators import dedupe
+
+    monkeypatch.setattr(dedupe, "PART_ROWS", 100)
+    rows = silver.bronze_rows(spark, str(data_dir / "sf0.001"), "orders").count()
+    plan = _plan(silver.curated_orders(spark, str(data_dir / "sf0.001")))
+    assert re.search(rf"hashpartitioning\(order_id#\d+, {rows // 100 + 1}\)", plan)
+    # Nothing is sorted before rows are dealt out.
+    assert "Sort" not in plan[plan.index("Exchange"):]
