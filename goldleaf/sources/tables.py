@@ -88,6 +88,21 @@ def _write_id(df: DataFrame) -> str:
     return re.search(r"part-\d+-([0-9a-f-]{36})", df.inputFiles()[0].rsplit("/", 1)[1])[1]
 
 
+#: Partitions that a task writes side by side; with more, it sorts its rows by partition first.
+OPEN_PARTITIONS = 64
+
+
+def write_partitioned(rows: DataFrame, column: str, folder: str) -> None:
+    """Write rows into a folder per value of ``column``, without sorting them where a task has few values."""
+    conf, name = rows.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(name)
+    conf.set(name, OPEN_PARTITIONS)
+    try:
+        rows.write.mode("errorifexists").partitionBy(column).parquet(folder)
+    finally:
+        conf.set(name, before)
+
+
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -283,7 +298,7 @@ class Warehouse:
             return spark.table(self.named(name))
         folder, layer_folder = self._new_version_folder(name), self.table_folder(name).rsplit("/", 1)[0]
         name = self.named(name)
-        rows.write.mode("errorifexists").partitionBy(column).parquet(folder)
+        write_partitioned(rows, column, folder)
         if not exists:
             table_cols = [c for c in rows.columns if c != column] + [column]
             ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.select(*table_cols).schema.fields)
