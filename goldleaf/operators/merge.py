@@ -53,6 +53,21 @@ def partitions_of(current: DataFrame, source: DataFrame, keys: Sequence[str], co
     return [r[0] for r in _matched(current.select(*keys, column), source, keys, "left_semi").select(column).distinct().collect()]
 
 
+def changed_partitions(current: DataFrame, batch: DataFrame, column: str) -> list:
+    """Partition values whose rows in the batch aren't just the rows that the table has there.
+
+    Compares the number of rows and two sums of their hashes, which moves no rows.
+    """
+    def sums(rows: DataFrame) -> dict:
+        # A hash passes over NULLs, so it also takes in which values are NULL.
+        values = [*[F.col(f"`{c}`") for c in batch.columns], *[F.col(f"`{c}`").isNull() for c in batch.columns]]
+        total = lambda *more: F.sum(F.xxhash64(*more, *values).cast("decimal(20,0)"))
+        return {r[0]: tuple(r)[1:] for r in rows.groupBy(column).agg(F.count(F.lit(1)), total(), total(F.lit(1))).collect()}
+
+    held = sums(current)
+    return [value for value, found in sums(batch).items() if held.get(value) != found]
+
+
 def touched_partitions(current: DataFrame, batch: DataFrame, keys: Sequence[str], column: str) -> list:
     """Partition values an upsert of ``batch`` changes: where its rows go and where their keys live now.
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goldleaf.functions.columns import midnight_utc, utc_day
-from goldleaf.operators.merge import in_partitions, partitions_of, touched_partitions, upsert, without_keys
+from goldleaf.operators.merge import changed_partitions, in_partitions, partitions_of, touched_partitions, upsert, without_keys
 from goldleaf.operators.quality import expect_all_or_drop
 from goldleaf.operators.scd import CURRENT, scd1_apply, scd2_keyed, scd2_versions
 from goldleaf.plans import silver
@@ -186,7 +186,8 @@ def upsert_partitioned(
     """Upsert ``batch`` into a table partitioned by ``column``, rewriting only touched partitions.
 
     Touched partitions are those the batch writes to and those its keys
-    currently live in (a row can move to another partition).  Rows whose key is
+    currently live in (a row can move to another partition).  Those that already
+    hold just the batch's rows are left alone.  Rows whose key is
     in ``gone``, and not in the batch, are deleted.  Creates the table on the
     first run.
     """
@@ -194,8 +195,10 @@ def upsert_partitioned(
     if current is None:
         return warehouse.publish_partitions(name, batch, column)
     # The batch feeds both the partition lookup and the merge; keep it once.
-    batch = batch.persist()
+    batch = kept = batch.persist()
     try:
+        if gone is None:
+            batch = batch.where(in_partitions(column, changed_partitions(current, batch, column)))
         touched = touched_partitions(current, batch, keys, column)
         if gone is not None:
             touched = list({*touched, *partitions_of(current, gone, keys, column)})
@@ -204,4 +207,4 @@ def upsert_partitioned(
             before = without_keys(before, gone, keys)
         return warehouse.publish_partitions(name, upsert(before, batch, keys), column, touched)
     finally:
-        batch.unpersist()
+        kept.unpersist()

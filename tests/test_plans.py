@@ -48,3 +48,20 @@ def test_orders_are_sorted_in_parts_that_grow_in_number(spark, data_dir, monkeyp
     assert re.search(rf"hashpartitioning\(order_id#\d+, {rows // 100 + 1}\)", plan)
     # Nothing is sorted before rows are dealt out.
     assert "Sort" not in plan[plan.index("Exchange"):]
+
+
+def test_an_upsert_that_changes_nothing_writes_nothing(spark):
+    from goldleaf.plans.gold import upsert_partitioned
+    from goldleaf.sources.tables import Warehouse
+
+    wh = Warehouse.fresh(spark, "unchanged")
+    wh.create_namespaces()
+    rows = lambda *r: spark.createDataFrame(r, "id string, a int, b int, year int")
+    first = rows(("x", 1, None, 2020), ("y", 2, 2, 2021), ("z", None, None, None))
+    apply = lambda batch: upsert_partitioned(wh, "gold.kept", batch, ["id"], "year")
+    files = set(apply(first).inputFiles())
+    assert set(apply(first).inputFiles()) == files
+    # A value that moves to another column is a change, and only its year is written.
+    after = apply(rows(("x", None, 1, 2020), ("y", 2, 2, 2021)))
+    assert sorted(map(tuple, after.where("id <> 'z'").collect())) == [("x", None, 1, 2020), ("y", 2, 2, 2021)]
+    assert len(files & set(after.inputFiles())) == 2 and after.count() == 3
