@@ -77,7 +77,10 @@ def mix(docs: DataFrame, size: Column, weights: DataFrame | None = None, seed: i
     row = [c for c in docs.columns if c.lower() != "mix"]
     name = docs["source"].cast("string")
     docs = docs.select(F.struct(*[docs[c] for c in row]).alias("row"), name.alias("source"), F.coalesce(size, F.lit(0)).cast("long").alias("size"), F.xxhash64(F.lit(seed), docs["doc_id"]).alias("draw"))
-    sources = docs.groupBy("source").agg(F.sum("size").alias("source_size"))
+    # Of each document only its size is shuffled; texts are read once more at the end, where they meet small tables.
+    sizes = written(docs.groupBy("source", "draw", "size").agg(F.count("*").alias("copies")), "mix-sizes")
+    words = F.col("size") * F.col("copies")
+    sources = sizes.groupBy("source").agg(F.sum(words).alias("source_size"))
     if weights is None:
         place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))
         sources = sources.withColumn("weight", (place - 1) % 3 + 1)
@@ -87,16 +90,28 @@ def mix(docs: DataFrame, size: Column, weights: DataFrame | None = None, seed: i
 
     seats = sources.withColumns({"key": F.coalesce(F.concat(F.lit("="), "source"), F.lit("")), "seats": F.round(F.sum("target").over(Window.partitionBy()) / BLOCK), "all": F.lit(0)})
     quotas = apportion(seats, ["all"], "target", "seats").select(F.col("source").alias("from"), "source_size", "target", "shards", F.col("quota").alias("source_quota"))
-    placed = docs.join(quotas, F.col("source").eqNullSafe(F.col("from"))).withColumn("shard", F.pmod(F.col("draw"), F.col("shards")))
+    quotas = written(quotas, "mix-quotas")
+    in_shards = lambda rows: rows.join(quotas, F.col("source").eqNullSafe(F.col("from"))).withColumn("shard", F.pmod(F.col("draw"), F.col("shards")))
+    placed = in_shards(sizes)
 
-    shards = placed.groupBy("from", "shard", "source_quota").agg(F.sum("size").alias("shard_size")).withColumn("key", F.col("shard"))
+    shards = placed.groupBy("from", "shard", "source_quota").agg(F.sum(words).alias("shard_size")).withColumn("key", F.col("shard"))
     shards = apportion(shards, ["from"], "shard_size", "source_quota")
     shards = shards.select(F.col("from").alias("of"), F.col("shard").alias("nth"), "shard_size", F.least(F.col("quota") * BLOCK, F.col("shard_size") * REPEATS).alias("take"))
-    placed = placed.join(shards, F.col("from").eqNullSafe(F.col("of")) & (F.col("shard") == F.col("nth")))
+    of_shard = F.col("from").eqNullSafe(F.col("of")) & (F.col("shard") == F.col("nth"))
     line = Window.partitionBy("from", "shard").orderBy(F.xxhash64("draw"), "draw", "size").rowsBetween(Window.unboundedPreceding, 0)
-    start = F.sum("size").over(line) - F.col("size")
-    rounds = F.when(F.col("shard_size") > 0, F.floor(F.col("take") / F.col("shard_size"))).otherwise(0).cast("long")
-    rest = F.col("take") - F.col("rounds") * F.col("shard_size") - F.col("start")
-    taken = F.col("rounds") * F.col("size") + F.greatest(F.least(rest, F.col("size")), F.lit(0))
-    out = placed.withColumns({"start": start, "rounds": rounds}).withColumn("taken", taken.cast("long"))
+    place = F.struct(F.xxhash64("draw").alias("at"), "draw", "size")
+    # The one place in each shard's order where its last round ends, and how many words that round takes there.
+    ends = placed.join(shards, of_shard).withColumn("left", F.col("take") % F.col("shard_size") - (F.sum(words).over(line) - words))
+    ends = ends.where((F.col("left") >= 0) & (F.col("left") < words))
+    ends = written(ends.select("of", "nth", F.floor(F.col("take") / F.col("shard_size")).alias("rounds"), place.alias("end"), "left", "copies"), "mix-ends")
+
+    out = in_shards(docs).join(ends, of_shard, "left").withColumns({"place": place, "before": F.lit(0)})
+    if not ends.where("copies > 1").isEmpty():
+        # Rows that share an id and a size share a place; where a round ends among them, they take turns.
+        tied = F.coalesce((F.col("place") == F.col("end")) & (F.col("copies") > 1), F.lit(False))
+        turns = F.row_number().over(Window.partitionBy("from", "shard").orderBy(F.xxhash64(F.to_json("row")))) - 1
+        out = out.where(~tied).unionByName(out.where(tied).withColumn("before", turns))
+    here = F.greatest(F.least(F.col("left") - F.col("before") * F.col("size"), F.col("size")), F.lit(0))
+    last = F.when(F.col("place") < F.col("end"), F.col("size")).when(F.col("place") == F.col("end"), here).otherwise(0)
+    out = out.withColumn("taken", (F.coalesce("rounds", F.lit(0)) * F.col("size") + last).cast("long"))
     return out.select(*[F.col("row")[c].alias(c) for c in row], F.struct("size", "source_size", "target", "taken").alias("mix"))

@@ -170,6 +170,22 @@ def test_mix_meets_its_targets(spark):
     assert all(abs(taken[s] - target[s]) <= 2 * mixture.BLOCK for s in target)
 
 
+def test_mix_leaves_texts_where_they_are(spark):
+    docs = frame(spark, [(i, "w " * (i % 40)) for i in range(300)]).localCheckpoint()
+    plan = mixture.mix(docs, queries.word_count())._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastExchange" in plan and "Exchange hashpartitioning" not in plan
+
+
+def test_a_round_that_ends_among_equal_rows_is_shared_by_turns(spark):
+    docs = frame(spark, [(i // 10, "w " * 7) for i in range(200)])
+    rows = mixture.mix(docs, queries.word_count()).select("source", "mix.*").collect()
+    assert len(rows) == 200 and all(r.taken <= 21 for r in rows)
+    for source in {r.source for r in rows}:
+        own = [r for r in rows if r.source == source]
+        assert abs(sum(r.taken for r in own) - own[0].target) <= 2 * mixture.BLOCK
+        assert sum(r.taken % 7 > 0 for r in own) <= 1
+
+
 def test_chunks_follow_their_content_and_measure_edits(spark):
     rnd = random.Random(2)
     text = " ".join("".join(rnd.choice("abcdefgh") for _ in range(5)) for _ in range(600))
