@@ -8,7 +8,7 @@ row per task.
 
 That limit sorts every split as it is read, which takes memory in proportion to the
 split.  Where keys have few copies each, deal the rows out by key first
-(:func:`dealt_by_key`): they are then sorted once, in parts of a bounded size.
+(:func:`dealt_by_key`): they are then sorted once, in parts much smaller than a split.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 #: Rows a part, about, when rows are dealt out by key.
 PART_ROWS = 250_000
+#: Up to so many parts, Spark writes rows straight to a file for each; for more, a task first gathers all its rows in memory.
+MOST_PARTS = 200
 
 # Sort order: (column name, descending?).  NULLs sort last either way.
 Order = Sequence[tuple[str, bool]]
@@ -41,8 +43,8 @@ def sort_columns(order: Order) -> list[Column]:
 
 
 def dealt_by_key(df: DataFrame, *keys: str) -> DataFrame:
-    """The rows dealt out by key into parts of about PART_ROWS, as many as it takes; counts the rows."""
-    return df.repartition(df.count() // PART_ROWS + 1, *keys)
+    """The rows dealt out by key into parts of about PART_ROWS, larger ones if these were over MOST_PARTS; counts the rows."""
+    return df.repartition(min(df.count() // PART_ROWS + 1, MOST_PARTS), *keys)
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:

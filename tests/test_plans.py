@@ -50,6 +50,14 @@ def test_orders_are_sorted_in_parts_that_grow_in_number(spark, data_dir, monkeyp
     assert "Sort" not in plan[plan.index("Exchange"):]
 
 
+def test_many_orders_are_dealt_into_larger_parts_rather_than_ever_more(spark, monkeypatch):
+    from goldleaf.operators import dedupe
+
+    monkeypatch.setattr(dedupe, "PART_ROWS", 2)
+    parts = lambda n: dedupe.dealt_by_key(spark.range(n), "id").rdd.getNumPartitions()
+    assert (parts(99), parts(5000)) == (50, 200)
+
+
 def test_an_upsert_that_changes_nothing_writes_nothing(spark):
     from goldleaf.plans.gold import upsert_partitioned
     from goldleaf.sources.tables import Warehouse
