@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+import zlib
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
@@ -205,6 +206,11 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
     questions = wanted.select("block", "ngram").repartition("ngram").distinct()
     answers = questions.join(scored_ngrams, "ngram").select("block", "ngram", F.log("p").cast("float").alias("log_p"))
 
+    def deflated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = pa.array([zlib.compress(t.as_py().encode(), 1) for t in batch.column("text")], pa.binary())
+            yield pa.record_batch([*(batch.column(c) for c in ("doc_id", "lang", "block")), texts], ["doc_id", "lang", "block", "deflated"])
+
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, known, log_p, look = None, [], [], None
         places = np.zeros(SYMBOLS ** (ORDER - 1), np.int32)
@@ -222,12 +228,14 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
                     continue
                 look = look or lookup(np.concatenate(known), np.concatenate(log_p), places)
                 for part in parts_of(rows.slice(len(answer))):
-                    sums, size = log_likelihoods(part.column("text").to_pylist(), look)
+                    sums, size = log_likelihoods([zlib.decompress(t.as_py()).decode() for t in part.column("deflated")], look)
                     values = pa.array(np.exp(-sums / np.maximum(size, 1)), mask=size == 0)
                     yield pa.record_batch([part.column("doc_id"), part.column("lang"), values], ["doc_id", "lang", "perplexity"])
 
+    # Texts are most of what is shuffled here, so they go compressed.
+    sent = rows.mapInArrow(deflated, "doc_id long, lang string, block long, deflated binary")
     # In every task a block's answers come before its texts, in order.
-    dealt = rows.unionByName(answers, allowMissingColumns=True).repartition("block").sortWithinPartitions("block", F.col("text").isNotNull(), "ngram")
+    dealt = sent.unionByName(answers, allowMissingColumns=True).repartition("block").sortWithinPartitions("block", F.col("deflated").isNotNull(), "ngram")
     scores = written(dealt.mapInArrow(scored, "doc_id long, lang string, perplexity double"), "perplexity")
     known = scores.join(good.where("NOT trains"), F.col("doc_id") == F.col("trusted"), "left_semi")
     of_all = known.agg(F.percentile_approx("perplexity", QUANTILE, 10_000).alias("of_all"))

@@ -316,6 +316,16 @@ def test_the_unknown_class_is_drawn_from_lines_that_only_look_like_notices(spark
     assert sorted(drawn) == sorted([*near, "Nothing of the kind"])
 
 
+def test_perplexity_shuffles_texts_compressed(spark, monkeypatch):
+    plans, write = {}, perplexity.written
+    monkeypatch.setattr(perplexity, "written", lambda rows, label: plans.update({label: rows}) or write(rows, label))
+    labels = spark.createDataFrame([(i, 1) for i in range(20)], "doc_id long, quality int")
+    perplexity.judge(frame(spark, texts(20)), labels)
+    dealt = plans["perplexity"]._jdf.queryExecution().optimizedPlan().toString()
+    union = dealt[dealt.index("RepartitionByExpression"):].split("Union")[0]
+    assert "deflated" in dealt and "text#" not in union
+
+
 def test_perplexity_parts_junk_from_text_it_was_not_trained_on(spark, data_dir):
     read = lambda name: spark.read.parquet(str(data_dir / "sf0.01" / f"{name}.parquet"))
     labels = read("labels")
