@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -28,13 +28,16 @@ def upsert(target: DataFrame | None, source: DataFrame, keys: Sequence[str]) ->
     stops the job that reads the result; the source's columns are aligned to the
     target's by name.
     """
-    rows = F.count(F.lit(1)).over(Window.partitionBy(*keys))
-    columns = source.columns
-    source = source.withColumn("__rows", rows)
-    source = source.where(F.when(F.col("__rows") > 1, F.raise_error(F.lit("duplicate source keys in an upsert")).cast("boolean")).otherwise(F.lit(True))).select(*columns)
     if target is None:
-        return source
-    return without_keys(target, source, keys).unionByName(source.select(*[F.col(f"`{c}`") for c in target.columns]))
+        return _one_row_a_key(source, keys)
+    return without_keys(target, source, keys).unionByName(_one_row_a_key(source, keys).select(*[F.col(f"`{c}`") for c in target.columns]))
+
+
+def _one_row_a_key(source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The source as it is; reading it fails if two rows have the same key.  Only keys are shuffled to find out."""
+    most = source.groupBy(*keys).agg(F.count(F.lit(1)).alias("__rows")).agg(F.max("__rows").alias("__most"))
+    single = F.when(F.col("__most") > 1, F.raise_error(F.lit("duplicate source keys in an upsert")).cast("boolean")).otherwise(F.lit(True))
+    return source.crossJoin(F.broadcast(most)).where(single).drop("__most")
 
 
 def _matched(target: DataFrame, source: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -75,7 +78,11 @@ def touched_partitions(current: DataFrame, batch: DataFrame, keys: Sequence[str]
     thousand) and is collected as a list.
     """
     written = [r[0] for r in batch.select(column).distinct().collect()]
-    return list({*written, *partitions_of(current, batch, keys, column)})
+    # Partitions that are written anyway needn't be searched for the batch's keys.
+    others = current.where(~F.coalesce(in_partitions(column, written), F.lit(False)))
+    if not written or others.isEmpty():
+        return written
+    return [*written, *partitions_of(others, batch, keys, column)]
 
 
 def in_partitions(column: str, values: list):

@@ -172,8 +172,12 @@ def fact_upsert_composite(spark: SparkSession, source_dir: str, cutoff: str = "2
     bronze = silver.bronze_rows(spark, source_dir, "orders")
     early = bronze.where(F.col("landed_at") < F.to_timestamp(F.lit(cutoff)))
     keys = ("order_id", "DimCustomerKey", "DimProductKey")
-    for batch in (early, bronze, bronze):
-        facts = gold.fact_orders_frame(silver.silver_orders_frame(batch), dim_c, dim_p)
-        fact = gold.build_fact_orders(wh, facts, keys)
+    batch = lambda landed: gold.fact_orders_frame(silver.silver_orders_frame(landed), dim_c, dim_p)
+    gold.build_fact_orders(wh, batch(early), keys)
+    # Stored, so that its second run doesn't resolve all orders anew.
+    stored = f"{wh.root}/_batches/all"
+    batch(bronze).write.parquet(stored)
+    for _ in range(2):
+        fact = gold.build_fact_orders(wh, spark.read.parquet(stored), keys)
     return fact
 

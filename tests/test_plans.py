@@ -73,3 +73,12 @@ def test_an_upsert_that_changes_nothing_writes_nothing(spark):
     after = apply(rows(("x", None, 1, 2020), ("y", 2, 2, 2021)))
     assert sorted(map(tuple, after.where("id <> 'z'").collect())) == [("x", None, 1, 2020), ("y", 2, 2, 2021)]
     assert len(files & set(after.inputFiles())) == 2 and after.count() == 3
+
+
+def test_an_upsert_shuffles_only_keys_to_find_duplicates(spark):
+    from goldleaf.operators.merge import upsert
+
+    rows = spark.createDataFrame([("x", 1), ("y", 2)], "id string, amount int")
+    lines = _plan(upsert(None, rows, ["id"])).splitlines()
+    shuffled = [below for line, below in zip(lines, lines[1:]) if "Exchange hashpartitioning" in line]
+    assert shuffled and "amount" not in shuffled[0]
