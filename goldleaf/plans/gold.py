@@ -138,15 +138,16 @@ def current_products(dim_products: DataFrame) -> DataFrame:
 def fact_orders_frame(orders: DataFrame, dim_customers: DataFrame, dim_products: DataFrame) -> DataFrame:
     """Orders with customer and current-product surrogate keys and measures.
 
-    Orphans keep NULL keys.  Both lookups are left equi-joins; Spark
-    broadcasts a dimension only when its measured size is under the
-    broadcast threshold and otherwise sort-merge joins, splitting the hot
-    customer's partition with adaptive skew handling.
+    Orphans keep NULL keys.  Both lookups are sort-merge joins, and adaptive
+    skew handling splits the hot customer's partition.  Spark would judge a
+    dimension by its compressed files and broadcast one that takes many times as
+    much memory in every task.
     """
     cust = dim_customers.select(F.col("customer_id").alias("__cid"), "DimCustomerKey")
     prod = current_products(dim_products).select(
         F.col("product_id").alias("__pid"), "DimProductKey", F.col("price").alias("__price")
     )
+    cust, prod = cust.hint("merge"), prod.hint("merge")
     # NULL ids find a member only if the dimension has one for them.
     joined = orders.join(cust, orders["customer_id"].eqNullSafe(cust["__cid"]), "left").join(
         prod, orders["product_id"].eqNullSafe(prod["__pid"]), "left"

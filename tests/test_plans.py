@@ -82,3 +82,13 @@ def test_an_upsert_shuffles_only_keys_to_find_duplicates(spark):
     lines = _plan(upsert(None, rows, ["id"])).splitlines()
     shuffled = [below for line, below in zip(lines, lines[1:]) if "Exchange hashpartitioning" in line]
     assert shuffled and "amount" not in shuffled[0]
+
+
+def test_the_fact_never_sends_whole_dimensions_to_a_task(spark):
+    from goldleaf.plans.gold import fact_orders_frame
+
+    orders = spark.createDataFrame([], "order_id string, customer_id string, product_id string, order_date timestamp, quantity int, total_amount double, year int")
+    customers = spark.createDataFrame([("c", 1)], "customer_id string, DimCustomerKey long")
+    products = spark.createDataFrame([("p", 1, 2.5, "current")], "product_id string, DimProductKey long, price double, RecordStatus string")
+    plan = _plan(fact_orders_frame(orders, customers, products))
+    assert plan.count("SortMergeJoin") == 2 and "Broadcast" not in plan
