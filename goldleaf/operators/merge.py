@@ -21,6 +21,15 @@ def null_safe_match(left: DataFrame, right: DataFrame, left_keys: Sequence[str],
     return reduce(lambda a, b: a & b, pairs)
 
 
+#: So many short rows may be sent whole to every executor; they take some 150 MB there.
+FEW_ROWS = 2_000_000
+
+
+def sent_if_few(rows: DataFrame) -> DataFrame:
+    """Rows to join a large table with, which stays where it is if they are few; counts the rows."""
+    return F.broadcast(rows) if rows.count() <= FEW_ROWS else rows
+
+
 def upsert(target: DataFrame | None, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Next table state: matched rows replaced by the source, others inserted.
 

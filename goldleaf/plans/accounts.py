@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from goldleaf.functions.columns import trim_space
 from goldleaf.operators.components import smallest_reachable
+from goldleaf.operators.merge import null_safe_match, sent_if_few
 from goldleaf.plans import gold
 from goldleaf.plans.star import Star, build_star
 
@@ -29,20 +30,19 @@ def alike(text: str) -> Column:
 def persons(accounts: DataFrame, landed: DataFrame) -> DataFrame:
     """(customer_id, person) for all ``accounts``; accounts linked directly or through others have the same person.
 
-    ``landed`` has customer_id and email from any load.  Accounts are linked to the
-    ids and addresses that they have, never to each other, so an address that very
-    many accounts share makes one link for each.
+    ``landed`` has customer_id and email from any load.  Accounts that share an id or
+    address are linked to the smallest of them, so one that very many accounts share
+    makes one link for each.  Most accounts share none and have no link.
     """
-    # Accounts sort before ids and addresses, so the smallest node of a person is an account.
-    account = F.concat(F.lit("0"), "customer_id")
-    ids = accounts.select(account.alias("a"), F.concat(F.lit("1"), alike("customer_id")).alias("b"))
-    addresses = landed.where("customer_id IS NOT NULL").select(account.alias("a"), alike("email").alias("address")).where(F.col("address").rlike(ADDRESS_PATTERN))
-    links = ids.unionByName(addresses.select("a", F.concat(F.lit("2"), "address").alias("b")))
-    text = lambda node: F.expr(f"substring({node}, 2)")
+    # The first letter keeps ids and addresses apart.
+    ids = accounts.select("customer_id", F.concat(F.lit("1"), alike("customer_id")).alias("shared"))
+    addresses = landed.where("customer_id IS NOT NULL").select("customer_id", alike("email").alias("address")).where(F.col("address").rlike(ADDRESS_PATTERN))
+    had = ids.unionByName(addresses.select("customer_id", F.concat(F.lit("2"), "address").alias("shared")))
+    shared = had.groupBy("shared").agg(F.min("customer_id").alias("b"), F.max("customer_id").alias("last")).where("b <> last")
+    links = had.join(shared, "shared").select(F.col("customer_id").alias("a"), "b")
     found = smallest_reachable(links)
-    others = found.where("node LIKE '0%'").select(text("node").alias("customer_id"), text("root").alias("person"))
-    first = found.select(text("root").alias("customer_id")).distinct()
-    return others.unionByName(first.select("customer_id", F.col("customer_id").alias("person")))
+    person = F.coalesce("root", "customer_id").alias("person")
+    return accounts.join(found, F.col("customer_id") == F.col("node"), "left").select("customer_id", person)
 
 
 def merge_accounts(star: Star) -> DataFrame:
@@ -56,7 +56,8 @@ def merge_accounts(star: Star) -> DataFrame:
     wh, spark = star.warehouse, star.warehouse.spark
     customers = wh.current(gold.DIM_CUSTOMERS)
     sold = star.orders.where("customer_id IS NOT NULL").groupBy("customer_id").agg(F.count(F.lit(1)).alias("orders"))
-    members = customers.where("customer_id IS NOT NULL").select("customer_id", "DimCustomerKey")
+    earlier = F.col("person_key") if "person_key" in customers.columns else F.lit(None).cast("long")
+    members = customers.where("customer_id IS NOT NULL").select("customer_id", "DimCustomerKey", earlier.alias("earlier_key"))
     accounts = members.join(sold, "customer_id", "full")
     linked = accounts.join(persons(accounts, spark.read.parquet(wh.path("silver", "customers"))), "customer_id")
     totals = linked.groupBy("person").agg(
@@ -64,17 +65,25 @@ def merge_accounts(star: Star) -> DataFrame:
     )
     # Kept as it is now: the dimension that it is read from gets a new state below.
     folder = f"{wh.root}/_accounts/{uuid.uuid4().hex}"
-    linked.drop("orders").join(totals, "person").select("customer_id", "DimCustomerKey", "person_key", "accounts", "orders").write.parquet(folder)
+    linked.drop("orders").join(totals, "person").select("customer_id", "DimCustomerKey", "person_key", "accounts", "orders", "earlier_key").write.parquet(folder)
     merged = spark.read.parquet(folder)
 
     keys = merged.select(F.col("customer_id").alias("account"), F.col("person_key").alias("of_person"))
     keyed = customers.drop("person_key").join(keys, F.col("customer_id") == F.col("account"), "left")
     wh.publish(gold.DIM_CUSTOMERS, keyed.withColumn("person_key", F.coalesce("of_person", "DimCustomerKey")).drop("account", "of_person"))
 
-    moved = merged.where("NOT person_key <=> DimCustomerKey").select("customer_id", F.col("person_key").alias("DimCustomerKey"))
-    orders = star.orders.join(moved, "customer_id", "left_semi")
-    gold.build_fact_orders(wh, gold.fact_orders_frame(orders, moved, wh.current(gold.DIM_PRODUCTS)))
-    return merged
+    changed = merged.where("NOT person_key <=> DimCustomerKey")
+    moved = changed.select("customer_id", F.col("person_key").alias("DimCustomerKey"))
+    orders = star.orders.join(sent_if_few(moved.select("customer_id")), "customer_id", "left_semi")
+    # In the fact, their orders have the account's own key, the person's, or the one that an earlier run gave the person.
+    keyed_anew = merged.where("NOT person_key <=> DimCustomerKey OR earlier_key <> DimCustomerKey")
+    held = sent_if_few(keyed_anew.select(F.explode(F.array("DimCustomerKey", "person_key", "earlier_key")).alias("held_key")).distinct())
+
+    def of_moved(fact: DataFrame, are: bool) -> DataFrame:
+        return fact.join(held, null_safe_match(fact, held, ["DimCustomerKey"], ["held_key"]), "left_semi" if are else "left_anti")
+
+    gold.build_fact_orders(wh, gold.fact_orders_frame(orders, moved, wh.current(gold.DIM_PRODUCTS)), among=of_moved)
+    return merged.drop("earlier_key")
 
 
 def merge_customer_accounts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ first run, upsert afterwards) and publish the next state.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -169,28 +171,35 @@ def fact_orders_frame(orders: DataFrame, dim_customers: DataFrame, dim_products:
 FACT_PARTITION = "year"
 
 
-def build_fact_orders(warehouse: Warehouse, fact_batch: DataFrame, keys=("order_id",), gone: DataFrame | None = None) -> DataFrame:
+#: Of a table's rows, those that a batch may replace (True) or all others (False).
+Among = Callable[[DataFrame, bool], DataFrame]
+
+
+def build_fact_orders(
+    warehouse: Warehouse, fact_batch: DataFrame, keys=("order_id",), gone: DataFrame | None = None, among: Among | None = None
+) -> DataFrame:
     """Create the fact on the first run; upsert on ``keys`` afterwards, and delete the orders in ``gone``.
 
     The fact is partitioned by order year.  An upsert rewrites only the
     years the batch writes to or moves rows out of; other years keep their
-    files.
+    files.  ``among`` is as in ``upsert_partitioned``.
     """
     warehouse.create_namespaces()
     batch = fact_batch.select(*FACT_COLUMNS)
-    return upsert_partitioned(warehouse, FACT_ORDERS, batch, list(keys), FACT_PARTITION, gone).select(*FACT_COLUMNS)
+    return upsert_partitioned(warehouse, FACT_ORDERS, batch, list(keys), FACT_PARTITION, gone, among).select(*FACT_COLUMNS)
 
 
 def upsert_partitioned(
-    warehouse: Warehouse, name: str, batch: DataFrame, keys: list[str], column: str, gone: DataFrame | None = None
+    warehouse: Warehouse, name: str, batch: DataFrame, keys: list[str], column: str, gone: DataFrame | None = None, among: Among | None = None
 ) -> DataFrame:
     """Upsert ``batch`` into a table partitioned by ``column``, rewriting only touched partitions.
 
     Touched partitions are those the batch writes to and those its keys
     currently live in (a row can move to another partition).  Those that already
     hold just the batch's rows are left alone.  Rows whose key is
-    in ``gone``, and not in the batch, are deleted.  Creates the table on the
-    first run.
+    in ``gone``, and not in the batch, are deleted.  Where the caller knows among
+    which rows all the batch's keys are, ``among`` tells them from the others,
+    which then aren't shuffled.  Creates the table on the first run.
     """
     current = warehouse.current(name)
     if current is None:
@@ -206,6 +215,10 @@ def upsert_partitioned(
         before = current.where(in_partitions(column, touched)).select(*batch.columns)
         if gone is not None:
             before = without_keys(before, gone, keys)
-        return warehouse.publish_partitions(name, upsert(before, batch, keys), column, touched)
+        if among is None:
+            after = upsert(before, batch, keys)
+        else:
+            after = among(before, False).unionByName(upsert(among(before, True), batch, keys))
+        return warehouse.publish_partitions(name, after, column, touched)
     finally:
         kept.unpersist()

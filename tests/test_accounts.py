@@ -43,6 +43,17 @@ def test_accounts_are_linked_through_others(spark):
     assert {r.customer_id: r.person for r in rows} == people(accounts, landed)
 
 
+def test_accounts_that_share_nothing_are_not_linked(spark, monkeypatch):
+    from goldleaf.plans import accounts
+
+    linked, search = [], accounts.smallest_reachable
+    monkeypatch.setattr(accounts, "smallest_reachable", lambda links: linked.append(links.where("a <> b").count()) or search(links))
+    # Made-up accounts: only a and b have an address in common.
+    landed = spark.createDataFrame([("a", "x@m"), ("b", "x@m"), ("c", "y@m")], "customer_id string, email string")
+    found = persons(spark.createDataFrame([("a",), ("b",), ("c",), ("d",)], "customer_id string"), landed)
+    assert {tuple(r) for r in found.collect()} == {("a", "a"), ("b", "a"), ("c", "c"), ("d", "d")} and linked == [1]
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_dimension_and_fact_count_a_person_once(spark, data_dir, folder):
     tables = str(data_dir / folder)
