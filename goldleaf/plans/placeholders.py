@@ -11,11 +11,13 @@ When its customer or product lands, the placeholder's key passes to it (see
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goldleaf.operators.keys import assign_new_keys, max_key
-from goldleaf.operators.merge import without_keys
+from goldleaf.operators.merge import null_safe_match, sent_if_few, without_keys
 from goldleaf.operators.scd import CURRENT
 from goldleaf.plans import gold
 from goldleaf.plans.star import Star, build_star
@@ -39,15 +41,41 @@ def add_placeholders(warehouse: Warehouse, name: str, members: DataFrame, ids: D
     return warehouse.publish(name, dimension.unionByName(rows))
 
 
+def lacks_key(fact: DataFrame, lacking: bool) -> DataFrame:
+    """The fact's rows that lack a customer or a product, or all others."""
+    either = F.col("DimCustomerKey").isNull() | F.col("DimProductKey").isNull()
+    return fact.where(either if lacking else ~either)
+
+
+def orders_of_placeholders(orders: DataFrame, dim_customers: DataFrame, dim_products: DataFrame) -> DataFrame:
+    """Orders whose customer or product is a placeholder."""
+    found = orders
+    for members, dated, key in ((dim_customers, "create_date", "customer_id"), (gold.current_products(dim_products), "EffectiveDate", "product_id")):
+        ids = members.where(F.col(dated).isNull()).select(F.col(key).alias(f"__{key}"), F.lit(True).alias(f"__no_{key}"))
+        found = found.join(sent_if_few(ids), null_safe_match(orders, ids, [key], [f"__{key}"]), "left")
+    return found.where("__no_customer_id OR __no_product_id").select(orders.columns)
+
+
 def complete_keys(star: Star) -> Star:
-    """The star schema with a customer and a product for every order; running it again adds none."""
+    """The star schema with a customer and a product for every order; running it again adds none.
+
+    Only orders that lack a key in the fact get their keys anew.
+    """
     wh = star.warehouse
     dim_c, dim_p = wh.current(gold.DIM_CUSTOMERS), wh.current(gold.DIM_PRODUCTS)
     dim_c = add_placeholders(wh, gold.DIM_CUSTOMERS, dim_c, star.orders.select("customer_id"), "DimCustomerKey")
     dim_p = add_placeholders(
         wh, gold.DIM_PRODUCTS, gold.current_products(dim_p), star.orders.select("product_id"), "DimProductKey", RecordStatus=CURRENT
     )
-    fact = gold.build_fact_orders(wh, gold.fact_orders_frame(star.orders, dim_c, dim_p))
+    lacking = lacks_key(wh.current(gold.FACT_ORDERS), True).select("order_id")
+    folder = f"{wh.root}/_placeholders/{uuid.uuid4().hex}"
+    orders_of_placeholders(star.orders, dim_c, dim_p).write.parquet(folder)
+    orders = star.orders.sparkSession.read.parquet(folder)
+    if not without_keys(lacking, orders, ["order_id"]).isEmpty():
+        orders = star.orders  # some members have landed since the fact was built
+    ids = lacking.select(F.col("order_id").alias("__lacking"))
+    orders = orders.join(ids, null_safe_match(orders, ids, ["order_id"], ["__lacking"]), "left_semi")
+    fact = gold.build_fact_orders(wh, gold.fact_orders_frame(orders, dim_c, dim_p), among=lacks_key)
     return Star(wh, star.orders, dim_c, dim_p, fact)
 
 

@@ -61,6 +61,23 @@ def test_a_late_customer_and_product_take_over_the_placeholders_keys(spark, scra
     assert wh.current(gold.DIM_CUSTOMERS).where("customer_id = 'C2'").first().create_date is not None
 
 
+def test_completing_keys_resolves_only_orders_that_lack_one(spark, scratch, monkeypatch):
+    wh = Warehouse(spark, scratch, "_few_orders")
+    wh.create_namespaces()
+    orders = spark.createDataFrame([("o1", "C1", "P1"), ("o2", "C2", "P1"), ("o3", "C1", None)], "order_id string, customer_id string, product_id string")
+    orders = orders.selectExpr("*", "timestamp'2024-01-05' AS order_date", "2 AS quantity", "5D AS total_amount", "2024 AS year")
+    text = "email string, city string, state string, domains string, full_name string"
+    dim_c = wh.publish(gold.DIM_CUSTOMERS, spark.createDataFrame([("C1", *"abcde", 1, LANDED, LANDED)], f"customer_id string, {text}, DimCustomerKey long, update_date timestamp, create_date timestamp"))
+    dim_p = spark.createDataFrame([(1, "P1", 2.0, LANDED, "current")], "DimProductKey long, product_id string, price double, EffectiveDate timestamp, RecordStatus string")
+    dim_p = wh.publish(gold.DIM_PRODUCTS, dim_p)
+    fact = gold.build_fact_orders(wh, gold.fact_orders_frame(orders, dim_c, dim_p))
+    resolved, frame = [], gold.fact_orders_frame
+    monkeypatch.setattr(gold, "fact_orders_frame", lambda some, *dims: resolved.extend(r.order_id for r in some.collect()) or frame(some, *dims))
+    done = placeholders.complete_keys(star.Star(wh, orders, dim_c, dim_p, fact))
+    assert sorted(resolved) == ["o2", "o3"]
+    assert sorted((r.order_id, r.DimCustomerKey, r.DimProductKey) for r in done.fact.collect()) == [("o1", 1, 1), ("o2", 2, 1), ("o3", 1, 2)]
+
+
 def test_a_name_of_another_warehouse_is_refused(spark, scratch):
     rows = spark.createDataFrame([(1,)], "x int")
     first, second = Warehouse(spark, f"{scratch}/a", "_shared"), Warehouse(spark, f"{scratch}/b", "_shared")
