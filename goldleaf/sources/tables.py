@@ -92,13 +92,13 @@ def _write_id(df: DataFrame) -> str:
 OPEN_PARTITIONS = 64
 
 
-def write_partitioned(rows: DataFrame, column: str, folder: str) -> None:
+def write_partitioned(rows: DataFrame, column: str, folder: str, mode: str = "errorifexists", side_by_side: int = OPEN_PARTITIONS) -> None:
     """Write rows into a folder per value of ``column``, without sorting them where a task has few values."""
     conf, name = rows.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
     before = conf.get(name)
-    conf.set(name, OPEN_PARTITIONS)
+    conf.set(name, side_by_side)
     try:
-        rows.write.mode("errorifexists").partitionBy(column).parquet(folder)
+        rows.write.mode(mode).partitionBy(column).parquet(folder)
     finally:
         conf.set(name, before)
 
